@@ -12,5 +12,5 @@ def as_column(value: ColumnOrName) -> Column:
 
 def sum_count(count: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: add up counts made by an earlier grouping, optionally only ``where``; 0 over no rows."""
-    counted = as_column(count) if where is None else F.when(where, as_column(count))
+    counted = count if where is None else F.when(where, as_column(count))
     return F.coalesce(F.sum(counted), F.lit(0))

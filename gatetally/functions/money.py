@@ -1,6 +1,7 @@
 """Money as exact decimals with four places."""
 
 import operator
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -17,6 +18,10 @@ _PLAIN_AMOUNT = rf"^ *{_DIGITS} *\z"
 _SCIENTIFIC_AMOUNT = rf"^ *{_DIGITS}[eE][+-]?[0-9]+ *\z"
 
 
+def _zero(money_type: str) -> Column:
+    return F.expr(f"CAST(0 AS {money_type})")
+
+
 def parse_amount(value: ColumnOrName) -> Column:
     """The amount written in ``value``, or null if it is unreadable.
 
@@ -25,16 +30,15 @@ def parse_amount(value: ColumnOrName) -> Column:
     """
     text = as_column(value).cast("string")
     number = text.try_cast(AMOUNT_TYPE)
-    # The decimal cast rejects a zero that is written with a huge exponent, such as 0e99.
-    vanishes = F.abs(text.try_cast("double")) < 1e-6
-    return F.when(text.rlike(_PLAIN_AMOUNT), number).when(
-        text.rlike(_SCIENTIFIC_AMOUNT), F.when(vanishes, F.lit(0).cast(AMOUNT_TYPE)).otherwise(number)
-    )
+    # A huge exponent makes even try_cast fail, and it rejects a zero such as 0e99. A double sizes those up first.
+    size = F.abs(text.try_cast("double"))
+    scientific = F.when(size < 1e-6, _zero(AMOUNT_TYPE)).when(size < 1e17, number)
+    return F.when(text.rlike(_PLAIN_AMOUNT), number).when(text.rlike(_SCIENTIFIC_AMOUNT), scientific)
 
 
 def coerce_amount(value: ColumnOrName) -> Column:
     """The amount written in ``value``; missing and unreadable amounts count as zero."""
-    return F.coalesce(parse_amount(value), F.lit(0).cast(AMOUNT_TYPE))
+    return F.coalesce(parse_amount(value), _zero(AMOUNT_TYPE))
 
 
 def total_amount(*amounts: ColumnOrName) -> Column:
@@ -44,8 +48,14 @@ def total_amount(*amounts: ColumnOrName) -> Column:
 
 def sum_money(amount: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: the sum of ``amount``, optionally only ``where``; 0 over no rows."""
-    summed = as_column(amount) if where is None else F.when(where, as_column(amount))
-    return F.coalesce(F.sum(summed), F.lit(0)).cast(TOTAL_TYPE)
+    summed = amount if where is None else F.when(where, as_column(amount))
+    return F.coalesce(F.sum(summed), _zero(TOTAL_TYPE))
+
+
+def sum_each(measures: Iterable[str]) -> list[Column]:
+    """Aggregates: each measure summed under its own name, as money if that ends in "amount"; 0 over no rows."""
+    types = {name: TOTAL_TYPE if name.endswith("amount") else "bigint" for name in measures}
+    return [F.expr(f"CAST(coalesce(sum({name}), 0) AS {kind}) AS {name}") for name, kind in types.items()]
 
 
 def share_of(part: ColumnOrName, whole: ColumnOrName) -> Column:

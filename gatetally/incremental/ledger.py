@@ -26,10 +26,7 @@ REQUESTS = Table("requests", "request_no string, code string, retailer string, c
 PAID = Table("paid", "request_no string, pg5_entries bigint, pg5_amount decimal(38,4)")
 FINAL_LINES = Table("final_lines", _LINE)
 WAITING_LINES = Table("waiting_lines", _LINE)
-TOTALS = Table(
-    "totals",
-    "delivery string, head string, asm string, entries bigint, pg2_amount decimal(38,4), pg5_amount decimal(38,4)",
-)
+TOTALS = Table("totals", f"delivery string, is_final boolean, head string, asm string, {MEASURES_SCHEMA}")
 
 
 class Posted(NamedTuple):
@@ -52,17 +49,19 @@ class Ledger:
 
     def totals(self) -> DataFrame:
         """The entries and money of each head and manager as they stood after each merged ``delivery``."""
-        return self.store.read(TOTALS)
+        totals = activity.sum_activity(self.store.read(TOTALS), "delivery", *MANAGER)
+        return totals.select("delivery", *MANAGER, activity.all_entries().alias("entries"), "pg2_amount", "pg5_amount")
 
     def merge(self, delivery: str, orders: DataFrame, payments: DataFrame) -> None:
         """Post a delivery and record the totals after it, unless one of that name was merged before."""
         if delivery in self.store.applied:
             return
+        carried = self.store.read(TOTALS).where(F.col("is_final") & F.col("delivery").isin(self.store.applied[-1:]))
         with self.store.commit(delivery) as commit:
-            posted = self.post(commit, orders, payments)
-            lines = self.store.read(FINAL_LINES).unionByName(posted.added).unionByName(posted.waiting)
-            totals = activity.sum_activity(lines, *MANAGER)
-            commit.add(TOTALS, totals.withColumns({"delivery": F.lit(delivery), "entries": activity.all_entries()}))
+            added, waiting = self.post(commit, orders, payments)
+            lines = added.selectExpr("*", "true AS is_final").unionByName(waiting.selectExpr("*", "false AS is_final"))
+            totals = activity.sum_activity(lines.unionByName(carried, allowMissingColumns=True), "is_final", *MANAGER)
+            commit.add(TOTALS, totals.withColumn("delivery", F.lit(delivery)))
 
     def merge_by_month(self, orders: DataFrame, payments: DataFrame) -> None:
         """Merge closed months of history, each as one delivery that is named after its first day."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatetally.functions import coerce_amount
-from gatetally.functions.times import arrival_order, month_of
+from gatetally.functions.times import month_of
 from gatetally.incremental.periods import arrival_periods
 from gatetally.storage.scratch import materialize
 from gatetally.storage.store import Store, Table
@@ -22,7 +22,8 @@ QUARANTINE = Table(
     "source_file string, received_at timestamp_ntz",
 )
 
-_ORDER = ("row_no", "code", "retailer", "status", "pg_type", "amount", "received_at")
+# As a struct, the later of two orders is the greater.
+_ORDER = ("received_at", "row_no", "code", "retailer", "status", "pg_type", "amount")
 
 
 class OrderState:
@@ -48,17 +49,19 @@ class OrderState:
             self._upsert(f"exports of {month:%Y-%m}", delivery, orders.join(delivery, "source_file", "left_semi"))
 
     def _upsert(self, label: str, exports: DataFrame, orders: DataFrame) -> None:
-        seen_once = {"amount": coerce_amount("amount"), "first_received_at": F.col("received_at"), "versions": F.lit(1)}
-        arrived = orders.where(F.isnotnull("request_no")).withColumns(seen_once)
-        touched = self.current().join(arrived.select("request_no").distinct(), "request_no", "left_semi")
-        merged = (
-            touched.unionByName(arrived.select(*touched.columns))
+        order = F.struct(*_ORDER)
+        arrived = (
+            orders.where(F.isnotnull("request_no"))
+            .withColumn("amount", coerce_amount("amount"))
             .groupBy("request_no")
-            .agg(
-                F.max_by(F.struct(*_ORDER), arrival_order()).alias("latest"),
-                F.min("first_received_at").alias("first_received_at"),
-                F.sum("versions").alias("versions"),
-            )
+            .agg(F.max(order).alias("new"), F.min("received_at").alias("new_since"), F.count("*").alias("new_versions"))
+        )
+        # Both sides are already partitioned by request, so the join adds no shuffle.
+        merged = arrived.join(self.current(), "request_no", "left").select(
+            "request_no",
+            F.greatest("new", order).alias("latest"),
+            F.least("new_since", "first_received_at").alias("first_received_at"),
+            F.expr("new_versions + coalesce(versions, 0) AS versions"),
         )
         with self._store.commit(label) as commit:
             commit.add(CURRENT, merged.select("request_no", "latest.*", "first_received_at", "versions"))

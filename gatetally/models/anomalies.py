@@ -5,7 +5,7 @@ than the most common one, and the scores add up: the histogram-based outlier sco
 It needs no labels, and every score can be traced to the signals behind it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
@@ -28,12 +28,16 @@ ASPECTS = {
 
 # An account's spread of log amounts is blended with this many payments of spread one.
 PRIOR_PAYMENTS = 2
+# Amounts further than this many spreads from the account's mean are all equally far.
+MAX_DEVIATIONS = 20
+
+_PAYMENT = ("row_no", "order_id", "code", *MANAGER, "amount")
 
 
 def anomaly_scores(
     orders: DataFrame, payments: DataFrame, hierarchy: DataFrame, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """One row per qualifying payment: its ``score``, the four parts of it, the largest part, and its ``review_rank``."""
+    """Each qualifying payment's ``score``, its four parts, the largest of them, and its ``review_rank``."""
     described = materialize(_describe(orders, payments, hierarchy, config), "payment-signals")
     signals = [signal for group in ASPECTS.values() for signal in group]
     # Every signal has at most about a hundred values, so all the histograms fit in one small map.
@@ -46,13 +50,9 @@ def anomaly_scores(
         f"{aspect}_score": sum(F.col("rarities")[F.concat_ws("=", F.lit(signal), signal)] for signal in group)
         for aspect, group in ASPECTS.items()
     }
-    largest = F.greatest(*[F.struct(F.col(f"{name}_score").alias("part"), F.lit(name).alias("name")) for name in ASPECTS])
+    largest = F.greatest(*[F.expr(f"struct({name}_score AS part, '{name}' AS name)") for name in ASPECTS])
     scored = described.withColumns(parts).select(
-        "row_no",
-        "order_id",
-        "code",
-        *MANAGER,
-        "amount",
+        *_PAYMENT,
         *parts,
         sum(map(F.col, parts)).alias("score"),
         largest["name"].alias("main_reason"),
@@ -82,10 +82,13 @@ def _describe(orders: DataFrame, payments: DataFrame, hierarchy: DataFrame, conf
     # The payment itself is left out of its account's figures, or one huge amount would hide behind its own spread.
     others = F.col("sized") - F.isnotnull(size).cast("int")
     mean = F.try_divide(F.col("sizes") - size, others)
-    spread = F.sqrt((F.col("squares") - size * size - others * mean * mean + PRIOR_PAYMENTS) / (others + PRIOR_PAYMENTS))
+    scatter = F.col("squares") - size * size - others * mean * mean
+    spread = F.sqrt((scatter + PRIOR_PAYMENTS) / (others + PRIOR_PAYMENTS))
+    deviations = F.coalesce(F.round((size - mean) / spread), F.lit(0))
+    deviations = F.least(F.greatest(deviations, F.lit(-MAX_DEVIATIONS)), F.lit(MAX_DEVIATIONS))
     delay = seconds_between("placed_at", "received_at")
     signals = {
-        "size_for_account": F.when(F.col("amount") > 0, F.coalesce(F.round((size - mean) / spread), F.lit(0)).cast("int")),
+        "size_for_account": F.when(F.col("amount") > 0, deviations.cast("int")),
         "share_of_order": F.round(F.log2(F.try_divide("amount", "asked"))).cast("int"),
         "hour": F.hour("received_at"),
         "delay": (F.signum(delay) * F.ceil(F.log10(F.abs(delay) + 1))).cast("int"),
@@ -99,5 +102,5 @@ def _describe(orders: DataFrame, payments: DataFrame, hierarchy: DataFrame, conf
         ),
     }
     return join_on(join_on(linked, copies, ["order_id", "amount"], "left"), accounts, ["code"], "left").select(
-        "row_no", "order_id", "code", *MANAGER, "amount", *[value.cast("string").alias(n) for n, value in signals.items()]
+        *_PAYMENT, *[value.cast("string").alias(name) for name, value in signals.items()]
     )

@@ -26,7 +26,8 @@ def churn_risks(orders: DataFrame, payments: DataFrame, config: ReportConfig = D
     The risk uses nothing that arrived after the cutoff, not even the order that gives an earlier payment its outlet.
     """
     dated = orders.withColumn("order_day", day_of("received_at"))
-    entries = channel_activity(dated, payments, config, by=["retailer", "order_day"], own={"day": day_of("received_at")})
+    own = {"day": day_of("received_at")}
+    entries = channel_activity(dated, payments, config, by=["retailer", "order_day"], own=own)
     trading_days = (
         entries.where(F.isnotnull("retailer"))
         .groupBy("retailer", "day")

@@ -5,7 +5,7 @@ manager's usual share of a day, times what the company has lately made on that w
 ignore holidays and mistyped amounts and give the least absolute error.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
@@ -21,12 +21,37 @@ SHARE_DAYS = 6 * WEEK
 LEVEL_DAYS = 3 * WEEK
 
 
-def daily_money(orders: DataFrame, payments: DataFrame, hierarchy: DataFrame, config: ReportConfig) -> DataFrame:
+def daily_money(
+    orders: DataFrame, payments: DataFrame, hierarchy: DataFrame, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """The ``amount`` of both channels per head, manager and ``day``; either name may be null."""
     days = manager_activity(orders, payments, hierarchy, config, own={"day": day_of("received_at")})
     return days.select(*MANAGER, "day", all_money().alias("amount"))
 
 
+def forecast_week(money: DataFrame, today: Column) -> DataFrame:
+    """Each manager's ``forecast_amount`` for every ``day`` of the next week, from :func:`daily_money` up to today."""
+    known = materialize(money.where(has_manager() & (F.col("day") <= today)), "known-money")
+    since = F.greatest(F.min("day"), F.date_sub(today, SHARE_DAYS - 1))
+    calendar = known.groupBy(*MANAGER).agg(F.explode(F.sequence(since, today)).alias("day"))
+    history = zero_fill(calendar.join(known, [*MANAGER, "day"], "left"), ["amount"])
+    history = history.withColumn("company", F.sum("amount").over(Window.partitionBy("day")).cast("double"))
+    shares = history.groupBy(*MANAGER).agg(F.median(F.try_divide("amount", "company")).alias("share"))
+    levels = (
+        history.where(F.datediff(today, "day") < LEVEL_DAYS)
+        .select("day", "company")
+        .distinct()
+        .groupBy(F.weekday("day").alias("weekday"))
+        .agg(F.median("company").alias("level"))
+    )
+    week = _for_week_after(shares, today).join(levels, F.weekday("day") == F.col("weekday"), "left")
+    return week.selectExpr(*MANAGER, "day", "coalesce(share * level, 0) AS forecast_amount")
+
+
+def _for_week_after(managers: DataFrame, today: Column) -> DataFrame:
+    return managers.withColumn("day", F.explode(F.sequence(F.date_add(today, 1), F.date_add(today, WEEK))))
+
+
 def backtest_week(
     orders: DataFrame, payments: DataFrame, hierarchy: DataFrame, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -39,35 +64,15 @@ def backtest_week(
     last_day = day_literal(measured["last"])
     cutoff, earlier = F.date_sub(last_day, WEEK), ~in_last_days(WEEK, last_day)
     # Linked afresh, because an order of the held-out week must not place an earlier payment.
-    known = daily_money(orders.where(earlier), payments.where(earlier), hierarchy, config).where(has_manager())
-    known = materialize(known, "known-money")
-
-    since = F.greatest(F.min("day"), F.date_sub(cutoff, SHARE_DAYS - 1))
-    calendar = known.groupBy(*MANAGER).agg(F.explode(F.sequence(since, cutoff)).alias("day"))
-    history = zero_fill(calendar.join(known, [*MANAGER, "day"], "left"), ["amount"])
-    history = history.withColumn("company", F.sum("amount").over(Window.partitionBy("day")).cast("double"))
-    shares = history.groupBy(*MANAGER).agg(F.median(F.try_divide("amount", "company")).alias("share"))
-    levels = (
-        history.where(F.datediff(cutoff, "day") < LEVEL_DAYS)
-        .select("day", "company")
-        .distinct()
-        .groupBy(F.weekday("day").alias("weekday"))
-        .agg(F.median("company").alias("level"))
-    )
+    forecast = forecast_week(daily_money(orders.where(earlier), payments.where(earlier), hierarchy, config), cutoff)
 
     managers = actual.where(has_manager() & (F.col("day") <= cutoff)).select(*MANAGER).distinct()
-    week_before = actual.select(*MANAGER, F.date_add("day", WEEK).alias("day"), F.col("amount").alias("baseline_amount"))
-    week = (
-        managers.withColumn("day", F.explode(F.sequence(F.date_add(cutoff, 1), last_day)))
-        .join(actual, [*MANAGER, "day"], "left")
-        .join(week_before, [*MANAGER, "day"], "left")
-        .join(shares, list(MANAGER), "left")
-        .join(levels, F.weekday("day") == F.col("weekday"), "left")
-        .withColumn("forecast_amount", F.col("share") * F.col("level"))
-        .withColumnsRenamed({"day": "forecast_day", "amount": "actual_amount"})
-    )
+    week_before = actual.selectExpr(*MANAGER, f"date_add(day, {WEEK}) AS day", "amount AS baseline_amount")
+    week = _for_week_after(managers, cutoff)
+    for figures in (actual.withColumnRenamed("amount", "actual_amount"), forecast, week_before):
+        week = week.join(figures, [*MANAGER, "day"], "left")
     amounts = ["actual_amount", "forecast_amount", "baseline_amount"]
-    return zero_fill(week, amounts).select(*MANAGER, "forecast_day", *amounts)
+    return zero_fill(week, amounts).selectExpr(*MANAGER, "day AS forecast_day", *amounts)
 
 
 def forecast_metrics(week: DataFrame) -> DataFrame:

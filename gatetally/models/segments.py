@@ -34,11 +34,10 @@ def outlet_segments(
     profiles, measured = materialize_measured(
         profiles,
         "outlet-profiles",
-        outlets=F.count("*"),
         means=F.array(*map(F.avg, _features())),
         deviations=F.array(*[F.when(F.max(each) > F.min(each), F.stddev_pop(each)) for each in _features()]),
     )
-    if measured["outlets"] == 0:
+    if not any(measured["deviations"]):
         return profiles.withColumn("segment", F.lit(0))
     standardized = [
         (feature - mean) / deviation if deviation else F.lit(0.0)
@@ -47,8 +46,9 @@ def outlet_segments(
 
     cell = F.array(*[F.round(feature / CELL_SIZE) * CELL_SIZE for feature in standardized]).alias("cell")
     cells = materialize(profiles.groupBy(cell).count(), "outlet-cells").withColumn("features", array_to_vector("cell"))
-    runs = [KMeans(k=segments, seed=seed, tol=0.01, weightCol="count", predictionCol="segment") for seed in SEEDS]
-    best = min((run.fit(cells) for run in runs), key=lambda model: model.summary.trainingCost)
+    # The block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=segments, tol=0.01, solver="row", weightCol="count", predictionCol="segment")
+    best = min((k_means.setSeed(seed).fit(cells) for seed in SEEDS), key=lambda model: model.summary.trainingCost)
     return best.transform(profiles.withColumn("features", array_to_vector(F.array(*standardized)))).drop("features")
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
-from gatetally.functions.columns import ColumnOrName, sum_count
-from gatetally.functions.money import sum_money, total_amount
+from gatetally.functions.columns import ColumnOrName
+from gatetally.functions.money import sum_each, sum_money
 from gatetally.operators.attribution import MANAGER, has_manager, match_managers, match_orders
 from gatetally.operators.channels import order_channel, payment_channel
 
@@ -21,26 +21,21 @@ PAYMENT_MEASURES = ("pg5_entries", "pg5_amount")
 MEASURES = ORDER_MEASURES + PAYMENT_MEASURES
 
 
-def sum_measures() -> list[Column]:
-    """Aggregates that carry the four measures to a coarser grain."""
-    return [(sum_money if name.endswith("amount") else sum_count)(name).alias(name) for name in MEASURES]
-
-
 def sum_activity(activity: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    return activity.groupBy(*keys).agg(*sum_measures())
+    return activity.groupBy(*keys).agg(*sum_each(MEASURES))
 
 
 def all_entries() -> Column:
-    return F.col("pg2_entries") + F.col("pg5_entries")
+    return F.expr("pg2_entries + pg5_entries")
 
 
 def all_money() -> Column:
-    return total_amount("pg2_amount", "pg5_amount")
+    return F.expr("pg2_amount + pg5_amount")
 
 
 def multiply(activity: DataFrame, factor: str, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Count each row ``factor`` times, or once if the factor is null."""
-    return activity.withColumns({name: F.col(name) * F.coalesce(factor, F.lit(1)) for name in measures})
+    return activity.withColumns({name: F.expr(f"{name} * coalesce({factor}, 1)") for name in measures})
 
 
 def _count_and_sum(measures: Sequence[str]) -> list[Column]:
@@ -83,7 +78,7 @@ def channel_activity(
     own_columns = [value.alias(name) for name, value in own.items()]
     maxima = [F.max(name).alias(name) for name in latest]
     ordered = order_channel(orders, config).select(
-        *scope, *by, *own_columns, *latest, F.lit(1).alias("pg2_entries"), F.col("amount").alias("pg2_amount")
+        *scope, *by, *own_columns, *latest, F.expr("1 AS pg2_entries"), F.expr("amount AS pg2_amount")
     )
     paid = (
         payment_channel(payments, config)
@@ -97,7 +92,7 @@ def channel_activity(
     else:
         linked = match_orders(paid, orders, by, config.match_null_keys, scope)
     entries = ordered.unionByName(linked, allowMissingColumns=True)
-    return entries.groupBy(*scope, *by, *own).agg(*sum_measures(), *maxima)
+    return entries.groupBy(*scope, *by, *own).agg(*sum_each(MEASURES), *maxima)
 
 
 def credit_managers(

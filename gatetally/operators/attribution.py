@@ -22,7 +22,7 @@ ORDER_POSITION = ("sheet_id", "file_id", "row_no")
 
 def has_manager() -> Column:
     """Whether both levels of the sales hierarchy are named."""
-    return F.col("head").isNotNull() & F.col("asm").isNotNull()
+    return F.expr("head IS NOT NULL AND asm IS NOT NULL")
 
 
 def match_orders(
@@ -37,10 +37,12 @@ def match_orders(
     Adds ``order_found``. Only rows that agree on the ``scope`` columns can match.
     """
     if not match_null_keys:
-        orders = orders.where(F.col("request_no").isNotNull())
+        orders = orders.where(F.isnotnull("request_no"))
     identity = [name for name in ORDER_POSITION if name in orders.columns] or orders.columns
-    lookup = orders.select(*scope, F.col("request_no").alias("order_id"), *columns, F.xxhash64(*identity).alias("_id"))
-    return salted_left_join(payments, lookup, [*scope, "order_id"], F.col("_id"), "order_found").drop("_id")
+    lookup = orders.selectExpr(*scope, "request_no AS order_id", *columns, f"xxhash64({', '.join(identity)}) AS _id")
+    # Payments that still have their row number have not been summed, so they may be crowded too.
+    payment_id = "row_no" if "row_no" in payments.columns else None
+    return salted_left_join(payments, lookup, [*scope, "order_id"], "order_found", "_id", payment_id).drop("_id")
 
 
 def match_managers(
@@ -52,7 +54,7 @@ def match_managers(
     hierarchy grows with the number of accounts, so Spark decides from its size whether to broadcast it.
     """
     if not match_null_keys:
-        hierarchy = hierarchy.where(F.col("code").isNotNull())
+        hierarchy = hierarchy.where(F.isnotnull("code"))
     listed = hierarchy.groupBy(*scope, "code", *MANAGER).agg(F.count("*").alias("listings"))
     return join_on(rows, listed, [*scope, "code"], "left")
 
@@ -60,7 +62,7 @@ def match_managers(
 def attribute(rows: DataFrame, hierarchy: DataFrame, match_null_keys: bool = True) -> DataFrame:
     """One row per input row and hierarchy row with its ``code``, adding ``head``, ``asm`` and ``account_found``."""
     matched = match_managers(rows, hierarchy, match_null_keys)
-    return repeat_rows(matched.withColumn("account_found", F.col("listings").isNotNull()), "listings")
+    return repeat_rows(matched.withColumn("account_found", F.isnotnull("listings")), "listings")
 
 
 def attribute_orders(orders: DataFrame, hierarchy: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -82,7 +84,7 @@ def attribute_payments(linked: DataFrame, hierarchy: DataFrame, config: ReportCo
 
 def mapped_rows(attributed: DataFrame) -> DataFrame:
     """The rows that reached a head, with or without a manager."""
-    return attributed.where(F.col("head").isNotNull())
+    return attributed.where(F.isnotnull("head"))
 
 
 def unmatched_payments(attributed: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def unmatched_payments(attributed: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.col("order_found"), "no_order").when(~F.col("account_found"), "unknown_code").otherwise("null_head")
     )
-    return attributed.where(F.col("head").isNull()).withColumn("reason", reason)
+    return attributed.where(F.isnull("head")).withColumn("reason", reason)
 
 
 def ledger_entries(

@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
-from gatetally.functions import coerce_amount, has_status
-from gatetally.functions.money import TOTAL_TYPE, sum_money
-from gatetally.functions.times import day_of
+from gatetally.functions import coerce_amount, coerce_timestamp, has_status
+from gatetally.functions.money import TOTAL_TYPE, share_of, sum_money
+from gatetally.functions.times import DAY, HOUR, MINUTE, day_of, seconds, week_of
 from gatetally.operators import activity, attribution
 from gatetally.operators.attribution import MANAGER, has_manager
+from gatetally.operators.channels import payment_channel
 from gatetally.operators.deduplication import latest_orders
 from gatetally.operators.joins import join_on
 from gatetally.operators.report import is_active
 from gatetally.operators.summaries import zero_fill
 
+SETTLEMENT_DEADLINES = {"15m": 15 * MINUTE, "1h": HOUR, "1d": DAY}
+
 
 def unmatched_ageing(
     orders: DataFrame, payments: DataFrame, hierarchy: DataFrame, config: ReportConfig = DEFAULT_CONFIG
@@ -144,12 +147,16 @@ def _paid_per_request(payments: DataFrame, config: ReportConfig, amount_name: st
     return paid.toDF("request_no", "payment_count", amount_name)
 
 
+def _is_due(config: ReportConfig) -> Column:
+    return F.col("pg_type").eqNullSafe(config.payment_gateway) & has_status(config.order_status)
+
+
 def order_payment_balance(orders: DataFrame, payments: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """What each request on the payment gateway asked for against what was paid, in both directions.
 
     A request is judged by its latest order, and is due if that order is captured on the payment gateway.
     """
-    is_due = F.col("pg_type").eqNullSafe(config.payment_gateway) & has_status(config.order_status)
+    is_due = _is_due(config)
     asked = orders.withColumns({"due": is_due, "due_amount": F.when(is_due, coerce_amount("amount"))})
     both = (
         latest_orders(asked, ["due", "due_amount"])
@@ -176,3 +183,26 @@ def double_counted_orders(orders: DataFrame, payments: DataFrame, config: Report
     ordered = activity.sum_orders(orders, config, "request_no").withColumnRenamed("pg2_entries", "order_count")
     both = ordered.join(_paid_per_request(payments, config, "pg5_amount"), "request_no")
     return both.withColumn("same_amount", F.col("pg2_amount") == F.col("pg5_amount"))
+
+
+def settlement_speed(orders: DataFrame, payments: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per week of ordering, how many due requests got their first payment within each deadline, or at all.
+
+    Requests are due as in :func:`order_payment_balance`. The clock starts at the order's own time, or at its
+    arrival if that is unreadable. It tells how long to wait before an unpaid request is worth chasing.
+    """
+    placed_at = F.when(_is_due(config), F.coalesce(coerce_timestamp("added_at"), "received_at"))
+    due = latest_orders(orders.withColumn("placed_at", placed_at), ["placed_at"]).where(F.isnotnull("placed_at"))
+    paid = payment_channel(payments, config).groupBy("order_id").agg(F.min("received_at")).toDF("request_no", "paid_at")
+    wait = F.col("paid_at") - F.col("placed_at")
+    in_time = {f"paid_within_{name}": wait <= seconds(limit) for name, limit in SETTLEMENT_DEADLINES.items()}
+    return (
+        due.join(paid, "request_no", "left")
+        .groupBy(week_of("placed_at").alias("week_start"))
+        .agg(
+            F.count("*").alias("due_requests"),
+            *[F.count_if(met).alias(name) for name, met in in_time.items()],
+            F.count("paid_at").alias("paid_requests"),
+            share_of(F.count("paid_at"), F.count("*")).alias("paid_share"),
+        )
+    )

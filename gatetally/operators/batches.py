@@ -37,29 +37,27 @@ def batch_status(batches: DataFrame, opened: DataFrame) -> DataFrame:
         "batch_id", "feed", F.struct(is_readable().alias("readable"), missing_fields().alias("missing")).alias("found")
     )
     per_batch = findings.groupBy("batch_id").agg(
-        *[F.max(F.when(F.col("feed") == feed, F.col("found"))).alias(feed) for feed in FEEDS]
+        *[F.expr(f"max(found) FILTER (WHERE feed = '{feed}') AS {feed}") for feed in FEEDS]
     )
     checks = []
     for feed in FEEDS:
-        checks.append(F.when(F.isnull(feed), _verdict("file_missing", feed)))
-        checks.append(F.when(~F.col(feed)["readable"], _verdict("unreadable", feed)))
+        checks.append(_check(f"{feed} IS NULL", "file_missing", feed))
+        checks.append(_check(f"NOT {feed}.readable", "unreadable", feed))
         checks.append(_header_check(feed, "exact"))
     checks += [_header_check(feed, "any_case") for feed in FEEDS]
-    judged = batches.join(per_batch, "batch_id", "left").withColumn("verdict", F.coalesce(*checks, _verdict(OK)))
+    verdict = F.coalesce(*checks, _check("true", OK))
+    judged = batches.join(per_batch, "batch_id", "left").withColumn("verdict", verdict)
     return judged.select(*batches.columns, "verdict.*")
 
 
-def _verdict(outcome: str, feed: str | None = None, missing: Column | None = None) -> Column:
-    return F.struct(
-        F.lit(outcome).alias("outcome"),
-        F.lit(feed).cast("string").alias("failed_feed"),
-        (F.array() if missing is None else missing).cast("array<string>").alias("missing_columns"),
-    )
+def _check(condition: str, outcome: str, feed: str = "", missing: str = "array()") -> Column:
+    verdict = f"'{outcome}' AS outcome, nullif('{feed}', '') AS failed_feed, {missing} AS missing_columns"
+    return F.expr(f"CASE WHEN {condition} THEN struct({verdict}) END")
 
 
 def _header_check(feed: str, match_rule: str) -> Column:
-    missing = F.filter(F.col(feed)["missing"], lambda field: field["match_rule"] == match_rule)["missing_column"]
-    return F.when(F.size(missing) > 0, _verdict("missing_columns", feed, missing))
+    missing = f"filter({feed}.missing, field -> field.match_rule = '{match_rule}').missing_column"
+    return _check(f"size({missing}) > 0", "missing_columns", feed, missing)
 
 
 def batch_dates(opened: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from gatetally.functions.times import arrival_order, seconds_between
 from gatetally.operators.channels import qualifying_payments
 from gatetally.operators.joins import join_on
 from gatetally.operators.ordered import count_before, max_before, min_before, with_running
+from gatetally.storage.scratch import materialize
 
 # What loading adds to a row, as opposed to what the export said.
 LOAD_COLUMNS = ("row_no", "source_file", "received_at")
@@ -73,22 +74,22 @@ def duplicate_payments(payments: DataFrame, config: ReportConfig = DEFAULT_CONFI
 def resent_exports(rows: DataFrame) -> DataFrame:
     """The exports of one feed that hold the same rows as an earlier one, in any order, and the money they repeat.
 
-    An export's fingerprint is its row count and the sums of three independent 64-bit hashes of its rows. Sums need
-    no sorting and are taken before the shuffle, however large a file is.
+    An export's fingerprint is its row count and the sums of 126 bits of hash of each row. Sums need no sorting and
+    are taken before the shuffle, however large a file is.
     """
     values = [name for name in rows.columns if name not in LOAD_COLUMNS]
     # The hash skips nulls, so their positions are hashed as well.
-    content = [*values, *map(F.isnull, values)]
-    hash_sums = [F.sum(F.xxhash64(F.lit(seed), *content).cast("decimal(28,0)")) for seed in range(3)]
-    exports = rows.groupBy("source_file").agg(
-        F.concat_ws("/", F.count("*"), *hash_sums).alias("fingerprint"),
+    content = ", ".join(f"{name}, {name} IS NULL" for name in values)
+    hashed = rows.selectExpr("*", f"xxhash64(1, {content}) AS hash_a", f"xxhash64(2, {content}) AS hash_b")
+    # Summed 21 bits at a time, which cannot overflow below four trillion rows.
+    sums = [f"sum(shiftright({name}, {shift}) & {2**21 - 1})" for name in ("hash_a", "hash_b") for shift in (0, 21, 42)]
+    exports = hashed.groupBy("source_file").agg(
+        F.expr(f"concat_ws('/', count(*), {', '.join(sums)}) AS fingerprint"),
         F.min("received_at").alias("received_at"),
         F.count("*").alias("row_count"),
         sum_money(coerce_amount("amount")).alias("amount"),
     )
-    # Equal exports have equal amounts. Taking it from the original lets both branches share one pass over the rows.
-    earliest = F.min(F.struct("received_at", "source_file", "row_count", "amount")).alias("original")
+    exports = materialize(exports, "export-fingerprints")
+    earliest = F.min_by("source_file", F.struct("received_at", "source_file")).alias("original_file")
     matched = join_on(exports, exports.groupBy("fingerprint").agg(earliest), ["fingerprint"])
-    return matched.where(F.struct("received_at", "source_file", "row_count", "amount") != F.col("original")).select(
-        "source_file", F.col("original.source_file").alias("original_file"), "row_count", "amount"
-    )
+    return matched.where("source_file <> original_file").select("source_file", "original_file", "row_count", "amount")

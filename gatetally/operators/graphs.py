@@ -74,7 +74,8 @@ def _hand_up(state: DataFrame, measures: Sequence[str]) -> DataFrame:
     handed = state.where(F.isnotnull("next")).groupBy(F.col("next").alias("node")).agg(sums)
     # A node without a pointer looks itself up, which changes nothing and keeps such nodes from piling up on null.
     ahead = state.select(F.col("node").alias("target"), F.struct("next", "lowest").alias("ahead"))
-    looked_up = state.join(handed, "node", "left").withColumn("target", F.coalesce("next", "node")).join(ahead, "target")
+    receiving = state.join(handed, "node", "left")
+    looked_up = receiving.withColumn("target", F.coalesce("next", "node")).join(ahead, "target")
     return looked_up.select(
         "node",
         "ahead.next",

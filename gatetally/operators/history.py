@@ -19,7 +19,8 @@ def corrections(updates: DataFrame) -> DataFrame:
     """The updates that name an account. ``removed`` is never null, and a removal maps the account to nobody."""
     removed = F.col("removed").eqNullSafe(True)
     mapping = [F.when(~removed, F.col(name)).alias(name) for name in MAPPING]
-    return updates.where(F.isnotnull("code")).select("code", "received_at", "row_no", *mapping, removed.alias("removed"))
+    identified = updates.where(F.isnotnull("code"))
+    return identified.select("code", "received_at", "row_no", *mapping, removed.alias("removed"))
 
 
 def latest_corrections(updates: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Crowded keys are found in a sample. The sample only decides how work is divided, never what is returned.
@@ -20,48 +20,61 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     holds when a side was just grouped by the same keys, because null-safe keys get a shuffle of their own.
     """
     aliases = {key: f"_right_{key}" for key in keys}
-    same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_keys = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], row_id: Column) -> DataFrame:
-    """The keys with more rows than one task should get, and the number of ``_pieces`` to cut each into."""
-    sample = rows.where(F.pmod(F.xxhash64(row_id, *keys), F.lit(SAMPLE_ONE_IN)) == 0)
-    pieces = F.ceil(F.count("*") * SAMPLE_ONE_IN / ROWS_PER_PIECE)
-    return (
-        sample.groupBy(*keys)
-        .agg(pieces.alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"), *keys)
-        .limit(MAX_CROWDED_KEYS)
-        .withColumn("_pieces", F.least("_pieces", F.lit(MAX_PIECES)))
-    )
+def salted_left_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], marker: str, right_id: str, left_id: str | None = None
+) -> DataFrame:
+    """A null-safe left join that spreads crowded keys itself; adaptive execution cannot split the right side.
 
+    The rows of a crowded key are dealt into pieces by a hash of their id column, and each piece of one side meets
+    each piece of the other in a task of its own. A left side that is already summed per key needs no ``left_id``.
+    The new boolean column ``marker`` tells whether a row found a match.
+    """
+    sample = _sample(right, keys, right_id, "right")
+    if left_id:
+        sample = sample.union(_sample(left, keys, left_id, "left"))
+    crowded = F.broadcast(_crowded_keys(sample, keys))
+    lefts, rights = "coalesce(_left_pieces, 1)", "coalesce(_right_pieces, 1)"
 
-def salted_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], row_id: Column, marker: str) -> DataFrame:
-    """Left join for a right side that may itself be skewed, which adaptive execution cannot split.
+    # Meetings are numbered left piece * number of right pieces + right piece.
+    left_start = f"pmod(xxhash64({left_id}), {lefts}) * {rights}" if left_id else "0"
+    left_meetings = f"explode(sequence({left_start}, {left_start} + {rights} - 1))"
+    right_piece = f"pmod(xxhash64({right_id}), {rights})"
+    right_meetings = f"explode(sequence({right_piece}, {lefts} * {rights} - 1, {rights}))" if left_id else right_piece
 
-    The right rows of a crowded key are dealt into pieces by a hash of ``row_id``, which must tell them apart, and
-    each left row with that key visits every piece. The boolean column ``marker`` tells whether a row found a match.
-    """
-    crowded = F.broadcast(crowded_keys(right, keys, row_id))
-    pieces = F.coalesce("_pieces", F.lit(1))
-    dealt = (
-        join_on(right, crowded, keys, "left")
-        .withColumns({"_piece": F.pmod(F.xxhash64(row_id), pieces), marker: F.lit(True)})
-        .drop("_pieces")
+    pieces = "_left_pieces, _right_pieces"
+    left = join_on(left, crowded, keys, "left").selectExpr("*", f"{left_meetings} AS _meeting")
+    right = join_on(right, crowded, keys, "left").selectExpr(
+        f"* EXCEPT ({pieces})", f"{right_meetings} AS _meeting", "true AS _matched"
     )
-    visiting = join_on(left, crowded, keys, "left").withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return (
-        join_on(visiting, dealt, [*keys, "_piece"], "left")
-        # A crowded key is known to have matches, so an empty piece of it is not a miss.
-        .where(F.col(marker).isNotNull() | F.col("_pieces").isNull())
-        .withColumn(marker, F.col(marker).isNotNull())
-        .drop("_piece", "_pieces")
+        join_on(left, right, [*keys, "_meeting"], "left")
+        # A key that is crowded on the right is known to have matches, so an empty piece of it is not a miss.
+        .where(f"_matched OR {rights} = 1")
+        .selectExpr(f"* EXCEPT ({pieces}, _meeting, _matched)", f"_matched IS NOT NULL AS {marker}")
     )
 
 
+def _sample(rows: DataFrame, keys: Sequence[str], row_id: str, side: str) -> DataFrame:
+    """Chosen by hash rather than at random, so that a task that is run again picks the same rows."""
+    chosen = rows.where(f"pmod(xxhash64({row_id}, {', '.join(keys)}), {SAMPLE_ONE_IN}) = 0")
+    return chosen.selectExpr(*keys, f"'{side}' AS side")
+
+
+def _crowded_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more rows than one task should get, and the number of pieces to cut each side into."""
+    per_piece = ROWS_PER_PIECE // SAMPLE_ONE_IN
+    pieces = [
+        F.expr(f"least(count_if(side = '{side}') div {per_piece} + 1, {MAX_PIECES}) AS _{side}_pieces")
+        for side in ("left", "right")
+    ]
+    counted = sample.groupBy(*keys).agg(*pieces, F.expr("count(*) AS sampled")).where(f"sampled >= {per_piece}")
+    return counted.orderBy(F.desc("sampled"), *keys).limit(MAX_CROWDED_KEYS).drop("sampled")
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Undo a grouping of equal rows: give each row ``count`` times, or once if the count is null."""
-    times = F.coalesce(F.col(count), F.lit(1)).cast("int")
-    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), times))).drop("_copy", count)
+    return rows.selectExpr("*", f"explode(array_repeat(true, int(coalesce({count}, 1)))) AS _copy").drop("_copy", count)

@@ -92,7 +92,7 @@ def _candidate_blocks(names: DataFrame, max_plain_bucket: int) -> DataFrame:
     is_plain = F.col("count") <= max_plain_bucket
 
     crowded = members.where(~is_plain).join(names, "name_id")
-    filed = crowded.select("bucket", "name_id", F.size("trigrams").alias("size"), F.explode("trigrams").alias("trigram"))
+    filed = crowded.selectExpr("bucket", "name_id", "size(trigrams) AS size", "explode(trigrams) AS trigram")
     uses = filed.groupBy("bucket", "trigram").agg(F.count("*").alias("uses"))
     rarer = F.row_number().over(Window.partitionBy("bucket", "name_id").orderBy("uses", "trigram")) - 1
     spare = 1 - MIN_SIMILARITY

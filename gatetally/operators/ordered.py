@@ -54,11 +54,17 @@ def with_running(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOr
     """
     # Range bounds come from a sample, so the slice numbers are written down before anything relies on them.
     sliced = materialize(rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id()), "slices")
+    slices = max(len(sliced.inputFiles()), 1)
     earlier = Window.partitionBy(SLICE, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumns({name: each.aggregate(each.value).over(earlier) for name, each in running.items()})
+    # One task per slice. Hashing would send several slices of a large group to the same task.
+    local = sliced.repartitionById(slices, SLICE).withColumns(
+        {name: each.aggregate(each.value).over(earlier) for name, each in running.items()}
+    )
+    if slices == 1:
+        return local.withColumns({name: each.merge(F.col(name), F.lit(None)) for name, each in running.items()})
     return (
         join_on(local, F.broadcast(_carried_in(sliced, group, running)), [SLICE, *group], "left")
-        .withColumns({name: each.merge(F.col(name), F.col("_carried")[name]) for name, each in running.items()})
+        .withColumns({name: each.merge(F.col(name), F.col(f"_carried.{name}")) for name, each in running.items()})
         .drop("_carried")
     )
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
 from gatetally.functions import coerce_timestamp, total_amount
-from gatetally.functions.columns import ColumnOrName, as_column, sum_count
-from gatetally.functions.money import sum_money
+from gatetally.functions.columns import ColumnOrName, as_column
+from gatetally.functions.money import sum_each
 from gatetally.functions.times import day_of
 from gatetally.operators.activity import manager_activity
 from gatetally.operators.attribution import MANAGER, has_manager
@@ -77,7 +77,7 @@ def report_rows(outlet_activity: DataFrame, scope: Sequence[str] = ()) -> DataFr
 
 def is_active() -> Column:
     """Whether either channel brought in money, even if the other lost more."""
-    return (F.col("pg2_amount") > 0) | (F.col("pg5_amount") > 0)
+    return F.expr("pg2_amount > 0 OR pg5_amount > 0")
 
 
 def active_groups(summary: DataFrame) -> DataFrame:
@@ -91,17 +91,16 @@ def roll_up(summary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     The summary's rows without a head carry the unmatched payments to the grand total, so the joins behind it are
     not run a second time for them.
     """
-    shown = has_manager() & is_active()
-    counted = {
-        name: F.when(shown, F.col(name)).otherwise(F.col("pg5_amount") if name in _WITH_UNMATCHED else None)
-        for name in REPORT_MEASURES
-    }
+    counted = [
+        f"IF(shown, {name}, {'pg5_amount' if name in _WITH_UNMATCHED else 0}) AS {name}" for name in REPORT_MEASURES
+    ]
     levels = [[*scope, *MANAGER], [*scope, "head"], [*scope]]
     return (
-        summary.where(shown | F.col("head").isNull())
-        .withColumns({**counted, "shown": shown})
+        summary.withColumn("shown", has_manager() & is_active())
+        .where("shown OR head IS NULL")
+        .selectExpr(*scope, *MANAGER, "shown", *counted)
         .groupingSets(levels, *scope, *MANAGER)
-        .agg(*_sum_report_measures(), F.bool_or("shown").alias("shown"))
+        .agg(*sum_each(REPORT_MEASURES), F.bool_or("shown").alias("shown"))
         .where("shown")
         .drop("shown")
     )
@@ -109,13 +108,13 @@ def roll_up(summary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def head_subtotals(detail: DataFrame) -> DataFrame:
     """The measures of each head, added up over its managers."""
-    return detail.groupBy("head").agg(*_sum_report_measures())
+    return detail.groupBy("head").agg(*sum_each(REPORT_MEASURES))
 
 
 def grand_total(detail: DataFrame, unmatched_total: DataFrame) -> DataFrame:
     """One row: the measures of all managers, with the unmatched payments added to the money."""
     unmatched = unmatched_total.select("unmatched_amount").scalar()
-    totals = detail.agg(*_sum_report_measures())
+    totals = detail.agg(*sum_each(REPORT_MEASURES))
     return totals.withColumns({name: total_amount(name, unmatched) for name in _WITH_UNMATCHED})
 
 
@@ -141,13 +140,15 @@ def sort_report(rows: DataFrame, keys: Sequence[str] = MANAGER, scope: Sequence[
 
 def label_rows(rolled_up: DataFrame) -> DataFrame:
     """Name the total rows and add ``row_kind``, which comes from the null keys and never from a name."""
-    is_grand, is_total = F.col("head").isNull(), F.col("asm").isNull()
-    subtotal_label = F.concat("head", F.lit(SUBTOTAL_SUFFIX))
+
+    def by_level(grand: str, subtotal: str, detail: str) -> Column:
+        return F.expr(f"CASE WHEN head IS NULL THEN {grand} WHEN asm IS NULL THEN {subtotal} ELSE {detail} END")
+
     return rolled_up.withColumns(
         {
-            "row_kind": F.when(is_grand, GRAND_TOTAL).when(is_total, SUBTOTAL).otherwise(DETAIL),
-            "head": F.when(is_grand, GRAND_TOTAL_LABEL).when(is_total, subtotal_label).otherwise(F.col("head")),
-            "asm": F.coalesce("asm", F.lit("")),
+            "row_kind": by_level(f"'{GRAND_TOTAL}'", f"'{SUBTOTAL}'", f"'{DETAIL}'"),
+            "head": by_level(f"'{GRAND_TOTAL_LABEL}'", f"head || '{SUBTOTAL_SUFFIX}'", "head"),
+            "asm": by_level("''", "''", "asm"),
         }
     )
 
@@ -173,10 +174,6 @@ def report_date(orders: DataFrame, order_by: ColumnOrName = "row_no", fallback:
     return found.select(F.coalesce("found", otherwise).alias("report_date"), F.isnull("found").alias("used_fallback"))
 
 
-def _sum_report_measures() -> list[Column]:
-    return [(sum_money if name.endswith("amount") else sum_count)(name).alias(name) for name in REPORT_MEASURES]
-
-
 def _finish(rolled_up: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     # Numbered before labelling, because the label "North Total" would sort after the head "North East".
     labelled = label_rows(sort_report(rolled_up, scope=scope))

@@ -33,9 +33,11 @@ def amount_outliers(
     suspects = quartiles.where((F.col("entries") >= min_entries) & (F.col("largest") > fence))
     suspects = materialize(suspects.select("code", "q1", "q3"), "account-quartiles")
 
-    requests = orders.join(suspects, "code").groupBy(F.col("request_no").alias("order_id"), *suspects.columns).count()
+    requests = join_on(orders, suspects, ["code"]).groupBy(F.expr("request_no AS order_id"), *suspects.columns).count()
+    if not config.match_null_keys:
+        requests = requests.where(F.isnotnull("order_id"))
     paid = join_on(payment_channel(payments, config), requests, ["order_id"]).where(F.col("amount") > fence)
-    ordered = order_channel(orders, config).join(suspects, "code").where(F.col("amount") > fence)
+    ordered = join_on(order_channel(orders, config), suspects, ["code"]).where(F.col("amount") > fence)
     columns = [F.col("row_no").alias("source_row_no"), "code", "amount", "q1", "q3"]
     return ordered.select(F.lit(config.order_gateway).alias("channel"), *columns).unionByName(
         repeat_rows(paid, "count").select(F.lit(config.payment_gateway).alias("channel"), *columns)

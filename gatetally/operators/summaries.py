@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.functions.money import sum_money
-from gatetally.operators.activity import all_money
 from gatetally.operators.attribution import MANAGER
 
 REPORT_MEASURES = ("pg2_amount", "pg2_outlets", "pg5_amount", "pg5_outlets", "total_amount", "total_outlets")
@@ -19,14 +18,13 @@ REPORT_MEASURES = ("pg2_amount", "pg2_outlets", "pg5_amount", "pg5_outlets", "to
 
 def summarize_outlets(outlet_activity: DataFrame, keys: Sequence[str] = MANAGER) -> DataFrame:
     """The six measures per ``keys``, null keys included, from activity with one row per keys and ``retailer``."""
-    named = F.col("retailer").isNotNull()
     return outlet_activity.groupBy(*keys).agg(
-        sum_money("pg2_amount").alias("pg2_amount"),
-        F.count_if(named & (F.col("pg2_entries") > 0)).alias("pg2_outlets"),
-        sum_money("pg5_amount").alias("pg5_amount"),
-        F.count_if(named & (F.col("pg5_entries") > 0)).alias("pg5_outlets"),
-        sum_money(all_money()).alias("total_amount"),
-        F.count("retailer").alias("total_outlets"),
+        F.expr("sum(pg2_amount) AS pg2_amount"),
+        F.expr("count(retailer) FILTER (WHERE pg2_entries > 0) AS pg2_outlets"),
+        F.expr("sum(pg5_amount) AS pg5_amount"),
+        F.expr("count(retailer) FILTER (WHERE pg5_entries > 0) AS pg5_outlets"),
+        F.expr("sum(pg2_amount) + sum(pg5_amount) AS total_amount"),
+        F.expr("count(retailer) AS total_outlets"),
     )
 
 

@@ -69,7 +69,8 @@ WITH RECURSIVE {_WALKS},
         QUALIFY row_number() OVER (PARTITION BY code ORDER BY head, asm) = 1),
     nearest AS (
         SELECT w.code, reached AS from_code, (len(visited) - 1)::INT AS hops, head, asm
-        FROM walks w JOIN mapped m ON m.code = w.reached QUALIFY row_number() OVER (PARTITION BY w.code ORDER BY hops) = 1)
+        FROM walks w JOIN mapped m ON m.code = w.reached
+        QUALIFY row_number() OVER (PARTITION BY w.code ORDER BY hops) = 1)
 SELECT code, from_code, hops, head, asm FROM accounts ANTI JOIN mapped USING (code) LEFT JOIN nearest USING (code)"""
 
 DISTRIBUTOR_ROLLUP_SQL = f"""
@@ -80,7 +81,8 @@ FROM walks w LEFT JOIN entries e ON e.code = w.code GROUP BY reached"""
 
 MERCHANT_GROUPS_SQL = """
 WITH RECURSIVE
-    links AS (SELECT DISTINCT code, retailer FROM gateway_orders WHERE trim(code, ' ') <> '' AND trim(retailer, ' ') <> ''),
+    links AS (
+        SELECT DISTINCT code, retailer FROM gateway_orders WHERE trim(code, ' ') <> '' AND trim(retailer, ' ') <> ''),
     neighbours AS (SELECT DISTINCT a.code, b.code AS other FROM links a JOIN links b USING (retailer)),
     reach AS (
         SELECT code AS origin, code FROM links

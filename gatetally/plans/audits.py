@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatetally.operators import audits, deduplication, orphans, screening, sketches
+from gatetally.operators import audits, deduplication, orphans, screening, sketches, spelling
 from gatetally.sources.tables import Tables
 
 
@@ -41,6 +41,21 @@ def double_counted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.double_counted_orders(*Tables(spark, data_dir).transactions)
 
 
+def settlement_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly the requests of each week get their first payment."""
+    return audits.settlement_speed(*Tables(spark, data_dir).transactions)
+
+
+def near_miss_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money that the report misses only because a gateway, status or amount is spelled oddly."""
+    return spelling.near_misses(*Tables(spark, data_dir).transactions)
+
+
+def split_managers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The managers whose business the report splits, because the hierarchy spells them in several ways."""
+    return spelling.split_managers(*Tables(spark, data_dir).report_inputs)
+
+
 def orphan_payment_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that payments with mistyped or reformatted ids may have been meant for."""
     tables = Tables(spark, data_dir)

@@ -10,6 +10,7 @@ from gatetally.plans.shared_sql import (
     UNMATCHED,
     money,
     readable_amount,
+    readable_time,
 )
 
 UNMATCHED_AGEING_SQL = f"""
@@ -55,7 +56,8 @@ WITH {ENTRIES},
         SELECT 'code' AS key_name, code AS key_value, count(*) AS copies, count(DISTINCT [head, asm]) AS variants
         FROM account_hierarchy GROUP BY code
         UNION ALL
-        SELECT 'request_no', request_no, count(*), count(DISTINCT [code, retailer]) FROM gateway_orders GROUP BY request_no),
+        SELECT 'request_no', request_no, count(*), count(DISTINCT [code, retailer])
+        FROM gateway_orders GROUP BY request_no),
     affected AS (
         SELECT 'code' AS key_name, code AS key_value, amount FROM ordered
         UNION ALL SELECT 'request_no', order_id, amount FROM paid)
@@ -98,6 +100,52 @@ SELECT request_no, count(*) AS order_count, {money("amount")} AS pg2_amount, pay
        paid AS pg5_amount, pg2_amount = paid AS same_amount
 FROM ordered JOIN {_PAID_PER_REQUEST} USING (request_no) GROUP BY request_no, payments, paid"""
 
+SETTLEMENT_SPEED_SQL = f"""
+WITH {ENTRIES},
+    latest AS (
+        SELECT *, coalesce({readable_time("added_at")}, received_at) AS placed_at
+        FROM gateway_orders WHERE request_no IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY request_no {NEWEST_FIRST}) = 1),
+    due AS (
+        SELECT placed_at, (SELECT min(received_at) FROM paid WHERE order_id = request_no) AS paid_at
+        FROM latest WHERE pg_type = 'PG-5' AND lower(status) = 'captured')
+SELECT date_trunc('week', placed_at)::DATE AS week_start, count(*) AS due_requests,
+       count(*) FILTER (WHERE paid_at <= placed_at + INTERVAL 15 MINUTE) AS paid_within_15m,
+       count(*) FILTER (WHERE paid_at <= placed_at + INTERVAL 1 HOUR) AS paid_within_1h,
+       count(*) FILTER (WHERE paid_at <= placed_at + INTERVAL 1 DAY) AS paid_within_1d,
+       count(paid_at) AS paid_requests, paid_requests / due_requests AS paid_share
+FROM due GROUP BY week_start"""
+
+_UNDECORATED = r"regexp_replace(amount, '[,\p{Sc}]', '', 'g')"
+
+NEAR_MISS_TRANSACTIONS_SQL = f"""
+WITH transactions AS (
+    SELECT 'PG-2' AS channel, 'captured' AS wanted, pg_type, status, amount FROM gateway_orders
+    UNION ALL SELECT 'PG-5', 'accepted', pg_type, status, amount FROM payments)
+SELECT channel,
+       CASE WHEN pg_type <> channel THEN 'gateway' WHEN lower(status) <> wanted THEN 'status'
+            WHEN {readable_amount("amount")} IS NULL THEN 'amount' END AS defect,
+       pg_type, status, count(*) AS row_count, {money(readable_amount(_UNDECORATED))} AS missed_amount,
+       count(*) - count({readable_amount(_UNDECORATED)}) AS unreadable_rows
+FROM transactions
+WHERE regexp_replace(lower(pg_type), '[^a-z0-9]', '', 'g') = replace(lower(channel), '-', '')
+  AND regexp_replace(lower(status), '[^a-z0-9]', '', 'g') = wanted AND defect IS NOT NULL
+GROUP BY ALL"""
+
+SPLIT_MANAGERS_SQL = f"""
+WITH {ENTRIES},
+    spelled AS (
+        SELECT head, asm, count(DISTINCT code) AS accounts,
+               (SELECT {money("amount")} FROM ledger l WHERE l.head = h.head AND l.asm = h.asm) AS total_amount,
+               [trim(regexp_replace(lower(name), ' +', ' ', 'g'), ' ') FOR name IN [head, asm]] AS person
+        FROM account_hierarchy h WHERE {HAS_MANAGER} GROUP BY head, asm),
+    people AS (
+        SELECT person, first(head ORDER BY accounts DESC, head, asm) AS usual_head,
+               first(asm ORDER BY accounts DESC, head, asm) AS usual_asm, count(*) AS spellings,
+               sum(total_amount) AS combined_amount
+        FROM spelled GROUP BY person)
+SELECT * EXCLUDE (person) FROM spelled JOIN people USING (person) WHERE spellings > 1"""
+
 ORPHAN_PAYMENT_CANDIDATES_SQL = f"""
 WITH {ENTRIES},
     requests AS (
@@ -114,7 +162,8 @@ WHERE typed <> '' AND meant <> '' AND levenshtein(typed, meant) <= 1"""
 AMOUNT_OUTLIERS_SQL = f"""
 WITH {ENTRIES},
     sorted AS (
-        SELECT code, count(*) AS n, list(amount ORDER BY amount) AS amounts FROM entries WHERE amount > 0 GROUP BY code),
+        SELECT code, count(*) AS n, list(amount ORDER BY amount) AS amounts
+        FROM entries WHERE amount > 0 GROUP BY code),
     quartiles AS (SELECT code, amounts[(n + 3) // 4] AS q1, amounts[(3 * n + 3) // 4] AS q3 FROM sorted WHERE n >= 20)
 SELECT channel, source_row_no, code, amount, q1, q3 FROM entries JOIN quartiles USING (code)
 WHERE amount > q3 + 3 * (q3 - q1)"""

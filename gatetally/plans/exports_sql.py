@@ -36,7 +36,8 @@ RESOLVE_AMOUNT_COLUMN_SQL = f"""
 WITH sheets AS (SELECT * FROM export_sheets WHERE feed = 'payments'),
     names AS (SELECT sheet_id, unnest(headers) AS header, generate_subscripts(headers, 1)::INT AS col_no FROM sheets),
     ranked AS (
-        SELECT *, CASE WHEN header = 'Total Amount' THEN 1 WHEN contains(lower(header), 'total') THEN 2 ELSE 3 END AS fit
+        SELECT *, CASE WHEN header = 'Total Amount' THEN 1 WHEN contains(lower(header), 'total') THEN 2
+                       ELSE 3 END AS fit
         FROM names WHERE contains(lower(header), 'amount')),
     chosen AS (SELECT * FROM ranked QUALIFY row_number() OVER (PARTITION BY sheet_id ORDER BY fit, col_no) = 1)
 SELECT sheet_id, coalesce(['exact', 'total_amount', 'amount'][fit], 'none') AS match_rule, header, col_no,
@@ -47,7 +48,8 @@ GROUP BY sheet_id, fit, header, col_no"""
 
 TYPED_ORDERS_SQL = f"""
 SELECT row_no, request_no, code, retailer, lower(coalesce(o.status, '')) AS status, pg_type,
-       coalesce({readable_amount("o.amount")}, 0) AS amount, {readable_amount("o.amount")} IS NOT NULL AS amount_readable,
+       coalesce({readable_amount("o.amount")}, 0) AS amount,
+       {readable_amount("o.amount")} IS NOT NULL AS amount_readable,
        {readable_time("o.added_at")} AS added_at
 FROM gateway_orders o"""
 

@@ -27,7 +27,8 @@ FROM account_hierarchy WHERE {HAS_MANAGER} GROUP BY head, asm"""
 DAILY_MANAGER_BUSINESS_SQL = f"""
 WITH {ENTRIES},
     dated AS (
-        SELECT *, received_at::DATE AS entry_day, date_trunc('month', received_at) AS month FROM ledger WHERE {HAS_MANAGER}),
+        SELECT *, received_at::DATE AS entry_day, date_trunc('month', received_at) AS month
+        FROM ledger WHERE {HAS_MANAGER}),
     daily AS (
         SELECT head, asm, entry_day, month, {PG2_MONEY} AS pg2_amount, {PG5_MONEY} AS pg5_amount,
                count(DISTINCT retailer) AS outlets

@@ -29,13 +29,15 @@ FROM seen GROUP BY tier, head, asm"""
 SHARED_OUTLETS_SQL = f"""
 WITH {_NAMED},
     spread AS (
-        SELECT retailer, count(DISTINCT [head, asm]) AS managers, count(DISTINCT head) AS heads FROM named GROUP BY retailer)
+        SELECT retailer, count(DISTINCT [head, asm]) AS managers, count(DISTINCT head) AS heads
+        FROM named GROUP BY retailer)
 SELECT retailer, head, asm, {money("amount")} AS amount, managers, heads
 FROM named JOIN spread USING (retailer) WHERE managers > 1 GROUP BY ALL"""
 
 TOP_OUTLETS_PER_MANAGER_SQL = f"""
 WITH {_NAMED},
-    totals AS (SELECT head, asm, retailer, {money("amount")} AS total_amount, count(*) AS entries FROM named GROUP BY ALL)
+    totals AS (
+        SELECT head, asm, retailer, {money("amount")} AS total_amount, count(*) AS entries FROM named GROUP BY ALL)
 SELECT head, asm, (row_number() OVER (PARTITION BY head, asm ORDER BY total_amount DESC, retailer))::INT AS place,
        retailer, total_amount, entries
 FROM totals QUALIFY place <= 10"""

@@ -43,7 +43,8 @@ def publish_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Publish the report as CSV under its date, and return what the published files hold."""
     tables = Tables(spark, data_dir)
     day = report_date(tables.orders).first().report_date
-    return reports.publish_report(undated_report(*tables.report_inputs), job_folder(spark, output_dir, "published"), day)
+    folder = job_folder(spark, output_dir, "published")
+    return reports.publish_report(undated_report(*tables.report_inputs), folder, day)
 
 
 def pooled_exports_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,8 @@ SELECT row_order, row_kind, head, asm, pg2_amount AS order_amount, pg2_outlets A
 FROM report"""
 
 PUBLISH_REPORT_SQL = f"""
-SELECT report_date, row_order, {TITLE} AS title, * EXCLUDE (report_date, row_order) FROM ({RECONCILIATION_REPORT_SQL})"""
+SELECT report_date, row_order, {TITLE} AS title, * EXCLUDE (report_date, row_order)
+FROM ({RECONCILIATION_REPORT_SQL})"""
 
 POOLED_EXPORTS_REPORT_SQL = f"""
 WITH {SHEET_FEEDS}, {entry_steps("sheet_orders", "sheet_payments", "sheet_hierarchy", equals="=")}, {report_steps()}

@@ -124,4 +124,5 @@ SHEET_FEEDS = f"""
         SELECT sheet_id, row_no, cells[list_position(headers, 'code')] AS code,
                cells[list_position(headers, 'head')] AS head, cells[list_position(headers, 'asmname')] AS asm,
                cells[list_position(headers, 'parentcode')] AS parent_code
-        FROM sheet_cells WHERE feed = 'hierarchy' AND list_has_all(headers, ['code', 'head', 'asmname', 'parentcode']))"""
+        FROM sheet_cells
+        WHERE feed = 'hierarchy' AND list_has_all(headers, ['code', 'head', 'asmname', 'parentcode']))"""

@@ -12,7 +12,6 @@ from gatetally import functions
 from gatetally.operators import attribution, channels, report, summaries
 from gatetally.operators.activity import manager_activity
 from gatetally.operators.attribution import MANAGER
-from gatetally.operators.summaries import REPORT_MEASURES
 from gatetally.sinks import reports
 from gatetally.sources import feeds, sheets
 from gatetally.sources.tables import Tables

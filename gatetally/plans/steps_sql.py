@@ -37,7 +37,8 @@ ACCEPTED_PAYMENTS_SQL = "SELECT * FROM payments WHERE lower(status) = 'accepted'
 
 MAPPED_ROWS_SQL = f"WITH {ENTRIES} SELECT * FROM ledger WHERE head IS NOT NULL"
 
-UNION_OUTLETS_SQL = f"WITH {ENTRIES} SELECT head, asm, retailer FROM ledger WHERE {HAS_MANAGER} AND retailer IS NOT NULL"
+UNION_OUTLETS_SQL = f"""
+WITH {ENTRIES} SELECT head, asm, retailer FROM ledger WHERE {HAS_MANAGER} AND retailer IS NOT NULL"""
 
 SUMMARIZE_ORDERS_SQL = f"""
 WITH {ENTRIES}
@@ -56,14 +57,16 @@ ATTACH_OUTLET_COUNT_SQL = f"WITH {REPORT} SELECT * EXCLUDE (scope, total_amount)
 
 COMBINE_CHANNELS_SQL = f"SELECT * EXCLUDE (total_outlets) FROM ({ATTACH_OUTLET_COUNT_SQL})"
 
-TOTAL_AMOUNT_SQL = f"WITH {REPORT} SELECT head, asm, pg2_amount, pg5_amount, total_amount FROM summary WHERE {HAS_MANAGER}"
+TOTAL_AMOUNT_SQL = f"""
+WITH {REPORT} SELECT head, asm, pg2_amount, pg5_amount, total_amount FROM summary WHERE {HAS_MANAGER}"""
 
 MANAGER_ROSTER_SQL = f"SELECT DISTINCT head, asm FROM account_hierarchy WHERE {HAS_MANAGER}"
 
 DENSIFY_ROSTER_SQL = f"""
 WITH {ENTRIES}
 SELECT * EXCLUDE (total_amount, total_outlets)
-FROM (SELECT head, asm, {SIX_MEASURES} FROM ({MANAGER_ROSTER_SQL}) LEFT JOIN ledger USING (head, asm) GROUP BY head, asm)"""
+FROM (SELECT head, asm, {SIX_MEASURES}
+      FROM ({MANAGER_ROSTER_SQL}) LEFT JOIN ledger USING (head, asm) GROUP BY head, asm)"""
 
 ZERO_FILL_SQL = f"SELECT head, asm, pg2_amount, pg2_outlets FROM ({DENSIFY_ROSTER_SQL})"
 
@@ -79,7 +82,8 @@ UNMATCHED_TOTAL_SQL = f"WITH {ENTRIES} SELECT {PG5_MONEY} AS unmatched_amount FR
 
 GRAND_TOTAL_SQL = f"""
 SELECT {money("pg2_amount")} AS pg2_amount, coalesce(sum(pg2_outlets), 0)::BIGINT AS pg2_outlets,
-       {money("pg5_amount")} + ({UNMATCHED_TOTAL_SQL}) AS pg5_amount, coalesce(sum(pg5_outlets), 0)::BIGINT AS pg5_outlets,
+       {money("pg5_amount")} + ({UNMATCHED_TOTAL_SQL}) AS pg5_amount,
+       coalesce(sum(pg5_outlets), 0)::BIGINT AS pg5_outlets,
        {money("total_amount")} + ({UNMATCHED_TOTAL_SQL}) AS total_amount,
        coalesce(sum(total_outlets), 0)::BIGINT AS total_outlets
 FROM ({ACTIVE_GROUPS_SQL})"""
@@ -87,7 +91,8 @@ FROM ({ACTIVE_GROUPS_SQL})"""
 LABEL_ROWS_SQL = f"""
 WITH {REPORT} SELECT * EXCLUDE (sort_head, scope, row_kind), row_kind FROM lines"""
 
-SUPPRESS_EMPTY_REPORT_SQL = f"SELECT * EXCLUDE (head, asm, row_kind) FROM ({LABEL_ROWS_SQL}) WHERE row_kind = 'grand_total'"
+SUPPRESS_EMPTY_REPORT_SQL = f"""
+SELECT * EXCLUDE (head, asm, row_kind) FROM ({LABEL_ROWS_SQL}) WHERE row_kind = 'grand_total'"""
 
 ASSEMBLE_REPORT_SQL = f"WITH {REPORT} SELECT * EXCLUDE (scope) FROM report"
 

@@ -6,6 +6,7 @@ Scheduled with the same ``output_dir``, each run takes only the files that were
 from pyspark.sql import DataFrame, SparkSession
 
 from gatetally.sources.tables import Tables
+from gatetally.sources.workbooks import stream_workbook_folder
 from gatetally.storage.scratch import job_folder
 from gatetally.streaming.ingest import WorkbookIngest
 from gatetally.streaming.managers import DailyTotals, OutletActivations
@@ -15,9 +16,13 @@ from gatetally.streaming.report import LiveReport
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load each arriving workbook once into its feed's table, and return the load log."""
+    """Load each arriving workbook once into its feed's table, and return the load log.
+
+    ``data_dir`` holds either the ``export_workbooks`` table or the XLSX files themselves.
+    """
+    tables, table = Tables(spark, data_dir), "export_workbooks"
     job = WorkbookIngest(spark, job_folder(spark, output_dir, "workbook-ingest"))
-    return job.catch_up(Tables(spark, data_dir).stream("export_workbooks"))
+    return job.catch_up(tables.stream(table) if tables.has(table) else stream_workbook_folder(spark, data_dir))
 
 
 def stream_reconciliation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

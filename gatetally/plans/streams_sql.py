@@ -24,7 +24,8 @@ QUALIFY row_number() OVER (PARTITION BY month_start, head, asm, retailer ORDER B
 
 STREAM_PAYMENT_MATCHING_SQL = f"""
 WITH {ENTRIES}
-SELECT p.row_no AS payment_row_no, o.row_no AS order_row_no, order_id, code, retailer, p.amount, o.row_no IS NULL AS alert
+SELECT p.row_no AS payment_row_no, o.row_no AS order_row_no, order_id, code, retailer, p.amount,
+       o.row_no IS NULL AS alert
 FROM paid p LEFT JOIN gateway_orders o
     ON o.request_no = p.order_id
    AND o.received_at BETWEEN p.received_at - INTERVAL 7 DAY AND p.received_at + INTERVAL 1 HOUR"""
@@ -36,9 +37,11 @@ QUALIFY row_number() OVER (PARTITION BY order_id, status, amount, pg_type ORDER
 
 STREAM_GATEWAY_HEALTH_SQL = """
 WITH windows AS (
-    SELECT time_bucket(INTERVAL 15 MINUTE, received_at) - to_minutes(unnest([0, 15, 30, 45])) AS window_start, pg_type, status
+    SELECT time_bucket(INTERVAL 15 MINUTE, received_at) - to_minutes(unnest([0, 15, 30, 45])) AS window_start,
+           pg_type, status
     FROM gateway_orders WHERE pg_type IS NOT NULL)
-SELECT window_start, pg_type, count(*) AS order_count, count(*) FILTER (WHERE lower(status) = 'captured') AS captured_count,
+SELECT window_start, pg_type, count(*) AS order_count,
+       count(*) FILTER (WHERE lower(status) = 'captured') AS captured_count,
        captured_count / order_count AS capture_rate, order_count >= 10 AND 2 * captured_count < order_count AS alert
 FROM windows GROUP BY window_start, pg_type"""
 

@@ -8,14 +8,12 @@ from gatetally.sinks.tables import replace_table
 from gatetally.sinks.workbooks import read_report_workbooks
 from gatetally.sources import workbooks
 from gatetally.sources.tables import Tables
-from gatetally.storage import files
 from gatetally.storage.scratch import job_folder, materialize
 
 
 def _received(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    has_table = files.exists(spark, tables.path("export_workbooks"))
-    return tables.workbooks if has_table else workbooks.read_workbook_folder(spark, data_dir)
+    return tables.workbooks if tables.has("export_workbooks") else workbooks.read_workbook_folder(spark, data_dir)
 
 
 def _run_batches(spark: SparkSession, data_dir: str, folder: str) -> BatchReports:
@@ -29,7 +27,8 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = job_folder(spark, output_dir, "cells")
     opened = workbooks.open_workbooks(_received(spark, data_dir), ["file_id", "feed", "source_file"])
     opened = materialize(opened, "opened-workbooks")
-    replace_table(opened.where(~workbooks.is_readable()).select("file_id", "feed", "source_file"), f"{folder}/quarantine")
+    unreadable = opened.where(~workbooks.is_readable()).select("file_id", "feed", "source_file")
+    replace_table(unreadable, f"{folder}/quarantine")
     return replace_table(workbooks.workbook_cells(opened), f"{folder}/cells")
 
 

@@ -65,7 +65,8 @@ def run_report(
         return ReportRun(error=error)
 
     day, used_fallback = report_date(inputs[0], fallback=config.fallback_date).first()
-    report = replace_table(undated_report(*inputs, config).withColumn("report_date", F.lit(day)), f"{output_dir}/report")
+    dated = undated_report(*inputs, config).withColumn("report_date", F.lit(day))
+    report = replace_table(dated, f"{output_dir}/report")
     if workbook:
         folder = F.lit(files.qualified(spark, output_dir)).alias("folder")
         target = spark.range(1, numPartitions=1).select(F.lit(day).alias("report_date"), folder)

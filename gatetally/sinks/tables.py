@@ -10,13 +10,12 @@ from pyspark.sql.types import StructType
 from gatetally.storage import files
 from gatetally.storage.scratch import materialize_measured
 
-# CSV that gives back every text unchanged: outer spaces, commas, quotes, line breaks, and '' apart from null.
+# CSV that gives back every text unchanged: outer spaces, commas, quotes and line breaks.
 _CSV_OPTIONS = {
     "header": True,
     "multiLine": True,
     "escape": '"',
     "lineSep": "\n",
-    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -32,9 +31,12 @@ def _overwriting(rows: DataFrame, file_format: str, partitions: str = "static")
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """Read a table written by this module, with its columns in the order of ``schema``."""
+    """Read a table written by this module, with its columns in the order of ``schema``.
+
+    CSV has no null that a text could not be mistaken for, so there an empty text field is read as empty text.
+    """
     rows = spark.read.format(file_format).options(**_options(file_format)).schema(schema).load(path)
-    return rows.select(*schema.names)
+    return (rows.fillna("") if file_format == "csv" else rows).select(*schema.names)
 
 
 def replace_table(rows: DataFrame, path: str, by_date: str | None = None, file_format: str = "parquet") -> DataFrame:

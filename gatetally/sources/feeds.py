@@ -10,8 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.functions.columns import ColumnOrName, as_column
-
 
 @dataclass(frozen=True)
 class Field:
@@ -29,13 +27,12 @@ class Field:
     def matches(self, header: str) -> bool:
         return header.lower() == self.header.lower() if self.any_case else header == self.header
 
-    def position(self, headers: ColumnOrName = "headers") -> Column:
-        """Where the field stands in an array of headers, from 1; null if it is absent."""
+    @property
+    def position(self) -> str:
+        """SQL for where the field stands in the array ``headers``, from 1; null if it is absent."""
         if self.any_case:
-            found = F.array_position(F.transform(headers, lambda header: F.lower(header)), self.header.lower())
-        else:
-            found = F.array_position(headers, self.header)
-        return F.nullif(found, F.lit(0)).cast("int")
+            return f"int(nullif(array_position(transform(headers, h -> lower(h)), '{self.header.lower()}'), 0))"
+        return f"int(nullif(array_position(headers, '{self.header}'), 0))"
 
 
 HIERARCHY, ORDERS, PAYMENTS = "hierarchy", "orders", "payments"
@@ -82,35 +79,42 @@ def feed_field(feed: str, name: str) -> Field:
     return next(field for field in FEEDS[feed] if field.name == name)
 
 
-def conform_columns(export: DataFrame, fields: Sequence[Field], source: str = "the export") -> DataFrame:
-    """Select the ``fields`` of an export, as text under their own names. Absent optional fields are left out.
+def conform_columns(
+    export: DataFrame, fields: Sequence[Field], source: str = "the export", keep: Sequence[str] = ()
+) -> DataFrame:
+    """The columns in ``keep`` unchanged, and the export's ``fields`` as text. Absent optional fields are left out.
 
     Raises:
         MissingColumnsError: naming every required header that is absent.
     """
     headers = export.columns
-    positions = {field: next((i for i, header in enumerate(headers) if field.matches(header)), None) for field in fields}
-    missing = [field.header for field, position in positions.items() if position is None and field.required]
+    found = {field: [i for i, header in enumerate(headers) if field.matches(header)] for field in fields}
+    missing = [field.header for field, positions in found.items() if field.required and not positions]
     if missing:
         raise MissingColumnsError(source, missing)
+
+    def as_text(position: int) -> str:
+        text = f"CAST(c{position} AS string)"
+        # Times are readable without fractions of a second only.
+        return f"substring_index({text}, '.', 1)" if export.dtypes[position][1].startswith("timestamp") else text
+
     # Chosen by position, because Spark cannot tell names apart that differ only in case.
-    return export.toDF(*[f"c{position}" for position in range(len(headers))]).select(
-        *[F.col(f"c{i}").cast("string").alias(field.name) for field, i in positions.items() if i is not None]
+    return export.toDF(*[f"c{position}" for position in range(len(headers))]).selectExpr(
+        *[f"c{headers.index(name)} AS `{name}`" for name in keep],
+        *[f"{as_text(positions[0])} AS `{field.name}`" for field, positions in found.items() if positions],
     )
 
 
-def missing_fields(feed: ColumnOrName = "feed", headers: ColumnOrName = "headers") -> Column:
-    """The required headers that an export lacks, as an array of ``(missing_column, match_rule)`` in feed order."""
+def missing_fields() -> Column:
+    """The headers that an export's ``feed`` requires and its ``headers`` lack, as ``(missing_column, match_rule)``."""
     checks = [
-        F.when(
-            (as_column(feed) == name) & field.position(headers).isNull(),
-            F.struct(F.lit(field.header).alias("missing_column"), F.lit(field.match_rule).alias("match_rule")),
-        )
-        for name, fields in FEEDS.items()
+        f"""CASE WHEN feed = '{feed}' AND {field.position} IS NULL
+            THEN struct('{field.header}' AS missing_column, '{field.match_rule}' AS match_rule) END"""
+        for feed, fields in FEEDS.items()
         for field in fields
         if field.required
     ]
-    return F.array_compact(F.array(*checks))
+    return F.expr(f"array_compact(array({', '.join(checks)}))")
 
 
 def validate_columns(exports: DataFrame) -> DataFrame:
@@ -118,18 +122,18 @@ def validate_columns(exports: DataFrame) -> DataFrame:
     return exports.select("*", F.inline(missing_fields())).drop("headers")
 
 
-def amount_column(headers: ColumnOrName = "headers", token_sets: Sequence[Sequence[str]] = AMOUNT_TOKEN_SETS) -> Column:
-    """``(match_rule, col_no)`` of a payment export's amount column, or null if it has none.
+def amount_column(token_sets: Sequence[Sequence[str]] = AMOUNT_TOKEN_SETS) -> Column:
+    """``(match_rule, col_no)`` of the amount column among a payment export's ``headers``; null if there is none.
 
     The usual header comes first, so that a column such as "Total Refund Amount" is never taken in its place.
     """
 
     def leftmost_containing(tokens: Sequence[str]) -> Column:
         wanted = F.lit(list(tokens))
-        fits = F.transform(headers, lambda header: F.forall(wanted, lambda token: F.lower(header).contains(token)))
+        fits = F.transform("headers", lambda header: F.forall(wanted, lambda token: F.lower(header).contains(token)))
         return F.array_position(fits, True).cast("int")
 
-    rules = {"exact": feed_field(PAYMENTS, "amount").position(headers)}
+    rules = {"exact": F.expr(feed_field(PAYMENTS, "amount").position)}
     rules.update({"_".join(tokens): leftmost_containing(tokens) for tokens in token_sets})
     return F.coalesce(
         *[

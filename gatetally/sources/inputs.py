@@ -17,7 +17,7 @@ class UnreadableInputError(ValueError):
 
 
 def read_input(spark: SparkSession, path: str, feed: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The feed's fields as text, and ``row_no`` where the input has an order.
+    """The feed's fields as text, and ``row_no``, which sorts the rows in file order.
 
     ``path`` is an ``.xlsx`` workbook or a ``.csv`` file with the export's headers, or else a Parquet table whose
     columns have either the export's headers or this library's names.
@@ -47,9 +47,8 @@ def _read_parquet(spark: SparkSession, path: str, feed: str) -> DataFrame:
     fields = max(own_names, FEEDS[feed], key=lambda each: sum(any(map(f.matches, stored.columns)) for f in each))
     if "row_no" not in stored.columns:
         # Without a position of their own, rows are ordered as they are stored.
-        stored = stored.withColumn("row_no", F.col("_metadata.row_index"))
-    conformed = conform_columns(stored, [Field("row_no", "row_no"), *fields], path)
-    return conformed.withColumn("row_no", F.col("row_no").cast("long"))
+        stored = stored.withColumn("row_no", F.struct("_metadata.file_path", "_metadata.row_index"))
+    return conform_columns(stored, fields, path, keep=["row_no"])
 
 
 def _read_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:

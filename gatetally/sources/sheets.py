@@ -15,15 +15,16 @@ from gatetally.sources.feeds import FEEDS, HIERARCHY, ORDERS, PAYMENTS, amount_c
 
 def field_positions(feed: str) -> Column:
     """The column ``positions``: where each field of ``feed`` stands among the ``headers``."""
-    return F.struct(*[field.position().alias(field.name) for field in FEEDS[feed]]).alias("positions")
+    positions = ", ".join(f"{field.position} AS {field.name}" for field in FEEDS[feed])
+    return F.expr(f"struct({positions}) AS positions")
 
 
 def field_values(feed: str, config: ReportConfig = DEFAULT_CONFIG) -> list[Column]:
     """The fields of ``feed`` as text, picked from ``cells`` by ``positions``; null where a row is too short."""
-    values = {field.name: F.try_element_at("cells", F.col("positions")[field.name]) for field in FEEDS[feed]}
+    values = {field.name: F.expr(f"try_element_at(cells, positions.{field.name})") for field in FEEDS[feed]}
     if feed == PAYMENTS:
         # An export without a gateway column comes from the payment gateway itself. A blank cell stays blank.
-        has_no_column = F.col("positions.pg_type").isNull()
+        has_no_column = F.isnull("positions.pg_type")
         values["pg_type"] = F.when(has_no_column, config.payment_gateway).otherwise(values["pg_type"])
     return [value.alias(name) for name, value in values.items()]
 
@@ -40,7 +41,7 @@ def invalid_sheets(sheets: DataFrame) -> DataFrame:
 
 def conform_rows(sheets: DataFrame, rows: DataFrame, feed: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every row of the feed's valid sheets, with its fields as raw text. Headers are resolved once per sheet."""
-    valid = sheets.where((F.col("feed") == feed) & (F.size(missing_fields(F.lit(feed))) == 0))
+    valid = sheets.where((F.col("feed") == feed) & (F.size(missing_fields()) == 0))
     layouts = valid.select("sheet_id", field_positions(feed))
     return rows.join(layouts, "sheet_id").select("sheet_id", "row_no", *field_values(feed, config))
 
@@ -76,7 +77,7 @@ def control_totals(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     chosen = sheets.where(F.col("feed") == PAYMENTS).select("sheet_id", "headers", amount_column().alias("chosen"))
     chosen = chosen.select("sheet_id", "chosen.*", F.try_element_at("headers", "chosen.col_no").alias("header"))
     totals = (
-        rows.join(chosen.select("sheet_id", "col_no"), "sheet_id")
+        join_on(rows, chosen.select("sheet_id", "col_no"), ["sheet_id"])
         .groupBy("sheet_id")
         .agg(F.count("*").alias("rows"), F.sum(coerce_amount(F.try_element_at("cells", "col_no"))).alias("total"))
     )

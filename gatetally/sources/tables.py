@@ -1,10 +1,8 @@
 """The Parquet tables of a data folder, each at ``<data_dir>/<table>.parquet`` as a file or a folder of files."""
 
-from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gatetally.sources.feeds import MissingColumnsError
 from gatetally.storage import files
@@ -35,13 +33,19 @@ SCHEMAS = {
     },
     "account_hierarchy": _MAPPING,
     "hierarchy_updates": {"row_no": "bigint", **_MAPPING, "removed": "boolean", "received_at": "timestamp_ntz"},
-    "export_workbooks": {"file_id": "bigint", "batch_id": "bigint", "feed": "string", **_ARRIVAL, "file_bytes": "binary"},
+    "export_workbooks": {
+        "file_id": "bigint",
+        "batch_id": "bigint",
+        "feed": "string",
+        **_ARRIVAL,
+        "file_bytes": "binary",
+    },
     "export_sheets": {"sheet_id": "bigint", "feed": "string", **_ARRIVAL, "headers": "array<string>"},
     "sheet_rows": {"sheet_id": "bigint", "row_no": "bigint", "cells": "array<string>"},
 }
 
-# A stream works off a backlog in micro-batches of about this size.
-MAX_BYTES_PER_TRIGGER = 256 * 2**30
+# A backlog is worked off in micro-batches of bounded size, and no file is skipped for an old modification time.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "36500d"}
 
 
 def schema_of(table: str) -> str:
@@ -49,17 +53,17 @@ def schema_of(table: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in SCHEMAS[table].items())
 
 
-def apply_schema(stored: DataFrame, table: str, source: str, optional: Collection[str] = ()) -> DataFrame:
-    """The declared columns of ``table`` with their declared types; absent ``optional`` ones are left out.
+def apply_schema(stored: DataFrame, table: str, source: str) -> DataFrame:
+    """The declared columns of ``table`` with their declared types.
 
     Raises:
-        MissingColumnsError: if others are absent. Spark would read them as nulls and report no business at all.
+        MissingColumnsError: if any are absent. Spark would read them as nulls and report no business at all.
     """
     present = set(stored.columns)
-    missing = [name for name in SCHEMAS[table] if name not in present and name not in optional]
+    missing = [name for name in SCHEMAS[table] if name not in present]
     if missing:
         raise MissingColumnsError(source, missing)
-    return stored.select(*[F.col(name).cast(kind) for name, kind in SCHEMAS[table].items() if name in present])
+    return stored.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in SCHEMAS[table].items()])
 
 
 class Tables:
@@ -72,18 +76,19 @@ class Tables:
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        return files.exists(self.spark, self.path(table))
+
     def read(self, table: str) -> DataFrame:
         return apply_schema(self.spark.read.parquet(self.path(table)), table, self.path(table))
 
-    def stream(self, table: str, max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
-        """The table as a stream of its files, those present now and those that are added later."""
+    def stream(self, table: str, **options) -> DataFrame:
+        """The table as a stream of its files, those present now and later; ``options`` are the file source's."""
         path = self.path(table)
         if files.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern with one choice.
             path = f"{self.data_dir}/{{{table}.parquet}}"
-        reader = self.spark.readStream.schema(schema_of(table))
-        # Without maxFileAge, a file that is copied in with a week-old modification time would be skipped.
-        return reader.options(maxBytesPerTrigger=max_bytes_per_trigger, maxFileAge="36500d").parquet(path)
+        return self.spark.readStream.schema(schema_of(table)).options(**(STREAM_OPTIONS | options)).parquet(path)
 
     @cached_property
     def orders(self) -> DataFrame:

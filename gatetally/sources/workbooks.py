@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
 from gatetally.sources.feeds import FEEDS
 from gatetally.sources.sheets import field_positions, field_values
+from gatetally.sources.tables import STREAM_OPTIONS
 from gatetally.sources.xlsx import READ_ERRORS, Workbook
 from gatetally.storage.task_files import modification_times
 
@@ -41,6 +42,8 @@ MISSING_TEXTS = (
     "-1.#QNAN",
 )
 
+_FOLDER_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.[xX][lL][sS][xX]"}
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _OPENED_COLUMNS = "headers array<string>, row_no bigint, cells array<string>"
 _ROWS_PER_BATCH = 8192
 
@@ -52,9 +55,17 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     batches, and all files, are numbered by a hash of their path. The feed is the first feed name that occurs in
     the file's name, and ``received_at`` is the time at which the file was last changed.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]")
-    found = reader.load(folder)
-    found = found.unionByName(_empty_files(found), allowMissingColumns=True)
+    found = spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(folder)
+    return _as_workbooks(found.unionByName(_empty_files(found), allowMissingColumns=True))
+
+
+def stream_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`read_workbook_folder` as a stream of arriving files. Spark does not pass on files of zero bytes here."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+    return _as_workbooks(reader.options(**_FOLDER_OPTIONS, **STREAM_OPTIONS).load(folder))
+
+
+def _as_workbooks(found: DataFrame) -> DataFrame:
     parent = F.regexp_replace("path", "/[^/]*$", "")
     numbered = F.regexp_extract(parent, r"/batch_id=(\d+)$", 1).try_cast("long")
     feed = F.regexp_extract(F.lower(F.substring_index("path", "/", -1)), "|".join(FEEDS), 0)

@@ -42,7 +42,8 @@ class Workbook:
         book_path = dict(self._links("").values())["officeDocument"]
         book, links = self._parse(book_path), self._links(book_path)
         self._ns = book.tag.removesuffix("workbook")
-        tabs = [links[link] for tab in book.iter(f"{self._ns}sheet") for key, link in tab.items() if key.endswith("}id")]
+        sheets = book.iter(f"{self._ns}sheet")
+        tabs = [links[link] for sheet in sheets for key, link in sheet.items() if key.endswith("}id")]
         self._first_tab = [path for kind, path in tabs if kind == "worksheet"][0]
         self._is_1904 = any(node.get("date1904") in ("1", "true") for node in book.iter(f"{self._ns}workbookPr"))
         parts = dict(links.values())

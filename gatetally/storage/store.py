@@ -67,14 +67,14 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. Later commits do not change the returned DataFrame."""
         folders = self.live_folders(table)
-        rows = self.spark.read.schema(f"{table.schema}, _commit string, _deleted boolean").parquet(*folders)
+        rows = self.spark.read.schema(f"{table.schema}, _version string, _deleted boolean").parquet(*folders)
         if not folders:
             # Known to be empty, so the optimizer drops the joins that a first delivery does not need.
             rows = rows.where(F.lit(False))
         if table.key and len(folders) > 1:
-            newest = F.max("_commit").over(Window.partitionBy(*table.key))
-            rows = rows.withColumn("_newest", newest).where(F.col("_commit") == F.col("_newest"))
-        return rows.where(F.col("_deleted").isNull()).drop("_commit", "_deleted", "_newest")
+            newest = F.max("_version").over(Window.partitionBy(*table.key))
+            rows = rows.withColumn("_newest", newest).where("_version = _newest")
+        return rows.where("_deleted IS NULL").drop("_version", "_deleted", "_newest")
 
 
 class Commit:
@@ -99,11 +99,14 @@ class Commit:
         return self._write(table, _conform(rows, table), "base")
 
     def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
-        path = f"{self._store.root}/{table.name}/{self.name}.{kind}"
-        rows.withColumn("_commit", F.lit(self.name)).write.parquet(path)
+        # Versions sort by age, also within one commit, where a base comes before the changes to it.
+        version = f"{self.name}.{kind}"
+        path = f"{self._store.root}/{table.name}/{version}"
+        rows.withColumn("_version", F.lit(version)).write.parquet(path)
         written = self._store.spark.read.schema(f"{table.schema}, _deleted boolean").parquet(path)
-        return written.where(F.col("_deleted").isNull()).drop("_deleted")
+        return written.where("_deleted IS NULL").drop("_deleted")
 
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)])
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(table.schema)}
+    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()])

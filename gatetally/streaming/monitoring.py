@@ -69,7 +69,7 @@ class FailureAlerts(StreamJob):
         arrived = commit.add(OUTCOMES, batch)
         starts = materialize(arrived.groupBy("code").agg(F.min(arrival_order()).alias("earliest_new")), "accounts")
         breaks = (
-            history.join(starts, "code")
+            join_on(history, starts, ["code"])
             .where(~F.col("failed") & (arrival_order() < F.col("earliest_new")))
             .groupBy("code")
             .agg(F.max(arrival_order()).alias("last_break"))
@@ -81,7 +81,7 @@ class FailureAlerts(StreamJob):
             return join_on(rows, replayed_from, ["code"]).where(after_break).drop("last_break")
 
         alerts = self.store.read(STREAK_ALERTS)
-        outdated = replayed(alerts.withColumns({"received_at": F.col("first_failed_at"), "row_no": F.col("first_row_no")}))
+        outdated = replayed(alerts.selectExpr("*", "first_failed_at AS received_at", "first_row_no AS row_no"))
         commit.add(STREAK_ALERTS, failure_streaks(arrived.unionByName(replayed(history))), delete=outdated)
 
     def result(self) -> DataFrame:
