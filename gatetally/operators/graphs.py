@@ -4,6 +4,7 @@ Every pass is a few equi-joins over at most one row per node or edge, and is wri
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,21 +25,18 @@ def chain_ends(links: DataFrame) -> DataFrame:
     walks = links.select(
         "node", F.coalesce("next", "node").alias("end"), (~stops).cast("long").alias("hops"), stops.alias("arrived")
     )
-    walking = None
-    while walking != 0:
-        onward = walks.toDF("end", "further", "more_hops", "arrives")
-        moved = walks.where(~F.col("arrived"))
+    finished, walking, before = walks.where("arrived"), walks.where("NOT arrived"), None
+    while True:
+        onward = finished.unionByName(walking).toDF("end", "further", "more_hops", "arrives")
         for _ in range(JUMPS_PER_PASS):
-            jumped = moved.join(onward, "end").select("node", "further", F.col("hops") + F.col("more_hops"), "arrives")
-            moved = jumped.toDF(*walks.columns)
-        walks, measured = materialize_measured(
-            walks.where("arrived").unionByName(moved), "walks", walking=F.count_if(~F.col("arrived"))
-        )
+            jumped = walking.join(onward, "end")
+            walking = jumped.selectExpr("node", "further AS end", "hops + more_hops AS hops", "arrives AS arrived")
+        moved, measured = materialize_measured(walking, "walks", walking=F.expr("count_if(NOT arrived)"))
+        finished, walking = finished.unionByName(moved.where("arrived")), moved.where("NOT arrived")
         # A chain has a node at every distance from its end, so a pass without an arrival leaves only rings.
-        if measured["walking"] == walking:
-            break
-        walking = measured["walking"]
-    return walks.where("arrived").drop("arrived")
+        if measured["walking"] in (0, before):
+            return finished.drop("arrived")
+        before = measured["walking"]
 
 
 def upstream_sums(links: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -48,14 +46,17 @@ def upstream_sums(links: DataFrame, measures: Sequence[str]) -> DataFrame:
     ancestors and descendants are listed. The members of a ring all get the total of everything that leads into it.
     """
     state = links.select("node", "next", F.col("node").alias("lowest"), F.struct(*measures).alias("own"), *measures)
-    receivers = None
+    finished, receivers = [], None
     while True:
         state, measured = materialize_measured(
             _hand_up(state, measures),
             "upstream-sums",
             receivers=F.count_if("received"),
-            relabelled=F.count_if(F.col("received") & F.col("relabelled")),
+            relabelled=F.expr("count_if(received AND relabelled)"),
         )
+        # A node that received nothing never will again. Without a pointer either, it takes no part in later passes.
+        finished.append(state.where("NOT received AND next IS NULL"))
+        state = state.where("received OR next IS NOT NULL")
         # Only ring members receive for ever, and their lowest node settles once it has gone all the way along.
         if measured["receivers"] in (0, receivers) and measured["relabelled"] == 0:
             break
@@ -65,7 +66,8 @@ def upstream_sums(links: DataFrame, measures: Sequence[str]) -> DataFrame:
     totals = F.struct(*[F.sum(F.col("own")[name]).alias(name) for name in measures]).alias("ring_total")
     ring_totals = state.join(rings, "next").groupBy("ring").agg(totals)
     members = join_on(rings, ring_totals, ["ring"]).select(F.col("next").alias("node"), "ring_total.*")
-    return state.where(~F.col("received")).select("node", *measures).unionByName(members)
+    others = reduce(DataFrame.unionByName, finished, state.where("NOT received"))
+    return others.select("node", *measures).unionByName(members)
 
 
 def _hand_up(state: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -76,14 +78,14 @@ def _hand_up(state: DataFrame, measures: Sequence[str]) -> DataFrame:
     ahead = state.select(F.col("node").alias("target"), F.struct("next", "lowest").alias("ahead"))
     receiving = state.join(handed, "node", "left")
     looked_up = receiving.withColumn("target", F.coalesce("next", "node")).join(ahead, "target")
-    return looked_up.select(
+    return looked_up.selectExpr(
         "node",
         "ahead.next",
-        F.least("lowest", "ahead.lowest").alias("lowest"),
+        "least(lowest, ahead.lowest) AS lowest",
         "own",
-        *[(F.col(name) + F.coalesce(F.col("handed")[name], F.lit(0))).alias(name) for name in measures],
-        F.isnotnull("handed").alias("received"),
-        (F.col("ahead.lowest") < F.col("lowest")).alias("relabelled"),
+        *[f"{name} + coalesce(handed.{name}, 0) AS {name}" for name in measures],
+        "handed IS NOT NULL AS received",
+        "ahead.lowest < lowest AS relabelled",
     )
 
 

@@ -22,8 +22,9 @@ TICKET_PERCENTS = {"p50": 50, "p90": 90, "p99": 99}
 # The quantile sketch holds doubles, which keep four decimal places only below this amount.
 _EXACT_IN_A_DOUBLE = 10**11
 
-# Each shard lists its most frequent values. Together they miss at most 0.2% of the rows of any value.
-_SHARDS, _LISTED_VALUES, _TRACKED_VALUES = 32, 1000, 3000
+# Each shard lists its most frequent values. With these sizes, a count is off by under 0.2% of the column's rows.
+_SHARDS, _LISTED_VALUES, _TRACKED_VALUES = 256, 1000, 3000
+_COUNT_ERROR = 0.002
 
 _PERIODS = {"day": day_of, "week": week_of, "month": month_of}
 
@@ -101,10 +102,13 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float = 0.
     """
     values = rows.unpivot([], list(columns), "key_name", "key_value").where(F.isnotnull("key_value"))
     frequent = F.expr(f"approx_top_k(key_value, {_LISTED_VALUES}, {_TRACKED_VALUES})")
-    # Sharded by value, so that the sketches of all map tasks are not merged by one reducer.
-    shards = values.groupBy("key_name", F.pmod(F.xxhash64("key_value"), F.lit(_SHARDS))).agg(
-        frequent.alias("frequent"), F.count("*").alias("rows")
+    # Each map task makes one sketch per column, and the tasks are dealt into shards so that no reducer merges all.
+    sharded = values.withColumn("shard", F.spark_partition_id() % _SHARDS)
+    shards = sharded.groupBy("key_name", "shard").agg(frequent.alias("frequent"), F.count("*").alias("rows"))
+    estimates = (
+        shards.withColumn("total_rows", F.sum("rows").over(Window.partitionBy("key_name")))
+        .select("key_name", F.inline("frequent").alias("key_value", "count"), "total_rows")
+        .groupBy("key_name", "key_value")
+        .agg(F.sum("count").alias("estimated_rows"), F.max("total_rows").alias("total_rows"))
     )
-    counted = shards.withColumn("total_rows", F.sum("rows").over(Window.partitionBy("key_name")))
-    listed = counted.select("key_name", F.inline("frequent").alias("key_value", "estimated_rows"), "total_rows")
-    return listed.where(F.col("estimated_rows") >= (min_share - 2 / _LISTED_VALUES) * F.col("total_rows"))
+    return estimates.where(F.col("estimated_rows") >= (min_share - _COUNT_ERROR) * F.col("total_rows"))

@@ -1,25 +1,13 @@
 """Every job with an exact result equals its plain SQL statement."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from gatetally.cli import jobs
 from tests.support.compare import assert_matches_sql
 from tests.support.messy import messy_tables
+from tests.support.stated import STATED
 from tests.support.tables import read_tables, write_tables
 
-
-def _sql_of(name: str) -> str | None:
-    module = f"{jobs()[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
-
-
-STATED = {name: sql for name in jobs() if (sql := _sql_of(name))}
-
 # These return rows even without input, or have steps that depend on what they find.
 SENSITIVE_TO_NO_ROWS = [
     "reconciliation_report",

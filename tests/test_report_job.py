@@ -113,6 +113,7 @@ def test_empty_report_replaces_the_previous_one_with_warnings(spark, tmp_path):
 
 def test_publishing_replaces_one_date_and_keeps_every_value(spark, tmp_path):
     names = [" padded ", "a,b", 'say "hi"', "cr\rlf\r\nend\n", "back\\slash\\", "\\N", "", '""', "#1", "दुकान", "null"]
+    names += ["nul\0byte", "\ufeffmarked", "\ttab\t", " ", '\\"', "\r"]
     orders = frame(spark, "gateway_orders", [order(name, name, amount="1234567890123456.7891") for name in names])
     hierarchy = frame(spark, "account_hierarchy", [account(name, name, name) for name in names])
     rows = undated_report(orders, frame(spark, "payments", []), hierarchy).checkpoint()

@@ -23,8 +23,8 @@ from gatetally.operators.report import undated_report
 from gatetally.plans import outlets
 from tests.support.compare import assert_matches_sql, assert_rows, tuples
 from tests.support.session import final_plan, settings
+from tests.support.stated import STATED
 from tests.support.tables import account, frame
-from tests.test_plans_match_sql import STATED
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
