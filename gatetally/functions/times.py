@@ -1,6 +1,7 @@
 """Wall-clock times and calendar periods. Nothing here depends on the session's time zone."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ def coerce_timestamp(value: ColumnOrName, formats: Sequence[str] = ()) -> Column
     )
 
 
+def day_literal(day: date | None) -> Column:
+    """A date, or null, as a column. It goes as text, because ``lit`` rejects the years before 1000."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 

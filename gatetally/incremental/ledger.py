@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
-from gatetally.functions.times import month_of
+from gatetally.functions.times import day_literal, month_of
 from gatetally.incremental.periods import arrival_periods
 from gatetally.operators import activity
 from gatetally.operators.attribution import MANAGER
@@ -66,7 +66,7 @@ class Ledger:
     def merge_by_month(self, orders: DataFrame, payments: DataFrame) -> None:
         """Merge closed months of history, each as one delivery that is named after its first day."""
         for month in arrival_periods(month_of, orders, payments):
-            in_month = month_of("received_at") == month
+            in_month = month_of("received_at") == day_literal(month)
             self.merge(str(month), orders.where(in_month), payments.where(in_month))
 
     def post(self, commit: Commit, orders: DataFrame, payments: DataFrame) -> Posted:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatetally.functions import coerce_amount
-from gatetally.functions.times import month_of
+from gatetally.functions.times import day_literal, month_of
 from gatetally.incremental.periods import arrival_periods
 from gatetally.storage.scratch import materialize
 from gatetally.storage.store import Store, Table
@@ -45,7 +45,7 @@ class OrderState:
         exports = orders.groupBy("source_file").agg(F.min("received_at").alias("received_at"))
         unseen = materialize(exports.join(self._store.read(MERGED_EXPORTS), "source_file", "left_anti"), "exports")
         for month in arrival_periods(month_of, unseen):
-            delivery = unseen.where(month_of("received_at") == month).select("source_file")
+            delivery = unseen.where(month_of("received_at") == day_literal(month)).select("source_file")
             self._upsert(f"exports of {month:%Y-%m}", delivery, orders.join(delivery, "source_file", "left_semi"))
 
     def _upsert(self, label: str, exports: DataFrame, orders: DataFrame) -> None:

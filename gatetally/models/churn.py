@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
-from gatetally.functions.times import day_of
-from gatetally.models.holdout import day_literal
+from gatetally.functions.times import day_literal, day_of
 from gatetally.models.logistic import fit_logistic
 from gatetally.operators.activity import channel_activity
 from gatetally.storage.scratch import materialize_measured

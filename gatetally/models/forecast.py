@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
-from gatetally.functions.times import day_of
-from gatetally.models.holdout import day_literal, in_last_days
+from gatetally.functions.times import day_literal, day_of
+from gatetally.models.holdout import in_last_days
 from gatetally.operators.activity import all_money, manager_activity
 from gatetally.operators.attribution import MANAGER, has_manager
 from gatetally.operators.summaries import zero_fill

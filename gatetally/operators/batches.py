@@ -73,9 +73,7 @@ def batch_dates(opened: DataFrame) -> DataFrame:
 
 def batch_reports(opened: DataFrame, status: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The report of every batch whose ``status`` row is "ok", over its own three sheets and with its date."""
-    orders = feed_rows(opened, ORDERS, ["batch_id", "row_no"], config)
-    payments = feed_rows(opened, PAYMENTS, ["batch_id"], config)
-    hierarchy = feed_rows(opened, HIERARCHY, ["batch_id"], config)
     valid = status.where(F.col("outcome") == OK).select("batch_id", "report_date")
-    # Few batches fail, so dropping their finished rows is cheaper than another join of every sheet row.
-    return undated_report(orders, payments, hierarchy, config, scope=["batch_id"]).join(valid, "batch_id")
+    checked = opened.join(valid, "batch_id", "left_semi")
+    sheets = [feed_rows(checked, feed, ["batch_id", "row_no"], config) for feed in (ORDERS, PAYMENTS, HIERARCHY)]
+    return undated_report(*sheets, config, scope=["batch_id"]).join(valid, "batch_id")

@@ -21,7 +21,7 @@ from gatetally.config import DEFAULT_CONFIG, ReportConfig
 from gatetally.functions import coerce_timestamp, total_amount
 from gatetally.functions.columns import ColumnOrName, as_column
 from gatetally.functions.money import sum_each
-from gatetally.functions.times import day_of
+from gatetally.functions.times import day_literal, day_of
 from gatetally.operators.activity import manager_activity
 from gatetally.operators.attribution import MANAGER, has_manager
 from gatetally.operators.summaries import REPORT_MEASURES, summarize_outlets
@@ -170,7 +170,7 @@ def report_date(orders: DataFrame, order_by: ColumnOrName = "row_no", fallback:
     """
     times = coerce_timestamp("added_at" if "added_at" in orders.columns else F.lit(None))
     found = orders.withColumn("added_at", times).agg(first_date("added_at", order_by).alias("found"))
-    otherwise = F.current_date() if fallback is None else F.lit(fallback)
+    otherwise = F.current_date() if fallback is None else day_literal(fallback)
     return found.select(F.coalesce("found", otherwise).alias("report_date"), F.isnull("found").alias("used_fallback"))
 
 

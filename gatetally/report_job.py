@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
+from gatetally.functions.times import day_literal
 from gatetally.operators.activity import manager_activity
 from gatetally.operators.attribution import mapped_rows
 from gatetally.operators.report import report_date, undated_report
@@ -65,11 +66,11 @@ def run_report(
         return ReportRun(error=error)
 
     day, used_fallback = report_date(inputs[0], fallback=config.fallback_date).first()
-    dated = undated_report(*inputs, config).withColumn("report_date", F.lit(day))
+    dated = undated_report(*inputs, config).withColumn("report_date", day_literal(day))
     report = replace_table(dated, f"{output_dir}/report")
     if workbook:
         folder = F.lit(files.qualified(spark, output_dir)).alias("folder")
-        target = spark.range(1, numPartitions=1).select(F.lit(day).alias("report_date"), folder)
+        target = spark.range(1, numPartitions=1).select(day_literal(day).alias("report_date"), folder)
         write_report_workbooks(report, target, ["report_date"])
 
     warnings = []

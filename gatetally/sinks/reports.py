@@ -3,9 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gatetally.functions import report_title
+from gatetally.functions.times import day_literal
 from gatetally.operators.report import DISPLAY_HEADERS, project_report
 from gatetally.sinks.tables import replace_table
 
@@ -16,12 +16,12 @@ def write_report(report: DataFrame, path: str, report_date: date, file_format: s
     The date is given apart from the rows, so that an empty report still clears that date's old ones.
     """
     stored = replace_table(report.drop("report_date"), f"{path}/report_date={report_date}", file_format=file_format)
-    return stored.withColumn("report_date", F.lit(report_date))
+    return stored.withColumn("report_date", day_literal(report_date))
 
 
 def publish_report(report: DataFrame, path: str, report_date: date) -> DataFrame:
     """Publish ``report`` as CSV with its display headers and title, and return what the files hold."""
-    titled = report.withColumn("title", report_title(F.lit(report_date)))
+    titled = report.withColumn("title", report_title(day_literal(report_date)))
     published = write_report(project_report(titled, ["row_order", "row_kind", "title"]), path, report_date, "csv")
     named = [F.col(header).alias(name) for name, header in DISPLAY_HEADERS.items()]
     return published.select("report_date", "row_order", "title", "row_kind", *named)

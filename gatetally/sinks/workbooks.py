@@ -13,7 +13,7 @@ from gatetally.operators.summaries import REPORT_MEASURES
 from gatetally.sinks.xlsx import Line, build_workbook
 from gatetally.sources.xlsx import Workbook
 from gatetally.storage.scratch import materialize
-from gatetally.storage.task_files import TaskFiles
+from gatetally.storage.task_files import TaskFiles, spread_files
 
 # The names under which recipients expect the workbook and its tab.
 FILE_NAME = "ASM_WISE_PG_BUSINESS_WITH_MERCHANT_COUNT.xlsx"
@@ -43,12 +43,13 @@ def write_report_workbooks(reports: DataFrame, targets: DataFrame, scope: Sequen
         F.coalesce(F.concat(top, "body"), top).alias("lines"),
     )
     write = F.arrow_udf(_write_files, "string").asNondeterministic()
-    return materialize(sheets.select(*scope, write("path", "lines").alias("path")), "written-workbooks")
+    written = spread_files(sheets, ["path"]).select(*scope, write("path", "lines").alias("path"))
+    return materialize(written, "written-workbooks")
 
 
 def read_report_workbooks(written: DataFrame, scope: Sequence[str]) -> DataFrame:
     """What the workbooks at ``path`` hold: each sheet row's labels, total and appearance."""
-    lines = written.select(*scope, F.inline(F.arrow_udf(_read_files, _SHEET_LINES)("path")))
+    lines = spread_files(written, ["path"]).select(*scope, F.inline(F.arrow_udf(_read_files, _SHEET_LINES)("path")))
     total = F.get("cells", list(DISPLAY_HEADERS).index("total_amount"))
     return lines.select(
         *scope,

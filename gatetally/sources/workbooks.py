@@ -16,7 +16,7 @@ from gatetally.sources.feeds import FEEDS
 from gatetally.sources.sheets import field_positions, field_values
 from gatetally.sources.tables import STREAM_OPTIONS
 from gatetally.sources.xlsx import READ_ERRORS, Workbook
-from gatetally.storage.task_files import modification_times
+from gatetally.storage.task_files import modification_times, spread_files
 
 HEADER_ROW = 1
 
@@ -98,7 +98,7 @@ def open_workbooks(workbooks: DataFrame, keep: Sequence[str] = ("file_id", "feed
     """
     files = workbooks.select(*keep, "file_bytes")
     schema = StructType([*files.select(*keep).schema, *StructType.fromDDL(_OPENED_COLUMNS)])
-    opened = _spread(files).mapInArrow(_open_files, schema)
+    opened = spread_files(files, keep).mapInArrow(_open_files, schema)
     return opened.withColumns(
         {
             "cells": F.transform("cells", lambda cell: F.when(~cell.isin(*MISSING_TEXTS), cell)),
@@ -107,13 +107,6 @@ def open_workbooks(workbooks: DataFrame, keep: Sequence[str] = ("file_id", "feed
     )
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Decoding costs far more per byte than scanning, so the files are dealt out evenly to all cores first."""
-    spark = files.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return files.repartition(tasks, *[name for name in files.columns if name != "file_bytes"])
-
-
 def _sheet_grid(content: bytes | None) -> list[list[str | None] | None]:
     """The first tab as a list of rows, at least the header row; ``[None]`` if any part of it is unreadable."""
     try:

@@ -6,16 +6,28 @@ executor's own disk.
 
 import posixpath
 import uuid
+from collections.abc import Sequence
 from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 # Hadoop's names for the file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _RENAMING_FILE_SYSTEMS = ("local", "hdfs")
 
 
+def spread_files(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows that each stand for a file evenly to all cores.
+
+    Handling a file costs far more than its few bytes suggest, so Spark's sizing by bytes would use too few tasks.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 class TaskFiles:
     """Reads and writes files, connecting once to each file system."""
 

@@ -1,5 +1,7 @@
 """Every job with an exact result equals its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gatetally.cli import jobs
@@ -29,22 +31,31 @@ SENSITIVE_TO_NO_ROWS = [
 
 
 @pytest.fixture(scope="module")
-def sample_with_messy_rows(samples, tmp_path_factory) -> str:
+def data_dirs(samples, tmp_path_factory) -> dict[str, str]:
     sample, messy = read_tables(samples / "sf0.001"), messy_tables()
-    return write_tables(tmp_path_factory.mktemp("stacked"), **{table: sample[table] + messy[table] for table in messy})
+    stacked = {table: sample[table] + messy[table] for table in messy}
+    return {
+        "sample_with_messy_rows": write_tables(tmp_path_factory.mktemp("stacked"), **stacked),
+        "empty_tables": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="module")
-def no_rows(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def comparisons(request, spark, data_dirs):
+    """The selected cases, started a few at a time: on such small tables one job leaves most cores idle."""
 
+    def compare(name: str, data: str) -> None:
+        assert_matches_sql(jobs()[name](spark, data_dirs[data]), data_dirs[data], STATED[name])
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_with_messy_rows(spark, sample_with_messy_rows, name):
-    assert_matches_sql(jobs()[name](spark, sample_with_messy_rows), sample_with_messy_rows, STATED[name])
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_NO_ROWS)
-def test_on_empty_tables(spark, no_rows, name):
-    rows = jobs()[name](spark, no_rows)
-    assert_matches_sql(rows, no_rows, STATED[name])
+@pytest.mark.parametrize(
+    ("name", "data"),
+    [(name, "sample_with_messy_rows") for name in STATED] + [(name, "empty_tables") for name in SENSITIVE_TO_NO_ROWS],
+)
+def test_job_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()

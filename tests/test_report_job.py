@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gatetally import ReportConfig, cli
 from gatetally.operators.report import undated_report
+from gatetally.plans import reports
 from gatetally.report_job import run_report
 from gatetally.sinks.reports import publish_report
 from gatetally.sources.feeds import FEEDS, MissingColumnsError, conform_columns
@@ -132,6 +133,12 @@ def test_publishing_replaces_one_date_and_keeps_every_value(spark, tmp_path):
     ]
 
 
+def test_mistyped_year_still_dates_the_published_report(spark, tmp_path):
+    orders = [order("O1", added_at="0224-03-05")]
+    data_dir = write_tables(tmp_path, gateway_orders=orders, account_hierarchy=[account("C1")])
+    assert reports.publish_report(spark, data_dir).first().title.endswith(" 05 MAR 0224")
+
+
 def test_leftmost_of_headers_that_differ_in_case_is_taken(spark):
     headers = ["AMOUNT", "amount", "RequestNo", "Code", "code", "Retailer", "Status", "PGTYPE", "a.b"]
     export = spark.createDataFrame([tuple(range(len(headers)))], headers)
