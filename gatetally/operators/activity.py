@@ -53,7 +53,7 @@ def sum_payments(payments: DataFrame, config: ReportConfig, *keys: ColumnOrName)
     return payment_channel(payments, config).groupBy(*keys).agg(*_count_and_sum(PAYMENT_MEASURES))
 
 
-def channel_activity(
+def channel_entries(
     orders: DataFrame,
     payments: DataFrame,
     config: ReportConfig = DEFAULT_CONFIG,
@@ -64,26 +64,25 @@ def channel_activity(
     latest: Sequence[str] = (),
     merge_orders: bool = False,
 ) -> DataFrame:
-    """The entries and money of each channel per combination of the given dimensions.
+    """The entries and money of each channel with the given dimensions; a combination may have several rows.
 
     Args:
         by: columns of the orders; a payment takes them from its order, or has nulls without one.
         own: named expressions on the order's or the payment's own row, such as its day.
         scope: columns of both tables that separate independent sets of exports.
-        latest: columns of both tables whose largest value is kept for each combination.
+        latest: columns of both tables that are no dimension; rows that are summed keep the largest value.
         merge_orders: group equal orders before the join. It costs a shuffle, and pays when ``own`` is so fine that
             the payments of one request do not shrink.
     """
     own = own or {}
     own_columns = [value.alias(name) for name, value in own.items()]
-    maxima = [F.max(name).alias(name) for name in latest]
     ordered = order_channel(orders, config).select(
         *scope, *by, *own_columns, *latest, F.expr("1 AS pg2_entries"), F.expr("amount AS pg2_amount")
     )
     paid = (
         payment_channel(payments, config)
         .groupBy(*scope, "order_id", *own_columns)
-        .agg(*_count_and_sum(PAYMENT_MEASURES), *maxima)
+        .agg(*_count_and_sum(PAYMENT_MEASURES), *[F.max(name).alias(name) for name in latest])
     )
     if merge_orders:
         merged = orders.groupBy(*scope, "request_no", *by).agg(F.count("*").alias("copies"))
@@ -91,8 +90,21 @@ def channel_activity(
         linked = multiply(linked, "copies", PAYMENT_MEASURES)
     else:
         linked = match_orders(paid, orders, by, config.match_null_keys, scope)
-    entries = ordered.unionByName(linked, allowMissingColumns=True)
-    return entries.groupBy(*scope, *by, *own).agg(*sum_each(MEASURES), *maxima)
+    return ordered.unionByName(linked, allowMissingColumns=True).drop("order_id", "order_found", "copies")
+
+
+def channel_activity(
+    orders: DataFrame,
+    payments: DataFrame,
+    config: ReportConfig = DEFAULT_CONFIG,
+    *,
+    by: Sequence[str],
+    own: Mapping[str, Column] | None = None,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`channel_entries` with one row per combination of the dimensions, and zeros for an unused channel."""
+    entries = channel_entries(orders, payments, config, by=by, own=own, scope=scope)
+    return sum_activity(entries, *scope, *by, *(own or {}))
 
 
 def credit_managers(

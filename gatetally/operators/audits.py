@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
 from gatetally.functions import coerce_amount, coerce_timestamp, has_status
-from gatetally.functions.money import TOTAL_TYPE, share_of, sum_money
+from gatetally.functions.money import TOTAL_TYPE, share_of, sum_each, sum_money
 from gatetally.functions.times import DAY, HOUR, MINUTE, day_of, seconds, week_of
 from gatetally.operators import activity, attribution
 from gatetally.operators.attribution import MANAGER, has_manager
@@ -92,7 +92,8 @@ def unmapped_accounts(
     orders: DataFrame, payments: DataFrame, hierarchy: DataFrame, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The accounts that trade but have no complete hierarchy row, with what is missing and the money at stake."""
-    trading = activity.channel_activity(orders, payments, config, by=["code"], latest=["received_at"])
+    entries = activity.channel_entries(orders, payments, config, by=["code"], latest=["received_at"])
+    trading = entries.groupBy("code").agg(*sum_each(activity.MEASURES), F.max("received_at").alias("last_received_at"))
     mapping = hierarchy.groupBy("code").agg(
         F.bool_or(has_manager()).alias("complete"), F.bool_or(F.isnotnull("head")).alias("has_head")
     )
@@ -107,7 +108,7 @@ def unmapped_accounts(
             activity.all_entries().alias("entries"),
             "pg2_amount",
             "pg5_amount",
-            F.col("received_at").alias("last_received_at"),
+            "last_received_at",
         )
     )
 

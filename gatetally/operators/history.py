@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
 from gatetally.functions.money import sum_money
-from gatetally.operators.activity import channel_activity, credit_managers, sum_activity
+from gatetally.operators.activity import channel_activity, channel_entries, credit_managers, sum_activity
 from gatetally.operators.attribution import MANAGER
 from gatetally.operators.deduplication import latest_rows
 from gatetally.operators.joins import join_on
@@ -59,7 +59,8 @@ def as_of_summary(
     correction before it. That is linear, where a join on validity periods would pair every entry with every version.
     """
     own = {"received_at": F.col("received_at")}
-    entries = channel_activity(orders, payments, config, by=["code", "retailer"], own=own, merge_orders=True)
+    entries = channel_entries(orders, payments, config, by=["code", "retailer"], own=own, merge_orders=True)
+    entries = _sum_outside_changes(entries, updates)
     change = F.struct("received_at", "row_no", F.struct(*MANAGER).alias("manager")).alias("change")
     changes = corrections(updates).select("code", "received_at", change)
     timeline = entries.unionByName(changes, allowMissingColumns=True).withColumn("is_entry", F.isnull("change"))
@@ -74,6 +75,17 @@ def as_of_summary(
     return summarize_outlets(sum_activity(credited, *manager, "retailer"))
 
 
+def _sum_outside_changes(entries: DataFrame, updates: DataFrame) -> DataFrame:
+    """Shrink the timeline: an entry's exact time matters only between its account's first and last correction.
+
+    Earlier entries get a null time, which sorts before every correction, and later ones that of the last correction.
+    """
+    extremes = F.min("received_at").alias("first_change"), F.max("received_at").alias("last_change")
+    spans = corrections(updates).groupBy("code").agg(*extremes)
+    time = F.expr("CASE WHEN received_at >= first_change THEN least(received_at, last_change) END AS received_at")
+    return sum_activity(join_on(entries, spans, ["code"], "left"), "code", "retailer", time)
+
+
 def reassigned_money(
     orders: DataFrame,
     payments: DataFrame,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
 from gatetally.functions.money import sum_money, total_amount
-from gatetally.operators.activity import all_entries, channel_activity
+from gatetally.operators.activity import all_entries, channel_entries, sum_activity
 from gatetally.operators.channels import order_channel, payment_channel
 from gatetally.operators.joins import join_on, repeat_rows
 from gatetally.operators.ordered import exact_quantiles, sum_before, with_running
@@ -23,11 +23,9 @@ def amount_outliers(
 
     Quartiles are exact, over the positive amounts of both channels, for accounts with ``min_entries`` or more.
     """
-    counts = (
-        channel_activity(orders, payments, config, by=["code"], own={"amount": F.col("amount")}, merge_orders=True)
-        .where(F.isnotnull("code") & (F.col("amount") > 0))
-        .withColumn("entries", all_entries())
-    )
+    entries = channel_entries(orders, payments, config, by=["code"], own={"amount": F.col("amount")}, merge_orders=True)
+    counts = sum_activity(entries.where("code IS NOT NULL AND amount > 0"), "code", "amount")
+    counts = counts.withColumn("entries", all_entries())
     quartiles = exact_quantiles(counts, ["code"], "amount", "entries", q1=25, q3=75, largest=100)
     fence = F.col("q3") + spreads * (F.col("q3") - F.col("q1"))
     suspects = quartiles.where((F.col("entries") >= min_entries) & (F.col("largest") > fence))
