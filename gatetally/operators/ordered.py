@@ -50,7 +50,7 @@ def with_running(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOr
     """Add one column per keyword, aggregating the rows of the same ``group`` that come earlier in ``order``.
 
     ``order`` should have no ties within a group; ``group`` may be empty. The result keeps the column ``SLICE`` and
-    is partitioned by it and the group, so further work on those keys needs no shuffle.
+    is partitioned by it, so a further window within slices needs no shuffle.
     """
     # Range bounds come from a sample, so the slice numbers are written down before anything relies on them.
     sliced = materialize(rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id()), "slices")

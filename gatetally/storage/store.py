@@ -43,6 +43,8 @@ class Store:
         self.compact_after = compact_after
         markers = (name.split(".", 1) for name in files.child_names(spark, f"{root}/_commits"))
         self._labels = {commit: unquote(label) for commit, label in markers}
+        # Listed once and then kept up to date, so that a long-running stream does not slow down as commits pile up.
+        self._live: dict[str, list[str]] = {}
 
     @property
     def applied(self) -> list[str]:
@@ -55,14 +57,17 @@ class Store:
         commit = Commit(self, f"{len(self._labels):010d}-{uuid.uuid4().hex}")
         yield commit
         files.create_marker(self.spark, f"{self.root}/_commits/{commit.name}.{quote(label, safe='')}")
+        for table, path in commit.written:
+            self._live[table.name] = _since_last_base([*self.live_folders(table), path])
         self._labels[commit.name] = label
 
     def live_folders(self, table: Table) -> list[str]:
         """The folders that make up the table now. All its other folders are safe to expire."""
-        folder = f"{self.root}/{table.name}"
-        names = [name for name in files.child_names(self.spark, folder) if name.split(".")[0] in self._labels]
-        start = max((position for position, name in enumerate(names) if name.endswith(".base")), default=0)
-        return [f"{folder}/{name}" for name in names[start:]]
+        if table.name not in self._live:
+            folder = f"{self.root}/{table.name}"
+            committed = [name for name in files.child_names(self.spark, folder) if name.split(".")[0] in self._labels]
+            self._live[table.name] = _since_last_base([f"{folder}/{name}" for name in committed])
+        return self._live[table.name]
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. Later commits do not change the returned DataFrame."""
@@ -83,6 +88,7 @@ class Commit:
     def __init__(self, store: Store, name: str):
         self._store = store
         self.name = name
+        self.written: list[tuple[Table, str]] = []
 
     def add(self, table: Table, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Append ``rows``, or upsert them if the table has a key. Keys in ``delete`` lose their older rows too."""
@@ -103,10 +109,15 @@ class Commit:
         version = f"{self.name}.{kind}"
         path = f"{self._store.root}/{table.name}/{version}"
         rows.withColumn("_version", F.lit(version)).write.parquet(path)
+        self.written.append((table, path))
         written = self._store.spark.read.schema(f"{table.schema}, _deleted boolean").parquet(path)
         return written.where("_deleted IS NULL").drop("_deleted")
 
 
+def _since_last_base(folders: list[str]) -> list[str]:
+    return folders[max((position for position, path in enumerate(folders) if path.endswith(".base")), default=0) :]
+
+
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(table.schema)}
     return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()])

@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
         "gatetally-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
+            "spark.buffer.pageSize": "1m",
             # Thousands of tiny queries never repay the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",

@@ -23,7 +23,7 @@ def test_appends_upserts_and_deletes_survive_compaction(spark, tmp_path):
 
     reopened = Store(spark, str(tmp_path))
     assert reopened.applied == ["step 0/3.", "step 1/3.", "step 2/3."]
-    assert len(reopened.live_folders(STATE)) == 2
+    assert len(reopened.live_folders(STATE)) == 2 and reopened.live_folders(STATE) == store.live_folders(STATE)
     assert_rows(reopened.read(STATE), [("a", 2), ("a", 3), ("c", 4), (None, 5)])
     assert_rows(reopened.read(LOG), [row for rows, _ in steps for row in rows])
 
