@@ -11,6 +11,8 @@ ROWS_PER_PIECE = 16_384
 MAX_PIECES = 4096
 # Bounds the broadcast list of crowded keys. A key that misses the list holds under 1/4096 of the rows.
 MAX_CROWDED_KEYS = 4096
+# About 100 MB as a hash table of short rows.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,6 +26,11 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of short, fixed-width rows, and mark it for broadcast only if it is small."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def salted_left_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], marker: str, right_id: str, left_id: str | None = None
 ) -> DataFrame:

@@ -1,35 +1,34 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they survive the loss of any executor."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
-from functools import cache
-from pathlib import Path
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from gatetally.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 
 
-@cache
-def _local_folder() -> str:
-    return Path(tempfile.mkdtemp(prefix="gatetally-")).as_uri()
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir`` or, if that is unset, one inside the session's warehouse.
+
+    Raises:
+        RuntimeError: on a cluster that names no folder and whose warehouse is on one machine's own disk.
+    """
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    warehouse = files.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.startswith("file:") and spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return _local_folder()
+    return f"{warehouse}/checkpoints"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -49,11 +48,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    with _releasing_shuffles(spark):
+        rows.write.parquet(path)
     _written_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when the query ends, rather than at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize_measured(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, and the values of some aggregates over the written rows."""
     written = materialize(rows, label)
@@ -61,16 +72,17 @@ def materialize_measured(rows: DataFrame, label: str, **aggregates: Column) -> t
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """When the block ends, discard the tables that :func:`materialize` created inside it, and nothing else.
 
     For work that writes its results elsewhere, such as a micro-batch. Outside such a block the tables stay, because
-    a lazy DataFrame may still need them.
+    a lazy DataFrame may still need them. The block gets a form of :func:`materialize` whose table outlives it.
     """
+    keep = partial(copy_context().run, materialize)
     written: list[str] = []
     token = _written_in_scope.set(written)
     try:
-        yield
+        yield keep
     finally:
         _written_in_scope.reset(token)
         for own_table in written:

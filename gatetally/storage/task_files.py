@@ -1,4 +1,4 @@
-"""Whole-file access from inside tasks, for the formats that Spark has no writer for.
+"""File access from inside tasks, for the formats that Spark has no writer for.
 
 Paths must be qualified (see :func:`gatetally.storage.files.qualified`), so that none is taken for a path on the
 executor's own disk.
@@ -6,13 +6,16 @@ executor's own disk.
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
+from gatetally.session import task_count
+
 # Hadoop's names for the file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _RENAMING_FILE_SYSTEMS = ("local", "hdfs")
@@ -23,9 +26,7 @@ def spread_files(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Handling a file costs far more than its few bytes suggest, so Spark's sizing by bytes would use too few tasks.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 class TaskFiles:
@@ -34,12 +35,17 @@ class TaskFiles:
     def __init__(self):
         self._connect = cache(fs.FileSystem.from_uri)
 
-    def read(self, path: str) -> bytes:
+    def open(self, path: str) -> pa.NativeFile:
+        """Open a file for reads at any position."""
         filesystem, location = self._locate(path)
-        with filesystem.open_input_file(location) as source:
+        return filesystem.open_input_file(location)
+
+    def read(self, path: str) -> bytes:
+        with self.open(path) as source:
             return source.read()
 
-    def write(self, path: str, content: bytes) -> None:
+    @contextmanager
+    def create(self, path: str) -> Iterator[pa.NativeFile]:
         """Create or replace a file. Readers never see half of it, even if the task is lost or runs twice."""
         filesystem, location = self._locate(path)
         # Object stores publish an upload only when it is complete; other file systems need a rename for that.
@@ -48,10 +54,14 @@ class TaskFiles:
             filesystem.create_dir(posixpath.dirname(location))
             draft = posixpath.join(posixpath.dirname(location), f".draft-{uuid.uuid4().hex}")
         with filesystem.open_output_stream(draft, compression=None) as target:
-            target.write(content)
+            yield target
         if draft != location:
             filesystem.move(draft, location)
 
+    def write(self, path: str, content: bytes) -> None:
+        with self.create(path) as target:
+            target.write(content)
+
     def info(self, path: str) -> fs.FileInfo:
         filesystem, location = self._locate(path)
         return filesystem.get_file_info(location)
