@@ -28,10 +28,11 @@ from gatetally.storage.scratch import materialize, materialize_measured, scratch
 NGRAM_SIZES = (3, 4, 5, 6)
 # The hash buckets bound the size of the model, whatever the corpus.
 FEATURE_BITS = 22
-# An n-gram's ratio counts as zero unless it is this large and its G-test this significant (p < 0.0001).
+# An n-gram's ratio counts as zero unless it is this large and its G-test this significant (p < 0.001).
 MIN_LOG_RATIO = 1.0
-MIN_G_STATISTIC = 15.1
+MIN_G_STATISTIC = 10.83
 THRESHOLD = 0.5
+_L1_SHARE = 0.1
 _RANGE_BITS = 14
 
 
@@ -50,7 +51,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(broadcast_if_small(known), "doc_id").drop("doc_id")
 
 
-def train_toxicity(examples: DataFrame, penalty: float = 2.0, max_iterations: int = 40) -> ToxicityModel:
+def train_toxicity(examples: DataFrame, penalty: float = 1.0, max_iterations: int = 40) -> ToxicityModel:
     """Fit the classifier on all rows with a ``text`` and a ``toxic`` label of 0 or 1.
 
     Rows with another label or none are ignored, a null text is empty, and copies of a row count once. If no n-gram
@@ -70,7 +71,7 @@ def train_toxicity(examples: DataFrame, penalty: float = 2.0, max_iterations: in
         schema = StructType().add("label", "double").add("features", VectorUDT())
         vectors = materialize(rows.mapInArrow(partial(_scaled, features=features, ratios=ratios), schema), "features")
         fitted = LogisticRegression(
-            regParam=penalty / sizes["all"], elasticNetParam=0.5, standardization=False, maxIter=max_iterations
+            regParam=penalty / sizes["all"], elasticNetParam=_L1_SHARE, standardization=False, maxIter=max_iterations
         ).fit(vectors.coalesce(examples.sparkSession.sparkContext.defaultParallelism))
     weights = fitted.coefficients.toArray() * ratios
     return ToxicityModel(features[weights != 0], weights[weights != 0], fitted.intercept)
