@@ -38,8 +38,8 @@ def lists(values, lengths) -> pa.ListArray:
 
 def pack(values: np.ndarray, lengths) -> pa.Array:
     """The flat array as a binary column, which Spark moves without looking at each element."""
-    offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(values.tobytes())])
+    offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(values.tobytes())])
 
 
 def unpack(column: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:

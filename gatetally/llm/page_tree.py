@@ -32,6 +32,8 @@ ADVERT_LABELS = frozenset("ad ads adsbygoogle advert advertisement adverts promo
 RUN = "#text"
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read numbers of thousands of digits. Any with eight or more is no character anyway.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -60,7 +62,7 @@ class _Open(NamedTuple):
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order, each after its parent, beginning with the body. Any string is a page."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
     builder.close()
     builder.end_run()
     return builder.nodes

@@ -7,7 +7,8 @@ _BETWEEN_PUNCTUATION = rf"regexp_extract_all({_LOWER_CASED}, '[^\x00-\x2F\x3A-\x
 
 def _phrases(length: str) -> str:
     """The list of all runs of ``length`` of the ``words``."""
-    return f"[list_aggregate(words[i:i + {length} - 1], 'string_agg', ' ') FOR i IN range(1, len(words) - {length} + 2)]"
+    phrase = f"list_aggregate(words[i:i + {length} - 1], 'string_agg', ' ')"
+    return f"[{phrase} FOR i IN range(1, len(words) - {length} + 2)]"
 
 
 NEAR_DUPLICATE_COMPONENTS_SQL = f"""
