@@ -119,6 +119,10 @@ class _TreeBuilder(HTMLParser):
             if inner.linked:
                 self._link_texts.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take ``<![`` for the start of a comment, where the standard parser may raise an error."""
+        return self.parse_bogus_comment(i, report)
+
     def end_run(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             link_chars = min(len(" ".join(" ".join(self._link_texts).split())), len(text))
