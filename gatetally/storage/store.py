@@ -6,10 +6,13 @@ Nothing is overwritten or removed. A store has one writer at a time.
 
     <root>/<table>/<commit>.base     the whole table
     <root>/<table>/<commit>.changes  rows added, replaced or deleted since
+    <root>/<table>/<commit>.bundle1  a run of such changes in one folder; a bundle2 holds a run of those, and so on
     <root>/_commits/<commit>.<label of the delivery>
 """
 
+import math
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from gatetally.storage import files
 
-# A table is rewritten as one folder once reading it takes this many.
+# This many folders of one level become one of the next, so a row is copied only a logarithmic number of times.
 COMPACT_AFTER = 32
 
 
@@ -58,7 +61,7 @@ class Store:
         yield commit
         files.create_marker(self.spark, f"{self.root}/_commits/{commit.name}.{quote(label, safe='')}")
         for table, path in commit.written:
-            self._live[table.name] = _since_last_base([*self.live_folders(table), path])
+            self._live[table.name] = _still_live([*self.live_folders(table), path])
         self._labels[commit.name] = label
 
     def live_folders(self, table: Table) -> list[str]:
@@ -66,20 +69,23 @@ class Store:
         if table.name not in self._live:
             folder = f"{self.root}/{table.name}"
             committed = [name for name in files.child_names(self.spark, folder) if name.split(".")[0] in self._labels]
-            self._live[table.name] = _since_last_base([f"{folder}/{name}" for name in committed])
+            self._live[table.name] = _still_live([f"{folder}/{name}" for name in committed])
         return self._live[table.name]
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. Later commits do not change the returned DataFrame."""
-        folders = self.live_folders(table)
+        return self.versions(table, self.live_folders(table)).where("_deleted IS NULL").drop("_version", "_deleted")
+
+    def versions(self, table: Table, folders: list[str]) -> DataFrame:
+        """The rows and deletions in some of the table's folders that no newer one of them replaces."""
         rows = self.spark.read.schema(f"{table.schema}, _version string, _deleted boolean").parquet(*folders)
         if not folders:
             # Known to be empty, so the optimizer drops the joins that a first delivery does not need.
             rows = rows.where(F.lit(False))
         if table.key and len(folders) > 1:
             newest = F.max("_version").over(Window.partitionBy(*table.key))
-            rows = rows.withColumn("_newest", newest).where("_version = _newest")
-        return rows.where("_deleted IS NULL").drop("_version", "_deleted", "_newest")
+            rows = rows.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
+        return rows
 
 
 class Commit:
@@ -92,8 +98,7 @@ class Commit:
 
     def add(self, table: Table, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Append ``rows``, or upsert them if the table has a key. Keys in ``delete`` lose their older rows too."""
-        if len(self._store.live_folders(table)) >= self._store.compact_after:
-            self.replace(table, self._store.read(table))
+        self._bundle(table)
         changes = _conform(rows, table)
         if delete is not None:
             deletions = delete.select(*table.key, F.lit(True).alias("_deleted"))
@@ -104,18 +109,40 @@ class Commit:
         """Make ``rows`` the whole content of the table."""
         return self._write(table, _conform(rows, table), "base")
 
+    def _bundle(self, table: Table) -> None:
+        """If the newest changes fill their level, copy them into one folder, with each level that this fills too."""
+        folders, full = self._store.live_folders(table), self._store.compact_after
+        counts, level = Counter(map(_level, folders)), 0
+        while counts[level] and counts[level] + (level > 0) >= full:
+            level += 1
+        if level:
+            bundled = [path for path in folders if _level(path) < level]
+            self._save(table, self._store.versions(table, bundled), f"bundle{level}")
+
     def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
-        # Versions sort by age, also within one commit, where a base comes before the changes to it.
-        version = f"{self.name}.{kind}"
-        path = f"{self._store.root}/{table.name}/{version}"
-        rows.withColumn("_version", F.lit(version)).write.parquet(path)
-        self.written.append((table, path))
+        path = self._save(table, rows.withColumn("_version", F.lit(self.name)), kind)
         written = self._store.spark.read.schema(f"{table.schema}, _deleted boolean").parquet(path)
         return written.where("_deleted IS NULL").drop("_deleted")
 
+    def _save(self, table: Table, rows: DataFrame, kind: str) -> str:
+        # Folders sort by age, also within one commit, where a bundle comes before the new changes.
+        path = f"{self._store.root}/{table.name}/{self.name}.{kind}"
+        rows.write.parquet(path)
+        self.written.append((table, path))
+        return path
+
+
+def _level(path: str) -> float:
+    kind = path.rpartition(".")[2]
+    return math.inf if kind == "base" else 0 if kind == "changes" else int(kind.removeprefix("bundle"))
+
 
-def _since_last_base(folders: list[str]) -> list[str]:
-    return folders[max((position for position, path in enumerate(folders) if path.endswith(".base")), default=0) :]
+def _still_live(folders: list[str]) -> list[str]:
+    """A base replaces all folders before it, and a bundle those of lower levels."""
+    live: list[str] = []
+    for path in folders:
+        live = [path] if path.endswith(".base") else [*(kept for kept in live if _level(kept) >= _level(path)), path]
+    return live
 
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:

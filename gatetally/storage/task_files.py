@@ -62,18 +62,16 @@ class TaskFiles:
         with self.create(path) as target:
             target.write(content)
 
-    def info(self, path: str) -> fs.FileInfo:
+    def children(self, path: str) -> list[tuple[str, fs.FileInfo]]:
+        """The path and details of everything directly inside a folder, or of ``path`` itself if it is no folder."""
         filesystem, location = self._locate(path)
-        return filesystem.get_file_info(location)
+        info = filesystem.get_file_info(location)
+        if info.type != fs.FileType.Directory:
+            return [(path, info)]
+        return [(f"{path}/{child.base_name}", child) for child in filesystem.get_file_info(fs.FileSelector(location))]
 
     def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
         scheme, _, rest = path.partition(":")
         authority, _, relative = rest.removeprefix("//").partition("/")
         filesystem, root = self._connect(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
         return filesystem, posixpath.join(root or "/", relative)
-
-
-def modification_times(paths: pa.Array) -> pa.Array:
-    """When each file was last changed."""
-    files = TaskFiles()
-    return pa.array([files.info(path).mtime for path in paths.to_pylist()], pa.timestamp("us", "UTC"))

@@ -3,6 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from gatetally.storage.key_ranges import near_keys
+from gatetally.storage.listing import list_files
 from gatetally.storage.scratch import materialize, scratch_scope, shared_folder
 from gatetally.storage.store import Store, Table
 from tests.support.compare import assert_rows
@@ -49,7 +51,39 @@ def test_scratch_tables_go_to_the_shared_folder_and_a_scope_discards_only_its_ow
     assert outside.exists() and not inside.exists()
 
 
-def test_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_only_a_single_machine_may_fall_back_on_its_local_warehouse(spark):
+    def session(master: str):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        conf = {"spark.sql.warehouse.dir": "file:/data/warehouse"}
+        return SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+
+    assert shared_folder(session("local[2]")) == "file:/data/warehouse/checkpoints"
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session(master))
+
+
+def test_old_bundles_are_not_copied_with_every_new_one(spark, tmp_path):
+    store = Store(spark, str(tmp_path), compact_after=2)
+    for number in range(7):
+        with store.commit(str(number)) as commit:
+            rows = spark.sql(f"SELECT 'key {number}' AS name, {number} AS value")
+            commit.add(STATE, rows, delete=spark.sql(f"SELECT 'key {number - 4}' AS name"))
+    reopened = Store(spark, str(tmp_path))
+    assert [Path(path).suffix for path in reopened.live_folders(STATE)] == [".bundle2", ".bundle1", ".changes"]
+    assert_rows(reopened.read(STATE).select("value"), [(3,), (4,), (5,), (6,)])
+
+
+def test_key_ranges_keep_every_key_of_a_delivery_and_little_else(spark):
+    history = spark.range(100_000).selectExpr("if(id = 0, NULL, printf('R%06d', id)) AS key")
+    delivery = history.where("key >= 'R099000' OR key = 'R000777' OR key IS NULL")
+    assert_rows(history.where(near_keys(SimpleNamespace(applied=["earlier"]), delivery, "key")), delivery)
+
+
+def test_files_are_listed_as_spark_would_find_them(spark, tmp_path):
+    for name in ("a/b/deep.txt", "a/top.txt", "a/_hidden/x.txt", "a/.x.txt", "c/other.txt"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("text")
+    for path in (str(tmp_path), f"{tmp_path}/*/t*.txt", f"{tmp_path}/c/other.txt"):
+        found = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+        assert_rows(list_files(spark, path).select("path", "length"), found.select("path", "length"))
