@@ -56,15 +56,18 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    config = ReportConfig(**{field.name: getattr(arguments, field.name) for field in fields(ReportConfig)})
+    settings = {field.name: getattr(arguments, field.name) for field in fields(ReportConfig)}
+    config = ReportConfig(**settings | {"time_formats": tuple(arguments.time_formats)})
     inputs = arguments.orders, arguments.payments, arguments.hierarchy
     return 0 if run_report(spark, *inputs, arguments.output_dir, config, arguments.workbook).succeeded else 1
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     job = jobs()[arguments.job]
-    if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, arguments.data_dir, arguments.output_dir)
+    parameters = inspect.signature(job).parameters
+    if "output_dir" in parameters:
+        options = {"more_to_come": arguments.more_to_come} if "more_to_come" in parameters else {}
+        result = job(spark, arguments.data_dir, arguments.output_dir, **options)
     else:
         result = replace_table(job(spark, arguments.data_dir), f"{arguments.output_dir}/{arguments.job}")
     if arguments.show:
@@ -82,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("output_dir", help="a folder for this job alone; a rerun replaces or resumes its work there")
     run.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
+    run.add_argument("--more-to-come", action="store_true", help="the streams go on after this scheduled run")
 
     report = commands.add_parser("report", help="reconcile three inputs, each a Parquet table, CSV file or workbook")
     for location in ("orders", "payments", "hierarchy", "output_dir"):
@@ -91,5 +95,13 @@ def _parser() -> argparse.ArgumentParser:
         report.add_argument(f"--{setting.replace('_', '-')}", default=default, help=f"default: {default}")
     report.add_argument("--strict-keys", dest="match_null_keys", action="store_false", help="blank keys match nothing")
     report.add_argument("--fallback-date", type=date.fromisoformat, help="report date if no order has one")
+    report.add_argument(
+        "--time-format",
+        dest="time_formats",
+        action="append",
+        default=[],
+        metavar="PATTERN",
+        help="a further form of the order times, such as dd-MMM-yyyy; may be repeated",
+    )
     report.add_argument("--workbook", action="store_true", help="also write the formatted XLSX report")
     return parser

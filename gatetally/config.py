@@ -19,6 +19,8 @@ class ReportConfig:
         match_null_keys: whether a blank order id or account code finds the rows whose key is blank too. Turn it
             off for feeds with many blank keys, where every such payment would be counted once per such order.
         fallback_date: date of a report whose orders hold no readable time; today if not given.
+        time_formats: Spark datetime patterns, such as ``dd-MMM-yyyy``, in which the order time that dates the report
+            may be written besides the usual forms.
     """
 
     order_gateway: str = "PG-2"
@@ -27,6 +29,7 @@ class ReportConfig:
     payment_status: str = "accepted"
     match_null_keys: bool = True
     fallback_date: date | None = None
+    time_formats: tuple[str, ...] = ()
 
 
 DEFAULT_CONFIG = ReportConfig()

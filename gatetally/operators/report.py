@@ -14,8 +14,9 @@ Its rules, which plain SQL easily gets wrong:
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
 from gatetally.functions import coerce_timestamp, total_amount
@@ -42,19 +43,21 @@ DISPLAY_HEADERS = {
 SUBTOTAL_SUFFIX = " Total"
 GRAND_TOTAL_LABEL = "Grand Total"
 
-REPORT_SCHEMA = (
-    "row_order bigint, row_kind string, head string, asm string, pg2_amount decimal(38,4), pg2_outlets bigint, "
-    "pg5_amount decimal(38,4), pg5_outlets bigint, total_amount decimal(38,4), total_outlets bigint"
+SUMMARY_SCHEMA = (
+    "head string, asm string, pg2_amount decimal(38,4), pg2_outlets bigint, pg5_amount decimal(38,4), "
+    "pg5_outlets bigint, total_amount decimal(38,4), total_outlets bigint"
 )
+REPORT_SCHEMA = f"row_order bigint, row_kind string, {SUMMARY_SCHEMA}"
 
 _WITH_UNMATCHED = ("pg5_amount", "total_amount")
+_DATE_SEARCH_LIMITS = (2**12, 2**24, 2**32)
 
 
 def reconciliation_report(
     orders: DataFrame, payments: DataFrame, hierarchy: DataFrame, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The whole report with its ``report_date``, as one lazy plan."""
-    dated = report_date(orders, fallback=config.fallback_date).select("report_date")
+    dated = report_date(orders, fallback=config.fallback_date, formats=config.time_formats).select("report_date")
     return undated_report(orders, payments, hierarchy, config).withColumn("report_date", dated.scalar())
 
 
@@ -71,7 +74,11 @@ def undated_report(
 
 def report_rows(outlet_activity: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The numbered and labelled report, from activity with one row per scope, head, manager and outlet."""
-    summary = summarize_outlets(outlet_activity, [*scope, *MANAGER])
+    return summary_report(summarize_outlets(outlet_activity, [*scope, *MANAGER]), scope)
+
+
+def summary_report(summary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The numbered and labelled report, from the measures of each scope, head and manager."""
     return _finish(roll_up(summary, scope), scope)
 
 
@@ -163,17 +170,29 @@ def first_date(added_at: ColumnOrName, order_by: ColumnOrName = "row_no") -> Col
     return F.min_by(day_of(added_at), F.when(as_column(added_at).isNotNull(), as_column(order_by)))
 
 
-def report_date(orders: DataFrame, order_by: ColumnOrName = "row_no", fallback: date | None = None) -> DataFrame:
+def report_date(
+    orders: DataFrame, order_by: ColumnOrName = "row_no", fallback: date | None = None, formats: Sequence[str] = ()
+) -> DataFrame:
     """One row: the ``report_date``, and ``used_fallback`` if no order has a readable time.
 
-    The date only labels the report; no transaction is filtered by it.
+    The date only labels the report; no transaction is filtered by it. ``formats`` are further readable forms.
     """
-    times = coerce_timestamp("added_at" if "added_at" in orders.columns else F.lit(None))
+    times = coerce_timestamp("added_at" if "added_at" in orders.columns else F.lit(None), formats)
     found = orders.withColumn("added_at", times).agg(first_date("added_at", order_by).alias("found"))
     otherwise = F.current_date() if fallback is None else day_literal(fallback)
     return found.select(F.coalesce("found", otherwise).alias("report_date"), F.isnull("found").alias("used_fallback"))
 
 
+def find_report_date(orders: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> Row:
+    """The row of :func:`report_date`, searched in widening ranges of ``row_no``, as the first rows mostly have it."""
+    limits = _DATE_SEARCH_LIMITS if isinstance(orders.schema["row_no"].dataType, IntegralType) else ()
+    for searched in [*(orders.where(F.col("row_no") < limit) for limit in limits), orders]:
+        found = report_date(searched, fallback=config.fallback_date, formats=config.time_formats).first()
+        if not found.used_fallback:
+            break
+    return found
+
+
 def _finish(rolled_up: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     # Numbered before labelling, because the label "North Total" would sort after the head "North East".
     labelled = label_rows(sort_report(rolled_up, scope=scope))

@@ -12,19 +12,20 @@ from gatetally.config import DEFAULT_CONFIG, ReportConfig
 from gatetally.functions.times import day_literal
 from gatetally.operators.activity import manager_activity
 from gatetally.operators.attribution import mapped_rows
-from gatetally.operators.report import report_date, undated_report
+from gatetally.operators.report import find_report_date, undated_report
 from gatetally.sinks.tables import replace_table
 from gatetally.sinks.workbooks import write_report_workbooks
 from gatetally.sources.feeds import MissingColumnsError
-from gatetally.sources.inputs import UnreadableInputError, read_report_inputs
+from gatetally.sources.inputs import read_report_inputs
 from gatetally.storage import files
+from gatetally.storage.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ReportRun:
-    """How a run went: the stored ``report`` with any ``warnings``, or the ``error`` in the inputs that stopped it."""
+    """How a run went: the stored ``report`` with any ``warnings``, or the ``error`` that stopped it."""
 
     report: DataFrame | None = None
     report_date: date | None = None
@@ -35,6 +36,20 @@ class ReportRun:
     def succeeded(self) -> bool:
         return self.error is None
 
+    @property
+    def cause(self) -> str | None:
+        """Why the run failed: "file_missing", "missing_columns" or any other "error"."""
+        if self.succeeded:
+            return None
+        if isinstance(self.error, AnalysisException) and self.error.getCondition() == "PATH_NOT_FOUND":
+            return "file_missing"
+        return "missing_columns" if isinstance(self.error, MissingColumnsError) else "error"
+
+    @property
+    def message(self) -> str | None:
+        """The error in words, without a stack trace."""
+        return None if self.succeeded else str(self.error).partition("\n\tat ")[0] or repr(self.error)
+
     def __bool__(self) -> bool:
         return self.succeeded
 
@@ -55,19 +70,25 @@ def run_report(
 ) -> ReportRun:
     """Reconcile three inputs and replace the table ``<output_dir>/report``, also when no manager qualifies.
 
-    Each input is a Parquet table, a CSV file or an XLSX workbook. If one is absent, unreadable or lacks required
-    columns, the run stops with that error and leaves the previous report in place. With ``workbook``, the
-    formatted XLSX report is written into ``output_dir`` as well.
+    Each input is a Parquet table, a CSV file or an XLSX workbook. Any failure is logged and returned as a failed
+    run. The previous report is replaced last, by a copy of the finished one, so it outlasts a failure of any other
+    step. With ``workbook``, the formatted XLSX report is written into ``output_dir`` as well.
     """
     try:
-        inputs = read_report_inputs(spark, orders, payments, hierarchy, config)
-    except (MissingColumnsError, UnreadableInputError, AnalysisException) as error:
-        logger.error("The report cannot run: %s", error)
-        return ReportRun(error=error)
-
-    day, used_fallback = report_date(inputs[0], fallback=config.fallback_date).first()
-    dated = undated_report(*inputs, config).withColumn("report_date", day_literal(day))
-    report = replace_table(dated, f"{output_dir}/report")
+        with scratch_scope(spark):
+            inputs = read_report_inputs(spark, orders, payments, hierarchy, config)
+            return _store_report(spark, inputs, output_dir, config, workbook)
+    except Exception as error:
+        failed = ReportRun(error=error)
+        logger.error("The report failed: %s", failed.message)
+        return failed
+
+
+def _store_report(
+    spark: SparkSession, inputs: tuple[DataFrame, ...], output_dir: str, config: ReportConfig, workbook: bool
+) -> ReportRun:
+    day, used_fallback = find_report_date(inputs[0], config)
+    report = materialize(undated_report(*inputs, config).withColumn("report_date", day_literal(day)), "report")
     if workbook:
         folder = F.lit(files.qualified(spark, output_dir)).alias("folder")
         target = spark.range(1, numPartitions=1).select(day_literal(day).alias("report_date"), folder)
@@ -82,4 +103,4 @@ def run_report(
         warnings.append(f"The report is empty: {cause}")
     for warning in warnings:
         logger.warning(warning)
-    return ReportRun(report, day, tuple(warnings))
+    return ReportRun(replace_table(report, f"{output_dir}/report"), day, tuple(warnings))

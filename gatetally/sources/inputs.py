@@ -9,7 +9,7 @@ from gatetally.sources.feeds import FEEDS, HIERARCHY, ORDERS, PAYMENTS, Field, M
 from gatetally.sources.sheets import invalid_sheets
 from gatetally.storage.scratch import materialize
 
-_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+_CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
 
 
 class UnreadableInputError(ValueError):
@@ -19,8 +19,8 @@ class UnreadableInputError(ValueError):
 def read_input(spark: SparkSession, path: str, feed: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The feed's fields as text, and ``row_no``, which sorts the rows in file order.
 
-    ``path`` is an ``.xlsx`` workbook or a ``.csv`` file with the export's headers, or else a Parquet table whose
-    columns have either the export's headers or this library's names.
+    ``path`` is an ``.xlsx`` workbook or a ``.csv`` file or folder with the export's headers, or else a Parquet table
+    whose columns have either the export's headers or this library's names.
 
     Raises:
         MissingColumnsError: if required columns are absent.
@@ -52,9 +52,15 @@ def _read_parquet(spark: SparkSession, path: str, feed: str) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    rows = conform_columns(spark.read.options(**_CSV_OPTIONS).csv(path), FEEDS[feed], path)
-    # A file with quoted line breaks is read by one task from top to bottom, so these numbers are its row order.
-    return rows.replace(list(workbooks.MISSING_TEXTS), None).withColumn("row_no", F.monotonically_increasing_id())
+    """Files are split among tasks, unless a quoted field holds a line break. Then each is read whole, but once."""
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    line_breaks = not open_quotes.isEmpty()
+    stored = spark.read.options(**_CSV_OPTIONS, multiLine=line_breaks).csv(path)
+    # A task reads each of its stretches of a file from top to bottom, so the rising number orders only within one.
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    rows = conform_columns(stored.withColumn("row_no", position), FEEDS[feed], path, keep=["row_no"])
+    rows = rows.replace(list(workbooks.MISSING_TEXTS), None)
+    return materialize(rows, "csv-rows") if line_breaks else rows
 
 
 def _read_workbook(spark: SparkSession, path: str, feed: str, config: ReportConfig) -> DataFrame:

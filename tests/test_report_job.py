@@ -11,15 +11,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatetally import ReportConfig, cli
-from gatetally.operators.report import undated_report
+from gatetally.operators.report import find_report_date, undated_report
 from gatetally.plans import reports
 from gatetally.report_job import run_report
 from gatetally.sinks.reports import publish_report
 from gatetally.sources.feeds import FEEDS, MissingColumnsError, conform_columns
-from gatetally.sources.inputs import UnreadableInputError
+from gatetally.sources.inputs import UnreadableInputError, read_input
 from gatetally.sources.tables import Tables
 from gatetally.sources.xlsx import Workbook
 from tests.support.compare import assert_rows, tuples
+from tests.support.session import settings
 from tests.support.tables import account, frame, order, payment, write_tables
 from tests.support.workbooks import HIERARCHY_HEADERS, workbook
 
@@ -98,6 +99,42 @@ def test_bad_inputs_stop_the_run_and_keep_the_previous_report(spark, tmp_path):
     assert spark.read.parquet(f"{output}/report").count() == 3
 
 
+def test_damaged_rows_give_a_failed_run_and_keep_the_previous_report(spark, tmp_path):
+    tables = {"gateway_orders": [order("O1")], "payments": [payment("O1")], "account_hierarchy": [account("C1")]}
+    inputs, output = table_paths(tmp_path, **tables), str(tmp_path / "out")
+    before = tuples(run_report(spark, *inputs, output).report)
+    # The pages are overwritten on purpose; the footer stays, so the file still opens.
+    with open(inputs[1], "r+b") as payments:
+        payments.seek(4)
+        payments.write(b"\xff" * 400)
+    run = run_report(spark, *inputs, output)
+    assert run.cause == "error" and "payments.parquet" in run.message
+    assert_rows(spark.read.parquet(f"{output}/report"), before)
+
+
+def test_further_time_formats_date_the_report(spark, tmp_path):
+    orders = [order("O1", added_at="05-Mar-2024", row_no=10**6), order("O2", added_at="2024-01-01", row_no=10**12)]
+    inputs, output = table_paths(tmp_path, gateway_orders=orders, account_hierarchy=[account("C1")]), f"{tmp_path}/out"
+    assert run_report(spark, *inputs, output).report_date == date(2024, 1, 1)
+    assert cli.main(["report", *inputs, output, "--time-format", "yyyyMMdd", "--time-format", "dd-MMM-yyyy"]) == 0
+    assert spark.read.parquet(f"{output}/report").first().report_date == date(2024, 3, 5)
+
+
+@pytest.mark.parametrize(("retailer", "is_split"), [("Shop", True), ("Two\nlines", False)])
+def test_csv_folder_is_read_in_file_order_and_split_where_that_is_safe(spark, tmp_path, retailer, is_split):
+    (tmp_path / "orders.csv").mkdir()
+    days = {"part-0.csv": ["?"] * 900 + ["2024-01-01"] + ["2024-03-03"] * 900, "part-1.csv": ["2024-02-02"] * 4000}
+    for name, added in days.items():
+        with open(tmp_path / "orders.csv" / name, "w", newline="") as target:
+            rows = [[1, "O1", "C1", retailer, "captured", "PG-2", day] for day in added]
+            csv.writer(target).writerows([EXPORTS["orders"][0], *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        orders = read_input(spark, str(tmp_path / "orders.csv"), "orders")
+        assert find_report_date(orders).report_date == date(2024, 1, 1)
+        assert_rows(orders.groupBy("retailer").count(), [(retailer, 5801)])
+        assert (orders.rdd.getNumPartitions() > 10) == is_split
+
+
 def test_empty_report_replaces_the_previous_one_with_warnings(spark, tmp_path):
     output = str(tmp_path / "out")
     good = table_paths(tmp_path / "good", gateway_orders=[order("O1")], account_hierarchy=[account("C1")])
