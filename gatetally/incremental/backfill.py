@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
-from gatetally.functions.times import day_of
+from gatetally.functions.times import day_literal, day_of
 from gatetally.incremental.periods import arrival_periods
 from gatetally.operators.activity import manager_activity
 from gatetally.operators.report import report_rows
@@ -50,7 +50,9 @@ def backfill(
     reports = daily_reports(orders, payments, hierarchy, config)
 
     def rebuild(chosen: Collection[date]) -> None:
-        replace_dates(reports.where(F.col(REPORT_DAY).isin(*map(str, chosen))), path, REPORT_DAY, chosen)
+        # Unlike the list, the range reaches the scans, as one on ``received_at``. The order lookup stays whole.
+        day, bounds = F.col(REPORT_DAY), [day_literal(edge(chosen, default=None)) for edge in (min, max)]
+        replace_dates(reports.where(day.between(*bounds) & day.isin(*map(str, chosen))), path, REPORT_DAY, chosen)
 
     if days is not None:
         rebuild(days)

@@ -1,39 +1,35 @@
 """A stored ledger that takes orders and payments delivery by delivery, in any order.
 
-A ledger line holds the entries and money of one request under one account, outlet and manager. Lines that rest on
-an order are final: a later order or payment only adds more. The lines of payments that still wait for their order
-are kept apart, and are replaced when it arrives. So a delivery joins only its own rows with the history.
+A ledger line holds the entries and money of one request under one account, outlet and manager, and the month from
+which they count. Lines are only ever added. A payment without an order is booked to no account, and that line is
+reversed when the order arrives. So a delivery writes only its own changes, and rows that come after later months were
+merged still put every month's totals right.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
 from gatetally.functions.times import day_literal, month_of
-from gatetally.incremental.periods import arrival_periods
+from gatetally.incremental.applied import AppliedRows
 from gatetally.operators import activity
 from gatetally.operators.attribution import MANAGER
 from gatetally.operators.joins import join_on
 from gatetally.operators.summaries import zero_fill
+from gatetally.sources.feeds import ORDERS, PAYMENTS
+from gatetally.storage.key_ranges import near_keys
 from gatetally.storage.store import Commit, Store, Table
 
 MEASURES_SCHEMA = "pg2_entries bigint, pg2_amount decimal(38,4), pg5_entries bigint, pg5_amount decimal(38,4)"
-_LINE = f"request_no string, code string, retailer string, head string, asm string, {MEASURES_SCHEMA}"
-
-REQUESTS = Table("requests", "request_no string, code string, retailer string, copies bigint")
-PAID = Table("paid", "request_no string, pg5_entries bigint, pg5_amount decimal(38,4)")
-FINAL_LINES = Table("final_lines", _LINE)
-WAITING_LINES = Table("waiting_lines", _LINE)
-TOTALS = Table("totals", f"delivery string, is_final boolean, head string, asm string, {MEASURES_SCHEMA}")
-
+_LINE = f"request_no string, code string, retailer string, head string, asm string, month date, {MEASURES_SCHEMA}"
+_ACCOUNT = ("request_no", "code", "retailer")
 
-class Posted(NamedTuple):
-    """The final lines that a delivery added, and all the lines that are still waiting after it."""
-
-    added: DataFrame
-    waiting: DataFrame
+REQUESTS = Table("requests", "request_no string, code string, retailer string, order_month date, copies bigint")
+PAID = Table("paid", "request_no string, month date, pg5_entries bigint, pg5_amount decimal(38,4)")
+LINES = Table("lines", _LINE)
+# The lines of the payments that came in an earlier month than any order of theirs known at the time.
+EARLY_LINES = Table("early_lines", _LINE)
+CHANGES = Table("changes", f"month date, head string, asm string, {MEASURES_SCHEMA}")
 
 
 class Ledger:
@@ -43,53 +39,74 @@ class Ledger:
         self.store = store
         self._hierarchy = hierarchy
         self._config = config
+        self._orders, self._payments = AppliedRows(store, ORDERS), AppliedRows(store, PAYMENTS)
 
     def lines(self) -> DataFrame:
-        return self.store.read(FINAL_LINES).unionByName(self.store.read(WAITING_LINES))
+        """What stands in the ledger now, with reversed lines netted out."""
+        return activity.sum_activity(self.store.read(LINES), *_ACCOUNT, *MANAGER).where(activity.all_entries() > 0)
 
     def totals(self) -> DataFrame:
-        """The entries and money of each head and manager as they stood after each merged ``delivery``."""
-        totals = activity.sum_activity(self.store.read(TOTALS), "delivery", *MANAGER)
-        return totals.select("delivery", *MANAGER, activity.all_entries().alias("entries"), "pg2_amount", "pg5_amount")
-
-    def merge(self, delivery: str, orders: DataFrame, payments: DataFrame) -> None:
-        """Post a delivery and record the totals after it, unless one of that name was merged before."""
-        if delivery in self.store.applied:
-            return
-        carried = self.store.read(TOTALS).where(F.col("is_final") & F.col("delivery").isin(self.store.applied[-1:]))
-        with self.store.commit(delivery) as commit:
-            added, waiting = self.post(commit, orders, payments)
-            lines = added.selectExpr("*", "true AS is_final").unionByName(waiting.selectExpr("*", "false AS is_final"))
-            totals = activity.sum_activity(lines.unionByName(carried, allowMissingColumns=True), "is_final", *MANAGER)
-            commit.add(TOTALS, totals.withColumn("delivery", F.lit(delivery)))
-
-    def merge_by_month(self, orders: DataFrame, payments: DataFrame) -> None:
-        """Merge closed months of history, each as one delivery that is named after its first day."""
-        for month in arrival_periods(month_of, orders, payments):
-            in_month = month_of("received_at") == day_literal(month)
-            self.merge(str(month), orders.where(in_month), payments.where(in_month))
-
-    def post(self, commit: Commit, orders: DataFrame, payments: DataFrame) -> Posted:
-        """Write a delivery's changes to the ledger as part of ``commit``."""
-        config, account = self._config, ["request_no", "code", "retailer"]
+        """Each head's and manager's entries and money, from the merged rows that arrived up to ``through_month``."""
+        months = F.array(*map(day_literal, self._orders.months() | self._payments.months())).cast("array<date>")
+        carried = self.store.read(CHANGES).withColumn("through_month", F.explode(months))
+        totals = activity.sum_activity(carried.where("month <= through_month"), "through_month", *MANAGER)
+        entries = activity.all_entries().alias("entries")
+        return totals.select("through_month", *MANAGER, entries, "pg2_amount", "pg5_amount").where("entries > 0")
+
+    def merge(self, orders: DataFrame, payments: DataFrame) -> None:
+        """Post the rows that were not merged before, as one delivery per month of arrival."""
+        new_orders, new_payments = self._orders.pending(orders), self._payments.pending(payments)
+        for month in sorted(new_orders | new_payments):
+            delivery = new_orders.get(month, orders.limit(0)), new_payments.get(month, payments.limit(0))
+            with self.store.commit(f"rows of {month:%Y-%m}") as commit:
+                commit.add(CHANGES, activity.sum_activity(self.post(commit, *delivery), "month", *MANAGER))
+                for applied, rows in zip((self._orders, self._payments), delivery):
+                    applied.record(commit, rows)
+
+    def post(self, commit: Commit, orders: DataFrame, payments: DataFrame) -> DataFrame:
+        """Write a delivery's lines as part of ``commit``, and return them."""
+        config, month = self._config, month_of("received_at").alias("month")
         linkable = orders if config.match_null_keys else orders.where(F.isnotnull("request_no"))
-        new_requests = commit.add(REQUESTS, linkable.groupBy(*account).agg(F.count("*").alias("copies")))
-        new_paid = commit.add(PAID, activity.sum_payments(payments, config, F.col("order_id").alias("request_no")))
-
-        all_requests = self.store.read(REQUESTS).unionByName(new_requests)
-        pairs = join_on(new_paid, all_requests, ["request_no"]).unionByName(
-            join_on(self.store.read(PAID), new_requests, ["request_no"])
-        )
-        entries = activity.sum_orders(orders, config, *account).unionByName(
+        requests = linkable.groupBy(*_ACCOUNT, month).count().toDF(*_ACCOUNT, "order_month", "copies")
+        new_requests = commit.add(REQUESTS, requests)
+        paid = activity.sum_payments(payments, config, F.col("order_id").alias("request_no"), month)
+        new_paid = commit.add(PAID, paid)
+
+        near = near_keys(self.store, new_requests.unionByName(new_paid, allowMissingColumns=True), "request_no")
+        old_requests, old_paid = self.store.read(REQUESTS).where(near), self.store.read(PAID).where(near)
+        pairs = join_on(new_paid, old_requests.unionByName(new_requests), ["request_no"])
+        pairs = pairs.unionByName(join_on(old_paid, new_requests, ["request_no"]))
+        pairs = pairs.withColumn("month", F.greatest("month", "order_month"))
+        entries = activity.sum_orders(orders, config, *_ACCOUNT, month).unionByName(
             activity.multiply(pairs, "copies", activity.PAYMENT_MEASURES), allowMissingColumns=True
         )
-        added = commit.add(FINAL_LINES, self._credit(zero_fill(entries, activity.MEASURES)))
 
+        first_orders = _first_order_months(old_requests, new_requests)
+        early = join_on(new_paid, first_orders, ["request_no"], "left").where("first_now IS NULL OR month < first_now")
         nobody = F.lit(None).cast("string")
-        unplaced = {"code": nobody, "retailer": nobody, "pg2_entries": F.lit(0), "pg2_amount": F.lit(0)}
-        waiting = self.store.read(WAITING_LINES).unionByName(self._credit(new_paid.withColumns(unplaced)))
-        placed = added.where(F.col("pg5_entries") > 0).select("request_no").distinct()
-        return Posted(added, commit.replace(WAITING_LINES, join_on(waiting, placed, ["request_no"], "left_anti")))
+        early = early.withColumns({"code": nobody, "retailer": nobody, "pg2_entries": F.lit(0), "pg2_amount": F.lit(0)})
+        new_early = commit.add(EARLY_LINES, self._credit(early))
+
+        old_early = self.store.read(EARLY_LINES).where(near)
+        unplaced = new_early.unionByName(_reversals(old_early, new_early, first_orders))
+        placed = self._credit(zero_fill(entries, activity.MEASURES))
+        return commit.add(LINES, unplaced.unionByName(placed.select(*unplaced.columns)))
 
     def _credit(self, entries: DataFrame) -> DataFrame:
         return activity.credit_managers(entries, self._hierarchy, self._config)
+
+
+def _first_order_months(old_requests: DataFrame, new_requests: DataFrame) -> DataFrame:
+    """The month of each request's first order, as known before this delivery (if at all) and now."""
+    both = old_requests.withColumn("before", F.col("order_month")).unionByName(new_requests, allowMissingColumns=True)
+    firsts = F.min("before").alias("first_before"), F.min("order_month").alias("first_now")
+    return both.groupBy("request_no").agg(*firsts)
+
+
+def _reversals(old_early: DataFrame, new_early: DataFrame, first_orders: DataFrame) -> DataFrame:
+    """Reverse early lines from the month of their first order. If that month has moved, undo the former reversal."""
+    early = old_early.withColumn("is_new", F.lit(False)).unionByName(new_early.withColumn("is_new", F.lit(True)))
+    moved = join_on(early, first_orders, ["request_no"]).where("is_new OR NOT first_before <=> first_now")
+    signed = moved.selectExpr("*", "stack(2, -1, first_now, 1, if(is_new, NULL, first_before)) AS (sign, ordered)")
+    dated = signed.where(F.isnotnull("ordered")).withColumn("month", F.greatest("month", "ordered"))
+    return activity.multiply(dated, "sign").select(*new_early.columns)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatetally.functions import coerce_amount
-from gatetally.functions.times import day_literal, month_of
-from gatetally.incremental.periods import arrival_periods
-from gatetally.storage.scratch import materialize
+from gatetally.incremental.applied import AppliedRows
+from gatetally.sources.feeds import ORDERS
+from gatetally.storage.key_ranges import near_keys
 from gatetally.storage.store import Store, Table
 
 CURRENT = Table(
@@ -15,7 +15,6 @@ CURRENT = Table(
     "amount decimal(20,4), received_at timestamp_ntz, first_received_at timestamp_ntz, versions bigint",
     key=("request_no",),
 )
-MERGED_EXPORTS = Table("merged_exports", "source_file string")
 QUARANTINE = Table(
     "quarantine",
     "row_no bigint, code string, retailer string, status string, pg_type string, amount string, added_at string, "
@@ -27,10 +26,11 @@ _ORDER = ("received_at", "row_no", "code", "retailer", "status", "pg_type", "amo
 
 
 class OrderState:
-    """The stored state of every request. Whole exports may be merged in any order or grouping, and more than once."""
+    """The stored state of every request. Exports may be merged in any order, in parts, and more than once."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._store = Store(spark, folder)
+        self._applied = AppliedRows(self._store, ORDERS)
 
     def current(self) -> DataFrame:
         """Each request's latest order, when it was first seen, and how many ``versions`` have come."""
@@ -41,14 +41,11 @@ class OrderState:
         return self._store.read(QUARANTINE)
 
     def merge(self, orders: DataFrame) -> None:
-        """Upsert the exports in ``orders`` that were not merged before, with one commit per month of arrival."""
-        exports = orders.groupBy("source_file").agg(F.min("received_at").alias("received_at"))
-        unseen = materialize(exports.join(self._store.read(MERGED_EXPORTS), "source_file", "left_anti"), "exports")
-        for month in arrival_periods(month_of, unseen):
-            delivery = unseen.where(month_of("received_at") == day_literal(month)).select("source_file")
-            self._upsert(f"exports of {month:%Y-%m}", delivery, orders.join(delivery, "source_file", "left_semi"))
+        """Upsert the rows that were not merged before, with one commit per month of arrival."""
+        for month, delivery in self._applied.pending(orders).items():
+            self._upsert(f"rows of {month:%Y-%m}", delivery)
 
-    def _upsert(self, label: str, exports: DataFrame, orders: DataFrame) -> None:
+    def _upsert(self, label: str, orders: DataFrame) -> None:
         order = F.struct(*_ORDER)
         arrived = (
             orders.where(F.isnotnull("request_no"))
@@ -56,8 +53,9 @@ class OrderState:
             .groupBy("request_no")
             .agg(F.max(order).alias("new"), F.min("received_at").alias("new_since"), F.count("*").alias("new_versions"))
         )
+        stored = self.current().where(near_keys(self._store, orders, "request_no"))
         # Both sides are already partitioned by request, so the join adds no shuffle.
-        merged = arrived.join(self.current(), "request_no", "left").select(
+        merged = arrived.join(stored, "request_no", "left").select(
             "request_no",
             F.greatest("new", order).alias("latest"),
             F.least("new_since", "first_received_at").alias("first_received_at"),
@@ -66,4 +64,4 @@ class OrderState:
         with self._store.commit(label) as commit:
             commit.add(CURRENT, merged.select("request_no", "latest.*", "first_received_at", "versions"))
             commit.add(QUARANTINE, orders.where(F.isnull("request_no")))
-            commit.add(MERGED_EXPORTS, exports)
+            self._applied.record(commit, orders)

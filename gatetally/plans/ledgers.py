@@ -63,8 +63,8 @@ def incremental_ledger_merge(spark: SparkSession, data_dir: str, output_dir: str
     """Merge each month's delivery into a stored ledger, and return every manager's totals after each month."""
     tables = Tables(spark, data_dir)
     ledger = Ledger(Store(spark, job_folder(spark, output_dir, "ledger")), tables.hierarchy)
-    ledger.merge_by_month(*tables.transactions)
-    return ledger.totals().select(day_of("delivery").alias("through_month"), "*").drop("delivery")
+    ledger.merge(*tables.transactions)
+    return ledger.totals()
 
 
 def order_state_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

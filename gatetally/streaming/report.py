@@ -3,19 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
+from gatetally.functions.money import sum_each
 from gatetally.incremental.ledger import MEASURES_SCHEMA, Ledger
-from gatetally.operators.activity import sum_activity
+from gatetally.operators.activity import multiply, sum_activity
 from gatetally.operators.attribution import MANAGER
-from gatetally.operators.report import REPORT_SCHEMA, report_rows
+from gatetally.operators.joins import join_on
+from gatetally.operators.report import REPORT_SCHEMA, SUMMARY_SCHEMA, summary_report
+from gatetally.operators.summaries import REPORT_MEASURES, summarize_outlets
+from gatetally.storage.key_ranges import near_keys
+from gatetally.storage.scratch import materialize
 from gatetally.storage.store import Commit, Table
 from gatetally.streaming.job import StreamJob, interleave, separate
 
-OUTLET_TOTALS = Table("outlet_totals", f"head string, asm string, retailer string, {MEASURES_SCHEMA}")
+_OUTLET = (*MANAGER, "retailer")
+OUTLET_TOTALS = Table("outlet_totals", f"head string, asm string, retailer string, {MEASURES_SCHEMA}", key=_OUTLET)
+MANAGER_TOTALS = Table("manager_totals", SUMMARY_SCHEMA)
 REPORT = Table("report", REPORT_SCHEMA)
 
 
 class LiveReport(StreamJob):
-    """Posts each micro-batch to a ledger and refreshes the report from running totals per outlet.
+    """Posts each micro-batch to a ledger and moves the managers' totals by the change in the outlets that it touches.
 
     A payment counts as unmatched until its order arrives, however late, and then moves to its manager.
     """
@@ -26,18 +33,20 @@ class LiveReport(StreamJob):
 
     def transform(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
         return interleave(
-            orders.select("request_no", "code", "retailer", "status", "pg_type", "amount"),
-            payments.select("order_id", "status", "pg_type", "amount"),
+            orders.select("request_no", "code", "retailer", "status", "pg_type", "amount", "received_at"),
+            payments.select("order_id", "status", "pg_type", "amount", "received_at"),
         )
 
     def apply(self, commit: Commit, batch: DataFrame) -> None:
-        posted = self._ledger.post(commit, *separate(batch))
-        totals = commit.replace(OUTLET_TOTALS, _per_outlet(self.store.read(OUTLET_TOTALS), posted.added))
-        commit.replace(REPORT, report_rows(_per_outlet(totals, posted.waiting)))
+        changes = materialize(sum_activity(self._ledger.post(commit, *separate(batch)), *_OUTLET), "outlet-changes")
+        stored = self.store.read(OUTLET_TOTALS).where(near_keys(self.store, changes, "retailer"))
+        before = materialize(join_on(stored, changes, _OUTLET, "left_semi"), "touched-outlets")
+        after = commit.add(OUTLET_TOTALS, sum_activity(before.unionByName(changes), *_OUTLET))
+
+        withdrawn = multiply(summarize_outlets(before, MANAGER), "-1", REPORT_MEASURES)
+        moved = self.store.read(MANAGER_TOTALS).unionByName(withdrawn).unionByName(summarize_outlets(after, MANAGER))
+        totals = commit.replace(MANAGER_TOTALS, moved.groupBy(*MANAGER).agg(*sum_each(REPORT_MEASURES)))
+        commit.replace(REPORT, summary_report(totals))
 
     def result(self) -> DataFrame:
         return self.store.read(REPORT)
-
-
-def _per_outlet(totals: DataFrame, lines: DataFrame) -> DataFrame:
-    return sum_activity(totals.unionByName(lines.select(*totals.columns)), *MANAGER, "retailer")

@@ -2,16 +2,20 @@
 
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from gatetally.incremental.backfill import backfill
+from gatetally.incremental.ledger import Ledger
 from gatetally.incremental.mapping import StoredMapping
 from gatetally.incremental.order_state import OrderState
 from gatetally.plans import accounts_sql, exports, ledgers, ledgers_sql, outlets, reports
 from gatetally.sources.tables import Tables
+from gatetally.storage.store import Store
 from tests.support.compare import assert_matches_sql, assert_rows, tuples
-from tests.support.session import stopped_at_commit
-from tests.support.tables import account, frame, order, payment, write_tables
+from tests.support.messy import messy_tables
+from tests.support.session import plans_run, scans_of, stopped_at_commit
+from tests.support.tables import account, deliver, frame, order, payment, write_tables
 from tests.support.workbooks import PAYMENT_HEADERS
 
 
@@ -48,6 +52,40 @@ def test_ledger_resumes_and_ignores_repeated_deliveries(spark, messy_dir, tmp_pa
         assert_matches_sql(totals, messy_dir, ledgers_sql.INCREMENTAL_LEDGER_MERGE_SQL)
 
 
+@pytest.mark.parametrize("job", [ledgers.incremental_ledger_merge, ledgers.order_state_upsert])
+def test_rerun_takes_the_rest_of_months_and_exports_that_it_has_seen(spark, tmp_path, job):
+    messy, output = messy_tables(), str(tmp_path / "out")
+    data_dir = deliver(tmp_path / "in", account_hierarchy=messy["account_hierarchy"])
+    for half in (0, 1):
+        deliver(tmp_path / "in", gateway_orders=messy["gateway_orders"][half::2], payments=messy["payments"][half::2])
+        job(spark, data_dir, output)
+    commits = Store(spark, output).applied
+    assert_matches_sql(job(spark, data_dir, output), data_dir, getattr(ledgers_sql, f"{job.__name__.upper()}_SQL"))
+    assert Store(spark, output).applied == commits
+
+
+def test_order_from_an_earlier_month_restates_the_months_since(spark, tmp_path):
+    ledger = Ledger(Store(spark, str(tmp_path)), frame(spark, "account_hierarchy", [account("C1")]))
+    paid = frame(spark, "payments", [payment("O1", "7", received_at=datetime(2024, 1, 9))])
+    for month in (3, 2):
+        orders = [order("O1", pg_type="PG-5", row_no=month, received_at=datetime(2024, month, 9))]
+        ledger.merge(frame(spark, "gateway_orders", orders), paid)
+    totals = ledger.totals().select(F.month("through_month"), "head", "pg5_amount")
+    assert_rows(totals, [(1, None, 7), (2, "North", 7), (3, "North", 14)])
+    assert_rows(ledger.lines().select("head", "pg5_entries"), [("North", 2)])
+
+
+@pytest.mark.parametrize(
+    "job", [ledgers.incremental_ledger_merge, ledgers.order_state_upsert, reports.daily_report_backfill]
+)
+def test_period_of_a_delivery_reaches_the_scan(spark, tmp_path, job):
+    data_dir = write_tables(tmp_path, gateway_orders=[on_day(1, "1")])
+    with plans_run(spark) as plans:
+        job(spark, data_dir)
+    scans = [scan for scan in scans_of(plans, "gateway_orders") if "amount" in scan]
+    assert scans and all("GreaterThanOrEqual(received_at" in scan and "LessThan(received_at" in scan for scan in scans)
+
+
 def test_rerun_replaces_the_whole_attributed_ledger(spark, tmp_path):
     for name, days in {"first": (1, 2), "second": (2,)}.items():
         data_dir = write_tables(tmp_path / name, gateway_orders=[on_day(day, "1") for day in days])
