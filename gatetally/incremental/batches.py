@@ -52,7 +52,8 @@ class BatchReports:
 
     def _run_wave(self, workbooks: DataFrame, wave: DataFrame) -> None:
         opened = materialize(batches.open_batches(workbooks, wave), "opened-workbooks")
-        status = batches.batch_status(wave, opened).join(batches.batch_dates(opened), "batch_id", "left")
+        dates = batches.batch_dates(opened, self._config)
+        status = batches.batch_status(wave, opened).join(dates, "batch_id", "left")
         with self._store.commit("wave") as commit:
             logged = commit.add(RUN_LOG, status)
             # A batch that now fails or has an empty report must lose its earlier rows too.

@@ -20,11 +20,10 @@ def batch_inputs(workbooks: DataFrame) -> DataFrame:
     return workbooks.groupBy("batch_id").agg(F.array_compact(F.array(*latest)).alias("inputs"))
 
 
-def open_batches(workbooks: DataFrame, batches: DataFrame) -> DataFrame:
+def open_batches(workbooks: DataFrame, batches: DataFrame, headers_only: bool = False) -> DataFrame:
     """Open the workbooks that ``batches`` lists as inputs. Superseded ones are never decoded."""
     chosen = batches.select(F.explode("inputs.file_id").alias("file_id"))
-    keep = ["file_id", "batch_id", "feed", "received_at"]
-    return open_workbooks(workbooks.join(chosen, "file_id", "left_semi"), keep)
+    return open_workbooks(workbooks, ["file_id", "batch_id", "feed", "received_at"], chosen, headers_only)
 
 
 def batch_status(batches: DataFrame, opened: DataFrame) -> DataFrame:
@@ -60,9 +59,10 @@ def _header_check(feed: str, match_rule: str) -> Column:
     return _check(f"size({missing}) > 0", "missing_columns", feed, missing)
 
 
-def batch_dates(opened: DataFrame) -> DataFrame:
+def batch_dates(opened: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each batch's ``report_date``: that of its topmost readable order time, else of its orders' arrival."""
-    orders = feed_rows(opened, ORDERS, ["batch_id", "row_no"]).withColumn("added_at", coerce_timestamp("added_at"))
+    orders = feed_rows(opened, ORDERS, ["batch_id", "row_no"])
+    orders = orders.withColumn("added_at", coerce_timestamp("added_at", config.time_formats))
     arrivals = workbook_headers(opened).where(F.col("feed") == ORDERS).select("batch_id", "received_at")
     return (
         orders.unionByName(arrivals, allowMissingColumns=True)

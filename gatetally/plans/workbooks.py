@@ -36,7 +36,7 @@ def report_run_status(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write a run log that tells for each batch whether its report can run, and if not, the first reason."""
     received = _received(spark, data_dir)
     inputs = batches.batch_inputs(received)
-    status = batches.batch_status(inputs.select("batch_id"), batches.open_batches(received, inputs))
+    status = batches.batch_status(inputs.select("batch_id"), batches.open_batches(received, inputs, headers_only=True))
     return replace_table(status, f"{job_folder(spark, output_dir, 'run-status')}/run_status")
 
 

@@ -4,7 +4,9 @@ A workbook is a zip archive and cannot be split, so one file is the unit of work
 fails the job: it is marked, and the caller sets it aside.
 """
 
+import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +18,8 @@ from gatetally.sources.feeds import FEEDS
 from gatetally.sources.sheets import field_positions, field_values
 from gatetally.sources.tables import STREAM_OPTIONS
 from gatetally.sources.xlsx import READ_ERRORS, Workbook
-from gatetally.storage.task_files import modification_times, spread_files
+from gatetally.storage.listing import list_files
+from gatetally.storage.task_files import spread_files
 
 HEADER_ROW = 1
 
@@ -56,11 +59,11 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     the file's name, and ``received_at`` is the time at which the file was last changed.
     """
     found = spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(folder)
-    return _as_workbooks(found.unionByName(_empty_files(found), allowMissingColumns=True))
+    return _as_workbooks(found).unionByName(empty_workbooks(spark, folder))
 
 
 def stream_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`read_workbook_folder` as a stream of arriving files. Spark does not pass on files of zero bytes here."""
+    """:func:`read_workbook_folder` as a stream of arriving files, but without the :func:`empty_workbooks`."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
     return _as_workbooks(reader.options(**_FOLDER_OPTIONS, **STREAM_OPTIONS).load(folder))
 
@@ -79,26 +82,35 @@ def _as_workbooks(found: DataFrame) -> DataFrame:
     )
 
 
-def _empty_files(found: DataFrame) -> DataFrame:
-    """Spark lists files of zero bytes but does not scan them. They are failed uploads, and must be reported."""
-    uris = pa.table({"uri": pa.array(found.inputFiles(), pa.string())})
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    listed = found.sparkSession.createDataFrame(uris).select(F.regexp_replace(path, ":///", ":/").alias("path"))
-    empty = listed.join(found.select("path"), "path", "left_anti")
-    return empty.withColumn("modificationTime", F.arrow_udf(modification_times, "timestamp")("path"))
+def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.xlsx`` files of zero bytes, which Spark does not scan. They are failed uploads, and must be reported."""
+    empty = list_files(spark, folder).where((F.col("length") == 0) & F.lower("path").endswith(".xlsx"))
+    return _as_workbooks(empty.withColumn("content", F.lit(b"")))
 
 
-def open_workbooks(workbooks: DataFrame, keep: Sequence[str] = ("file_id", "feed")) -> DataFrame:
+def open_workbooks(
+    workbooks: DataFrame,
+    keep: Sequence[str] = ("file_id", "feed"),
+    chosen: DataFrame | None = None,
+    headers_only: bool = False,
+) -> DataFrame:
     """One row per sheet row of each workbook's first tab, with the file's columns in ``keep``.
 
     Every file has a row 1, and every row carries the file's ``headers``, which are null if the file is unreadable.
     Rows run without gaps to the last one that stores a value. ``cells`` holds the values as text, with null for
     empty cells, error cells and ``MISSING_TEXTS``. ``filled`` tells whether a row below the headers stores
     anything, even such a value.
+
+    ``chosen`` lists each ``file_id`` to open, if not all. With ``headers_only``, files are checked to their end, but
+    only row 1 is returned. The bytes are shuffled once at most: to meet a long list, or to reach idle cores.
     """
     files = workbooks.select(*keep, "file_bytes")
     schema = StructType([*files.select(*keep).schema, *StructType.fromDDL(_OPENED_COLUMNS)])
-    opened = spread_files(files, keep).mapInArrow(_open_files, schema)
+    if files.rdd.getNumPartitions() < files.sparkSession.sparkContext.defaultParallelism:
+        files = spread_files(files, ["file_id"])
+    if chosen is not None:
+        files = files.join(chosen, "file_id").select(*files.columns)
+    opened = files.mapInArrow(partial(_open_files, last_row=HEADER_ROW if headers_only else math.inf), schema)
     return opened.withColumns(
         {
             "cells": F.transform("cells", lambda cell: F.when(~cell.isin(*MISSING_TEXTS), cell)),
@@ -107,16 +119,16 @@ def open_workbooks(workbooks: DataFrame, keep: Sequence[str] = ("file_id", "feed
     )
 
 
-def _sheet_grid(content: bytes | None) -> list[list[str | None] | None]:
+def _sheet_grid(content: bytes | None, last_row: float) -> list[list[str | None] | None]:
     """The first tab as a list of rows, at least the header row; ``[None]`` if any part of it is unreadable."""
     try:
-        filled = {row_no: cells for row_no, cells, _ in Workbook(content).rows() if cells}
+        filled = {row_no: cells for row_no, cells, _ in Workbook(content).rows() if cells and row_no <= last_row}
     except READ_ERRORS:
         return [None]
     return [filled.get(row_no, []) for row_no in range(HEADER_ROW, max(filled, default=HEADER_ROW) + 1)]
 
 
-def _open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_files(batches: Iterator[pa.RecordBatch], last_row: float) -> Iterator[pa.RecordBatch]:
     texts = pa.list_(pa.string())
 
     def as_batch(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
@@ -131,7 +143,7 @@ def _open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         files, rows = batch.drop_columns(["file_bytes"]), []
         for owner, content in enumerate(batch["file_bytes"]):
-            grid = _sheet_grid(content.as_py())
+            grid = _sheet_grid(content.as_py(), last_row)
             for row_no, cells in enumerate(grid, HEADER_ROW):
                 rows.append((owner, grid[0], row_no, cells))
                 if len(rows) == _ROWS_PER_BATCH:

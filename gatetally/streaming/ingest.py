@@ -1,18 +1,18 @@
 """Load workbooks as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatetally.sources.feeds import FEEDS
 from gatetally.sources.sheets import with_missing_columns
-from gatetally.sources.workbooks import feed_rows, is_readable, open_workbooks, workbook_headers
+from gatetally.sources.workbooks import empty_workbooks, feed_rows, is_readable, open_workbooks, workbook_headers
 from gatetally.storage.scratch import materialize
 from gatetally.storage.store import Commit, Table
 from gatetally.streaming.job import StreamJob
 
 LOADED = "loaded"
 
-LOAD_LOG = Table("load_log", "file_id bigint, feed string, outcome string, filled_rows bigint")
+LOAD_LOG = Table("load_log", "file_id bigint, feed string, outcome string, filled_rows bigint", key=("file_id",))
 QUARANTINE = Table(
     "quarantine", "file_id bigint, feed string, source_file string, outcome string, missing_columns array<string>"
 )
@@ -23,13 +23,23 @@ FEED_TABLES = {
 
 
 class WorkbookIngest(StreamJob):
-    """Appends the rows of each valid workbook to its feed's table, and quarantines the others with the cause."""
+    """Appends the rows of each valid workbook to its feed's table, and quarantines the others with the cause.
+
+    A file stream yields no row for a file of zero bytes. Name the ``watched`` folder to have those logged too.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, watched: str | None = None):
+        super().__init__(spark, folder)
+        self._watched = watched
 
     def transform(self, workbooks: DataFrame) -> DataFrame:
-        return open_workbooks(workbooks, ["file_id", "feed", "source_file"])
+        return workbooks
 
     def apply(self, commit: Commit, batch: DataFrame) -> None:
-        opened = materialize(batch, "opened-workbooks")
+        if self._watched:
+            empty = empty_workbooks(self.store.spark, self._watched)
+            batch = batch.unionByName(empty.join(self.result(), "file_id", "left_anti"))
+        opened = materialize(open_workbooks(batch, ["file_id", "feed", "source_file"]), "opened-workbooks")
         outcome = (
             F.when(~F.col("feed").isin(*FEEDS), "unknown_feed")
             .when(~is_readable(), "unreadable")

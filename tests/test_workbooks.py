@@ -8,10 +8,11 @@ import pytest
 
 from gatetally.incremental.batches import BatchReports
 from gatetally.plans import reports_sql, workbooks
+from gatetally.sources.workbooks import open_workbooks
 from gatetally.sources.xlsx import READ_ERRORS, Workbook
 from tests.support.compare import assert_rows, run_sql, tuples
 from tests.support.messy import messy_tables
-from tests.support.session import stopped_at_commit
+from tests.support.session import final_plan, settings, stopped_at_commit
 from tests.support.tables import frame, write_tables
 from tests.support.workbooks import (
     BUILT_IN_DATE,
@@ -90,6 +91,16 @@ def test_cells_keep_their_position_and_bad_files_are_quarantined(spark, tmp_path
     assert sorted(row.file_id for row in quarantined.collect()) == [3, 4, 5, 6, 7]
 
 
+def test_header_check_reads_whole_files_but_returns_one_row_each_and_shuffles_once(spark):
+    contents = [workbook(["id"], [1], [2]), raw_workbook(sheet_xml([["id"], [1]]) + "<row><c><v>x</v></c></row>"), b""]
+    files = frame(spark, "export_workbooks", [{"file_bytes": content} for content in contents]).coalesce(1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        opened = open_workbooks(files, ["file_id"], spark.range(1, 3).toDF("file_id"), headers_only=True)
+        # One shuffle for the files and one for the list.
+        assert final_plan(opened).count("Exchange") == 2
+    assert_rows(opened.select("file_id", "headers"), [(1, ("id",)), (2, None)])
+
+
 def test_status_names_the_first_failed_check(spark, tmp_path):
     without_amount = workbook(["RequestNo", "code", "Retailer", "STATUS"])
     files = [
@@ -104,8 +115,9 @@ def test_status_names_the_first_failed_check(spark, tmp_path):
         *batch(8),
         {"batch_id": 8, "feed": "orders", "received_at": datetime(2020, 1, 1)},
     ]
+    workbooks.report_run_status(spark, write_tables(tmp_path, export_workbooks=files), str(tmp_path / "out"))
     assert_rows(
-        workbooks.report_run_status(spark, write_tables(tmp_path, export_workbooks=files)),
+        spark.read.parquet(str(tmp_path / "out" / "run_status")),
         [
             (1, "ok", None, ()),
             (2, "file_missing", "hierarchy", ()),
