@@ -21,8 +21,10 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str |
     ``data_dir`` holds either the ``export_workbooks`` table or the XLSX files themselves.
     """
     tables, table = Tables(spark, data_dir), "export_workbooks"
-    job = WorkbookIngest(spark, job_folder(spark, output_dir, "workbook-ingest"))
-    return job.catch_up(tables.stream(table) if tables.has(table) else stream_workbook_folder(spark, data_dir))
+    folder = job_folder(spark, output_dir, "workbook-ingest")
+    if tables.has(table):
+        return WorkbookIngest(spark, folder).catch_up(tables.stream(table))
+    return WorkbookIngest(spark, folder, watched=data_dir).catch_up(stream_workbook_folder(spark, data_dir))
 
 
 def stream_reconciliation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,12 +48,19 @@ def stream_outlet_activations(spark: SparkSession, data_dir: str, output_dir: st
     return job.catch_up(tables.stream("gateway_orders"))
 
 
-def stream_payment_matching(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Match arriving payments to arriving orders, with an alert for each payment whose order does not show up."""
+def stream_payment_matching(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, more_to_come: bool = False
+) -> DataFrame:
+    """Match arriving payments to arriving orders, with an alert for each payment whose order does not show up.
+
+    A scheduled run sets ``more_to_come``, so that payments within their hour wait for the next one. Otherwise the
+    streams have ended, and every unmatched payment gets its alert now.
+    """
     tables = Tables(spark, data_dir)
     job = PaymentMatching(spark, job_folder(spark, output_dir, "payment-matching"))
     job.start(tables.stream("gateway_orders"), tables.stream("payments")).awaitTermination()
-    job.finish()
+    if not more_to_come:
+        job.finish()
     return job.result()
 
 

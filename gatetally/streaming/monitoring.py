@@ -8,6 +8,7 @@ from gatetally.functions.money import share_of
 from gatetally.functions.times import arrival_order
 from gatetally.operators.joins import join_on
 from gatetally.operators.orders import CAPTURED, FAILED, failure_streaks
+from gatetally.storage.key_ranges import near_keys
 from gatetally.storage.scratch import materialize
 from gatetally.storage.store import Commit, Table
 from gatetally.streaming.job import StreamJob
@@ -23,6 +24,8 @@ MIN_ORDERS_FOR_ALERT = 10
 MIN_HEALTHY_RATE = 0.5
 
 OUTCOMES = Table("outcomes", "code string, received_at timestamp_ntz, row_no bigint, failed boolean")
+# Each account's outcomes from its last one that was no failure.
+TAILS = Table("tails", OUTCOMES.schema, key=("code",))
 STREAK_ALERTS = Table(
     "streak_alerts",
     "first_row_no bigint, code string, first_failed_at timestamp_ntz, alerted_at timestamp_ntz, "
@@ -57,7 +60,8 @@ class FailureAlerts(StreamJob):
     """An alert for every run of three or more failed orders of an account, updated while the run goes on.
 
     A late order can lengthen, end or split a streak in the past. So each account in a micro-batch is replayed from
-    the last other outcome before its earliest new order; when orders come in time, that is just its open streak.
+    the last other outcome before its earliest new order. When orders come in time, that is the account's stored
+    tail; the history of outcomes is read only for accounts with an order from before their tail.
     """
 
     def transform(self, orders: DataFrame) -> DataFrame:
@@ -65,24 +69,38 @@ class FailureAlerts(StreamJob):
         return identified.select("code", "received_at", "row_no", has_status(FAILED).alias("failed"))
 
     def apply(self, commit: Commit, batch: DataFrame) -> None:
-        history = self.store.read(OUTCOMES)
         arrived = commit.add(OUTCOMES, batch)
         starts = materialize(arrived.groupBy("code").agg(F.min(arrival_order()).alias("earliest_new")), "accounts")
-        breaks = (
-            join_on(history, starts, ["code"])
-            .where(~F.col("failed") & (arrival_order() < F.col("earliest_new")))
-            .groupBy("code")
-            .agg(F.max(arrival_order()).alias("last_break"))
-        )
+        near = near_keys(self.store, starts, "code")
+        known = self._earlier_outcomes(join_on(self.store.read(TAILS).where(near), starts, ["code"]))
+        breaks = _last_breaks(known.where(arrival_order() < F.col("earliest_new")))
         replayed_from = materialize(starts.select("code").join(breaks, "code", "left"), "replay-points")
+        replayed = materialize(arrived.unionByName(_since(known.drop("earliest_new"), replayed_from)), "replayed")
 
-        def replayed(rows: DataFrame) -> DataFrame:
-            after_break = F.isnull("last_break") | (arrival_order() > F.col("last_break"))
-            return join_on(rows, replayed_from, ["code"]).where(after_break).drop("last_break")
-
-        alerts = self.store.read(STREAK_ALERTS)
-        outdated = replayed(alerts.selectExpr("*", "first_failed_at AS received_at", "first_row_no AS row_no"))
-        commit.add(STREAK_ALERTS, failure_streaks(arrived.unionByName(replayed(history))), delete=outdated)
+        alerts = self.store.read(STREAK_ALERTS).where(near)
+        alerts = alerts.selectExpr("*", "first_failed_at AS received_at", "first_row_no AS row_no")
+        commit.add(STREAK_ALERTS, failure_streaks(replayed), delete=_since(alerts, replayed_from))
+        commit.add(TAILS, _since(replayed, _last_breaks(replayed)))
 
     def result(self) -> DataFrame:
         return self.store.read(STREAK_ALERTS).drop("first_failed_at")
+
+    def _earlier_outcomes(self, tails: DataFrame) -> DataFrame:
+        """The tails, or all stored outcomes of an account whose ``earliest_new`` order lies before its tail."""
+        tails = materialize(tails, "tails")
+        late = tails.where(~F.col("failed") & (arrival_order() > F.col("earliest_new"))).select("code", "earliest_new")
+        if late.isEmpty():
+            return tails
+        history = join_on(self.store.read(OUTCOMES).where(near_keys(self.store, late, "code")), late, ["code"])
+        return materialize(tails.join(late, "code", "left_anti").unionByName(history), "earlier-outcomes")
+
+
+def _last_breaks(outcomes: DataFrame) -> DataFrame:
+    """Each account's last outcome that was no failure, or null."""
+    return outcomes.groupBy("code").agg(F.max(F.when(~F.col("failed"), arrival_order())).alias("last_break"))
+
+
+def _since(rows: DataFrame, breaks: DataFrame) -> DataFrame:
+    """The rows of the accounts in ``breaks``, from that break on."""
+    from_break = F.isnull("last_break") | (arrival_order() >= F.col("last_break"))
+    return join_on(rows, breaks, ["code"]).where(from_break).drop("last_break")

@@ -5,13 +5,14 @@ from datetime import timedelta
 
 import pytest
 
+from gatetally import cli
 from gatetally.plans import streams, streams_sql
 from gatetally.sources.tables import Tables
 from gatetally.storage.store import Store
 from gatetally.streaming import ingest, managers, monitoring, payments
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql, tuples
 from tests.support.messy import messy_tables
-from tests.support.session import stopped_at_commit
+from tests.support.session import plans_run, scans_of, stopped_at_commit
 from tests.support.tables import NOON, account, deliver, order, payment
 from tests.support.workbooks import PAYMENT_HEADERS, workbook
 
@@ -76,10 +77,20 @@ def test_streak_alert_grows_and_is_withdrawn_when_a_late_order_splits_it(spark,
         return tuples(alerts.select("first_row_no", "failures", "still_open"))
 
     assert alerts_after("failed", 1, 2, 4) == [(1, 3, True)]
-    assert alerts_after("FAILED", 5) == [(1, 4, True)]
+    with plans_run(spark) as plans:
+        assert alerts_after("FAILED", 5) == [(1, 4, True)]
+        assert alerts_after("captured", 6) == [(1, 4, False)]
+    assert scans_of(plans, "/tails/0000000000") and not scans_of(plans, "/outcomes/0000000000")
     assert alerts_after(None, 3) == []
 
 
+def test_scheduled_run_raises_no_alert_within_a_payments_hour(spark, tmp_path):
+    data_dir, output = deliver(tmp_path / "in", gateway_orders=[], payments=[payment("O1")]), str(tmp_path / "out")
+    assert cli.main(["run", "stream_payment_matching", data_dir, output, "--more-to-come"]) == 0
+    assert payments.PaymentMatching(spark, output).result().isEmpty()
+    assert_rows(streams.stream_payment_matching(spark, data_dir, output).select("alert"), [(True,)])
+
+
 def test_late_and_undated_orders_go_to_a_side_table(spark, tmp_path):
     times = [str(NOON - timedelta(hours=48)), str(NOON - timedelta(hours=48, seconds=1)), "junk"]
     orders = [order("O", added_at=time) for time in times] + [order("O", added_at=None, status="failed")]
@@ -116,6 +127,15 @@ def test_workbook_files_are_loaded_from_a_watched_folder(spark, tmp_path):
     assert_rows(log.drop("file_id"), [("payments", "loaded", 1), ("payments", "loaded", 2)])
 
 
+def test_upload_of_zero_bytes_is_logged_once_as_unreadable(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for number, name in enumerate(("orders_monday.xlsx", "orders_tuesday.xlsx"), 1):
+        (tmp_path / "in" / name).touch()
+        log = streams.stream_workbook_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        assert_rows(log.drop("file_id"), [("orders", "unreadable", 0)] * number)
+    assert Store(spark, str(tmp_path / "out")).read(ingest.QUARANTINE).count() == 2
+
+
 def test_running_stream_takes_one_file_at_a_time(spark, tmp_path):
     data_dir = deliver(tmp_path / "in", gateway_orders=[order("O")] * 4)
     job = monitoring.GatewayHealth(spark, str(tmp_path / "out"))
