@@ -1,11 +1,12 @@
 """Rank payments for review by how unusual they are.
 
-Each payment is described by a few coarse signals. A signal's score is the logarithm of how much rarer its value is
-than the most common one, and the scores add up: the histogram-based outlier score of Goldstein and Dengel (2012).
-It needs no labels, and every score can be traced to the signals behind it.
+Each payment is described by a few coarse signals, whose scores add up as in the histogram-based outlier score of
+Goldstein and Dengel (2012). A signal with an order scores the logarithm of how few payments are at least as extreme,
+so going further never scores less. The others score how much rarer their value is than the most common one. This
+needs no labels, and every score can be traced to the signals behind it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
@@ -28,8 +29,11 @@ ASPECTS = {
 
 # An account's spread of log amounts is blended with this many payments of spread one.
 PRIOR_PAYMENTS = 2
-# Amounts further than this many spreads from the account's mean are all equally far.
-MAX_DEVIATIONS = 20
+
+_SUSPECT_IF_HIGH = ("repeats",)
+_SUSPECT_IF_HIGH_OR_LOW = ("size_for_account", "share_of_order", "delay")
+# Lower than the signal of any positive amount.
+_NOT_POSITIVE = -(2**20)
 
 _PAYMENT = ("row_no", "order_id", "code", *MANAGER, "amount")
 
@@ -40,10 +44,9 @@ def anomaly_scores(
     """Each qualifying payment's ``score``, its four parts, the largest of them, and its ``review_rank``."""
     described = materialize(_describe(orders, payments, hierarchy, config), "payment-signals")
     signals = [signal for group in ASPECTS.values() for signal in group]
-    # Every signal has at most about a hundred values, so all the histograms fit in one small map.
+    # Every signal has a logarithmic scale or a few values, so all the histograms fit in one small map.
     histograms = described.unpivot([], signals, "signal", "value").groupBy("signal", "value").count()
-    rarity = F.log(F.max("count").over(Window.partitionBy("signal")) / F.col("count"))
-    entries = histograms.select(F.struct(F.concat_ws("=", "signal", "value"), rarity).alias("entry"))
+    entries = histograms.select(F.struct(F.concat_ws("=", "signal", "value"), _surprise()).alias("entry"))
     described = described.withColumn("rarities", entries.agg(F.map_from_entries(F.collect_list("entry"))).scalar())
 
     parts = {
@@ -61,6 +64,22 @@ def anomaly_scores(
     return ranked.select(*scored.columns, (F.col("ahead") + 1).alias("review_rank"))
 
 
+def _surprise() -> Column:
+    """The score of each ``value`` of a ``signal``, from their counts. An ordered signal that is absent scores 0."""
+    signal, count = Window.partitionBy("signal"), F.col("count")
+    present, number = F.sum(F.when(F.isnotnull("value"), count)), F.col("value").try_cast("int")
+    share_below, share_above = (
+        F.try_divide(present.over(signal.orderBy(order)), present.over(signal)) for order in (number, number.desc())
+    )
+    has_order = F.col("signal").isin(*_SUSPECT_IF_HIGH, *_SUSPECT_IF_HIGH_OR_LOW)
+    return (
+        F.when(~has_order, F.log(F.max(count).over(signal) / count))
+        .when(F.isnull("value"), 0.0)
+        .when(F.col("signal").isin(*_SUSPECT_IF_HIGH), F.log(1 / share_above))
+        .otherwise(F.log(1 / F.least(2 * share_below, 2 * share_above, F.lit(1.0))))
+    )
+
+
 def _describe(orders: DataFrame, payments: DataFrame, hierarchy: DataFrame, config: ReportConfig) -> DataFrame:
     facts = {
         "asked": parse_amount("amount"),
@@ -85,14 +104,14 @@ def _describe(orders: DataFrame, payments: DataFrame, hierarchy: DataFrame, conf
     scatter = F.col("squares") - size * size - others * mean * mean
     spread = F.sqrt((scatter + PRIOR_PAYMENTS) / (others + PRIOR_PAYMENTS))
     deviations = F.coalesce(F.round((size - mean) / spread), F.lit(0))
-    deviations = F.least(F.greatest(deviations, F.lit(-MAX_DEVIATIONS)), F.lit(MAX_DEVIATIONS))
+    deviations = F.signum(deviations) * F.ceil(4 * F.log2(F.abs(deviations) + 1))
     delay = seconds_between("placed_at", "received_at")
     signals = {
-        "size_for_account": F.when(F.col("amount") > 0, deviations.cast("int")),
+        "size_for_account": F.when(F.col("amount") > 0, deviations.cast("int")).otherwise(_NOT_POSITIVE),
         "share_of_order": F.round(F.log2(F.try_divide("amount", "asked"))).cast("int"),
         "hour": F.hour("received_at"),
         "delay": (F.signum(delay) * F.ceil(F.log10(F.abs(delay) + 1))).cast("int"),
-        "repeats": F.ceil(F.log2("copies")),
+        "repeats": F.ceil(F.log2(F.coalesce("copies", F.lit(1)))),
         "standing": (
             F.when(F.isnull("captured"), "no_order")
             .when(~F.col("captured"), "order_not_captured")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gatetally.functions import coerce_timestamp, has_status, parse_amount
 from gatetally.functions.columns import sum_count
 from gatetally.models.logistic import Scorecard, fit_logistic, log_loss
+from gatetally.operators.joins import salted_left_join
 from gatetally.operators.orders import CAPTURED
 from gatetally.operators.summaries import zero_fill
 from gatetally.sinks.tables import replace_table
@@ -32,7 +33,7 @@ class CaptureModel:
     def score(self, orders: DataFrame) -> DataFrame:
         """``row_no``, whether the order was ``captured``, and the ``probability`` of that, which ignores its status."""
         described = _describe(orders, self.records).withColumn("account_lift", _lift(F.col("wins"), F.col("tries")))
-        return described.select("row_no", "captured", self.scorecard.probability().alias("probability"))
+        return self.scorecard.score(described, "probability").select("row_no", "captured", "probability")
 
 
 def train_capture_model(orders: DataFrame, folder: str) -> None:
@@ -65,7 +66,8 @@ def _describe(orders: DataFrame, records: DataFrame) -> DataFrame:
         F.floor(F.log2(parse_amount("amount"))).alias("size"),
         records.agg((sum_count("wins") + 1) / (sum_count("tries") + 2)).scalar().alias("overall_rate"),
     )
-    return zero_fill(described.join(records, "code", "left"), ["wins", "tries"])
+    known = salted_left_join(described, records.where(F.isnotnull("code")), ["code"], "has_record", "code", "row_no")
+    return zero_fill(known, ["wins", "tries"])
 
 
 def _lift(wins: Column, tries: Column) -> Column:

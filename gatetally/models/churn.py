@@ -39,7 +39,7 @@ def churn_risks(orders: DataFrame, payments: DataFrame, config: ReportConfig = D
     examples = _snapshots(trading_days, cutoff, TRAINING_SHIFTS).where("known_active")
     model = fit_logistic(examples, "known_churned", [], features)
     active = _snapshots(trading_days, cutoff, [0]).where("active")
-    return active.select("retailer", "churned", model.probability().alias("risk"))
+    return model.score(active, "risk").select("retailer", "churned", "risk")
 
 
 def _snapshots(trading_days: DataFrame, cutoff: Column, shifts: Sequence[int]) -> DataFrame:
