@@ -13,16 +13,18 @@ from gatetally.operators.attribution import MANAGER, has_manager
 from gatetally.operators.summaries import zero_fill
 
 _NOT_ALPHANUMERIC = "[^a-z0-9]"
-_AMOUNT_DECORATION = r"[,\p{Sc}]"
+_CURRENCY_SIGN = r"\p{Sc}"
+# Digits grouped by thousands, or by lakhs and crores. In 12,50 or 1.250,00 the comma means something else.
+_GROUPED_DIGITS = r"^ *[+-]?[1-9](?:[0-9]{0,2}(?:,[0-9]{3})+|[0-9]?(?:,[0-9]{2})+,[0-9]{3})(?:\.[0-9]*)? *\z"
 
 
 def near_misses(orders: DataFrame, payments: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The transactions that would count, or count for more, if they were spelled as usual.
 
     One row per channel, gateway spelling, status spelling and ``defect``, which is the first of "gateway", "status"
-    and "amount" that is off. Gateways and statuses are recognized by their letters and digits alone.
-    ``missed_amount`` reads amounts without thousands separators and currency signs; what is still unreadable is
-    counted in ``unreadable_rows``.
+    and "amount" that is off, or "no_amount" for a blank one. Gateways and statuses are recognized by their letters and
+    digits alone. ``missed_amount`` reads amounts without currency signs and without commas that group digits; what is
+    still unreadable is counted in ``unreadable_rows``.
     """
     return _near_misses(orders, config.order_gateway, config.order_status).unionByName(
         _near_misses(payments, config.payment_gateway, config.payment_status)
@@ -33,14 +35,18 @@ def _near_misses(rows: DataFrame, gateway: str, status: str) -> DataFrame:
     defect = (
         F.when(F.col("pg_type") != gateway, "gateway")
         .when(~has_status(status), "status")
+        .when(F.coalesce(F.trim("amount") == "", F.lit(True)), "no_amount")
         .when(parse_amount("amount").isNull(), "amount")
     )
     for column, usual in {"pg_type": gateway, "status": status}.items():
         essence = F.regexp_replace(F.lower(column), _NOT_ALPHANUMERIC, "")
         rows = rows.where(essence == re.sub(_NOT_ALPHANUMERIC, "", usual.lower()))
     missed = rows.withColumn("defect", defect).where(F.isnotnull("defect"))
+    bare = F.regexp_replace("amount", _CURRENCY_SIGN, "")
+    ungrouped = F.when(bare.rlike(_GROUPED_DIGITS), F.translate(bare, ",", "")).otherwise(bare)
     return (
-        missed.withColumn("amount", parse_amount(F.regexp_replace("amount", _AMOUNT_DECORATION, "")))
+        missed.withColumn("amount", ungrouped)
+        .withColumn("amount", parse_amount("amount"))
         .groupBy(F.lit(gateway).alias("channel"), "defect", "pg_type", "status")
         .agg(
             F.count("*").alias("row_count"),

@@ -116,7 +116,9 @@ SELECT date_trunc('week', placed_at)::DATE AS week_start, count(*) AS due_reques
        count(paid_at) AS paid_requests, paid_requests / due_requests AS paid_share
 FROM due GROUP BY week_start"""
 
-_UNDECORATED = r"regexp_replace(amount, '[,\p{Sc}]', '', 'g')"
+_BARE = r"regexp_replace(amount, '\p{Sc}', '', 'g')"
+_GROUPED = r" *[+-]?([1-9]\d?\d?(,\d\d\d)+|[1-9]\d?(,\d\d)+,\d\d\d)(\.\d*)? *"
+_UNDECORATED = f"if(regexp_full_match({_BARE}, '{_GROUPED}'), replace({_BARE}, ',', ''), {_BARE})"
 
 NEAR_MISS_TRANSACTIONS_SQL = f"""
 WITH transactions AS (
@@ -124,6 +126,7 @@ WITH transactions AS (
     UNION ALL SELECT 'PG-5', 'accepted', pg_type, status, amount FROM payments)
 SELECT channel,
        CASE WHEN pg_type <> channel THEN 'gateway' WHEN lower(status) <> wanted THEN 'status'
+            WHEN trim(coalesce(amount, ''), ' ') = '' THEN 'no_amount'
             WHEN {readable_amount("amount")} IS NULL THEN 'amount' END AS defect,
        pg_type, status, count(*) AS row_count, {money(readable_amount(_UNDECORATED))} AS missed_amount,
        count(*) - count({readable_amount(_UNDECORATED)}) AS unreadable_rows

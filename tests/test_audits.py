@@ -28,6 +28,13 @@ def test_near_misses_name_the_first_defect(spark, tmp_path):
     )
 
 
+def test_only_commas_that_group_digits_are_dropped(spark, tmp_path):
+    amounts = ["1,250", "12,34,567.5", "12,50", "1.250,00", "0,125", None, " "]
+    data_dir = write_tables(tmp_path, gateway_orders=[order("O", amount=amount) for amount in amounts])
+    missed = audits.near_miss_transactions(spark, data_dir).drop("channel", "pg_type", "status")
+    assert_rows(missed, [("amount", 5, 1_235_817.5, 3), ("no_amount", 2, 0, 2)])
+
+
 def test_split_manager_points_to_the_usual_spelling(spark, tmp_path):
     hierarchy = [account("C1"), account("C2"), account("C3", "North ", "n1"), account("C4", "South")]
     orders = [order("O1", "C1"), order("O2", "C3", amount="5")]
