@@ -6,11 +6,24 @@ from pyspark.sql import functions as F
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
 from gatetally.functions.money import share_of, sum_money
 from gatetally.functions.times import day_of, month_of, week_of
-from gatetally.operators.activity import all_money, channel_activity, manager_activity
+from gatetally.operators.activity import (
+    all_money,
+    channel_activity,
+    channel_entries,
+    credit_managers,
+    manager_activity,
+    named_outlets,
+    sum_activity,
+)
 from gatetally.operators.attribution import MANAGER, has_manager
 from gatetally.operators.joins import join_on
+from gatetally.operators.ordered import exact_quantiles
 from gatetally.operators.report import is_active
 from gatetally.operators.summaries import densify_roster, manager_roster, summarize_outlets
+from gatetally.storage.scratch import materialize
+
+TICKET_PERCENTS = {"p50": 50, "p90": 90, "p99": 99}
+OUTLET_KINDS = ("new", "returned", "kept", "lost")
 
 
 def manager_summary(
@@ -84,3 +97,55 @@ def weekly_ranking(
             "amount_change": F.col("total_amount") - week_before,
         }
     )
+
+
+def ticket_quantiles(
+    orders: DataFrame, payments: DataFrame, hierarchy: DataFrame, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The median, 90th and 99th percentile of the positive entries of each manager and channel.
+
+    Equal amounts are counted before every join and ranked by their weights, so repeated keys are never spelled out.
+    """
+    entries = channel_entries(orders, payments, config, by=["code"], own={"amount": F.col("amount")}, merge_orders=True)
+    credited = credit_managers(sum_activity(entries.where("amount > 0"), "code", "amount"), hierarchy, config)
+    ordered, paid = F.lit(config.order_gateway), F.lit(config.payment_gateway)
+    channels = F.stack(F.lit(2), ordered, "pg2_entries", paid, "pg5_entries")
+    amounts = sum_activity(credited.where(has_manager()), *MANAGER, "amount")
+    counts = amounts.select(*MANAGER, "amount", channels.alias("channel", "entries")).where("entries > 0")
+    return exact_quantiles(counts, [*MANAGER, "channel"], "amount", "entries", **TICKET_PERCENTS)
+
+
+def growth_bridge(
+    orders: DataFrame, payments: DataFrame, hierarchy: DataFrame, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Each manager's change on the month before, split by outlets that are new, have returned, were kept or are lost.
+
+    An outlet is lost in the month after one with entries if it has none then, up to the latest month with any entries.
+    """
+    own = {"month_start": month_of("received_at")}
+    months = named_outlets(manager_activity(orders, payments, hierarchy, config, by=["retailer"], own=own))
+    months = materialize(months.select(*MANAGER, "retailer", *own, all_money().alias("money")), "outlet-months")
+    # The window holds one row per month of one outlet.
+    history = Window.partitionBy(*MANAGER, "retailer").orderBy("month_start")
+    earlier, later = F.lag("month_start").over(history), F.lead("month_start").over(history)
+    kept, next_month = earlier == F.add_months("month_start", -1), F.add_months("month_start", 1)
+    present = F.struct(
+        "month_start",
+        F.when(kept, "kept").when(F.isnull(earlier), "new").otherwise("returned").alias("kind"),
+        F.when(kept, F.lag("money").over(history)).otherwise(0).alias("before"),
+        F.col("money").alias("now"),
+    )
+    lost = F.struct(next_month.alias("month_start"), *map(F.expr, ("'lost' AS kind", "money AS before", "0 AS now")))
+    steps = months.withColumn("steps", F.array(present, F.when(~later.eqNullSafe(next_month), lost)))
+    steps = steps.select(*MANAGER, F.inline("steps"))
+    is_kind = {kind: F.col("kind") == kind for kind in OUTLET_KINDS}
+    return (
+        steps.where(F.col("month_start") <= months.agg(F.max("month_start")).scalar())
+        .groupBy(*MANAGER, "month_start")
+        .agg(
+            sum_money("before").alias("previous_amount"),
+            sum_money("now").alias("total_amount"),
+            *[F.count_if(wanted).alias(f"{kind}_outlets") for kind, wanted in is_kind.items()],
+            *[sum_money(F.expr("now - before"), wanted).alias(f"{kind}_change") for kind, wanted in is_kind.items()],
+        )
+    )

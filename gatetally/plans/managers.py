@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatetally.operators import managers, orders, sketches
-from gatetally.operators.attribution import ledger_entries
+from gatetally.operators import managers, orders
 from gatetally.sources.tables import Tables
 
 
@@ -27,9 +26,14 @@ def weekly_manager_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return managers.weekly_ranking(*Tables(spark, data_dir).report_inputs)
 
 
+def manager_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each manager's monthly change in money and outlets, explained by new, returned, kept and lost outlets."""
+    return managers.growth_bridge(*Tables(spark, data_dir).report_inputs)
+
+
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and high transaction sizes per manager and channel."""
-    return sketches.ticket_quantiles(ledger_entries(*Tables(spark, data_dir).report_inputs))
+    return managers.ticket_quantiles(*Tables(spark, data_dir).report_inputs)
 
 
 def gateway_success_cube(spark: SparkSession, data_dir: str) -> DataFrame:

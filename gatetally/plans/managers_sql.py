@@ -87,3 +87,24 @@ WITH {ENTRIES},
 SELECT *, sum(amount) OVER (PARTITION BY order_day ORDER BY days_late) AS known_amount,
        sum(amount) OVER (PARTITION BY order_day) - known_amount AS outstanding_amount
 FROM arrivals"""
+
+_OUTLET_KINDS = ("new", "returned", "kept", "lost")
+
+MANAGER_GROWTH_BRIDGE_SQL = f"""
+WITH {ENTRIES},
+    monthly AS (
+        SELECT head, asm, retailer, date_trunc('month', received_at)::DATE AS month_start, sum(amount) AS money
+        FROM ledger WHERE {HAS_MANAGER} AND retailer IS NOT NULL GROUP BY ALL),
+    carried AS (
+        SELECT head, asm, retailer, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, money AS earlier
+        FROM monthly),
+    firsts AS (SELECT head, asm, retailer, min(month_start) AS first_month FROM monthly GROUP BY ALL),
+    compared AS (
+        SELECT *, CASE WHEN money IS NULL THEN 'lost' WHEN earlier IS NOT NULL THEN 'kept'
+                       WHEN month_start = first_month THEN 'new' ELSE 'returned' END AS kind,
+               coalesce(money, 0) - coalesce(earlier, 0) AS change
+        FROM monthly FULL JOIN carried USING (head, asm, retailer, month_start) JOIN firsts USING (head, asm, retailer))
+SELECT head, asm, month_start, {money("earlier")} AS previous_amount, {money("money")} AS total_amount,
+       {", ".join(f"count(*) FILTER (WHERE kind = '{kind}') AS {kind}_outlets" for kind in _OUTLET_KINDS)},
+       {", ".join(f"{money('change', f'kind = {kind!r}')} AS {kind}_change" for kind in _OUTLET_KINDS)}
+FROM compared WHERE month_start <= (SELECT max(month_start) FROM monthly) GROUP BY ALL"""
