@@ -6,31 +6,28 @@ Every pass is a few equi-joins over at most one row per node or edge, and is wri
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.operators.joins import join_on
+from gatetally.operators.joins import join_on, salted_left_join
 from gatetally.storage.scratch import materialize, materialize_measured
 
-# With three jumps, a pass quadruples the distance covered.
-JUMPS_PER_PASS = 3
 
-
-def chain_ends(links: DataFrame) -> DataFrame:
+def chain_ends(links: DataFrame, about: Column) -> DataFrame:
     """Where each ``node`` ends up by following ``next``, which is another node or null.
 
-    Returns ``node``, ``end`` and the number of ``hops``. Nodes that lead into a ring have no end and are left out.
+    Returns ``node``, ``end``, the number of ``hops``, and the value that ``about`` has at that end. Nodes that lead
+    into a ring have no end and are left out. The walkers that meet on one node are spread over tasks.
     """
     stops = F.isnull("next")
-    walks = links.select(
-        "node", F.coalesce("next", "node").alias("end"), (~stops).cast("long").alias("hops"), stops.alias("arrived")
-    )
+    walks = links.select("node", F.coalesce("next", "node"), (~stops).cast("long"), stops, about)
+    walks = walks.toDF("node", "end", "hops", "arrived", "about")
     finished, walking, before = walks.where("arrived"), walks.where("NOT arrived"), None
     while True:
-        onward = finished.unionByName(walking).toDF("end", "further", "more_hops", "arrives")
-        for _ in range(JUMPS_PER_PASS):
-            jumped = walking.join(onward, "end")
-            walking = jumped.selectExpr("node", "further AS end", "hops + more_hops AS hops", "arrives AS arrived")
+        onward = finished.unionByName(walking).select(F.col("node").alias("end"), F.struct("*").alias("onward"))
+        walking = salted_left_join(walking, onward, ["end"], "found", "end", "node").selectExpr(
+            "node", "onward.end", "hops + onward.hops AS hops", "onward.arrived", "onward.about"
+        )
         moved, measured = materialize_measured(walking, "walks", walking=F.expr("count_if(NOT arrived)"))
         finished, walking = finished.unionByName(moved.where("arrived")), moved.where("NOT arrived")
         # A chain has a node at every distance from its end, so a pass without an arrival leaves only rings.

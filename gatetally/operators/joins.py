@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatetally.session import task_count
+
 # Crowded keys are found in a sample. The sample only decides how work is divided, never what is returned.
 SAMPLE_ONE_IN = 256
 ROWS_PER_PIECE = 16_384
@@ -85,3 +87,11 @@ def _crowded_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Undo a grouping of equal rows: give each row ``count`` times, or once if the count is null."""
     return rows.selectExpr("*", f"explode(array_repeat(true, int(coalesce({count}, 1)))) AS _copy").drop("_copy", count)
+
+
+def repeat_rows_widely(rows: DataFrame, count: str) -> DataFrame:
+    """:func:`repeat_rows` for counts of any size: they are cut into pieces, which are dealt to all tasks first."""
+    pieces = rows.selectExpr("*", f"explode(sequence(0, {count} - 1, {ROWS_PER_PIECE})) AS _first")
+    dealt = pieces.repartition(task_count(rows.sparkSession), *pieces.columns)
+    sized = dealt.withColumn(count, F.expr(f"least({count} - _first, {ROWS_PER_PIECE})"))
+    return repeat_rows(sized.drop("_first"), count)

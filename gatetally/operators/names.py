@@ -5,7 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.operators.joins import join_on
@@ -18,7 +18,8 @@ BANDS, HASHES_PER_BAND = 48, 10
 MINHASH_SEED = 20240101
 
 # Larger buckets are divided further, in a way that loses no similar pair.
-MAX_PLAIN_BUCKET = 32
+MAX_PLAIN_BUCKET = 4
+DIVISIONS = 3
 
 
 def _fold(names: pd.Series) -> pd.Series:
@@ -49,6 +50,22 @@ def similar_names(orders: DataFrame, max_plain_bucket: int = MAX_PLAIN_BUCKET) -
     MinHash bands propose the pairs and each is then measured exactly, so no reported pair is wrong. Names with
     equal sets are always found; of the pairs right at the threshold, about one in 230 is missed.
     """
+    names = described_names(orders)
+    pairs = candidate_pairs(names, max_plain_bucket)
+    for side in "ab":
+        described = names.select(F.col("name_id").alias(f"{side}_id"), F.struct("retailer", "trigrams").alias(side))
+        pairs = pairs.join(described, f"{side}_id")
+    shared = F.size(F.array_intersect("a.trigrams", "b.trigrams"))
+    both_sizes = F.size("a.trigrams") + F.size("b.trigrams")
+    return pairs.where(_is_similar(shared, both_sizes)).select(
+        F.least("a.retailer", "b.retailer").alias("retailer_a"),
+        F.greatest("a.retailer", "b.retailer").alias("retailer_b"),
+        (shared / (both_sizes - shared)).alias("similarity"),
+    )
+
+
+def described_names(orders: DataFrame) -> DataFrame:
+    """Each distinct outlet name that has trigrams, with a ``name_id``, those ``trigrams`` and its MinHash ``bands``."""
     trigrams = F.array_distinct(F.regexp_extract_all(F.lower("retailer"), F.lit("(?s)(?=(...))."), 1))
     bands = F.arrow_udf(_minhash_bands, "array<bigint>")(F.transform("trigrams", lambda each: F.xxhash64(each)))
     names = (
@@ -57,52 +74,65 @@ def similar_names(orders: DataFrame, max_plain_bucket: int = MAX_PLAIN_BUCKET) -
         .distinct()
         .withColumns({"name_id": F.monotonically_increasing_id(), "trigrams": trigrams})
     )
-    names = materialize(names.withColumn("bands", bands), "outlet-names")
-
-    blocks = _candidate_blocks(names, max_plain_bucket)
-    pairs = (
-        blocks.toDF("block", "a_id")
-        .join(blocks.toDF("block", "b_id"), "block")
-        .where(F.col("a_id") < F.col("b_id"))
-        .select("a_id", "b_id")
-        .distinct()
-    )
-    for side in "ab":
-        described = names.select(F.col("name_id").alias(f"{side}_id"), F.struct("retailer", "trigrams").alias(side))
-        pairs = pairs.join(described, f"{side}_id")
-    shared = F.size(F.array_intersect("a.trigrams", "b.trigrams"))
-    either = F.size("a.trigrams") + F.size("b.trigrams") - shared
-    return pairs.where(shared * MIN_SIMILARITY.denominator >= either * MIN_SIMILARITY.numerator).select(
-        F.least("a.retailer", "b.retailer").alias("retailer_a"),
-        F.greatest("a.retailer", "b.retailer").alias("retailer_b"),
-        (shared / either).alias("similarity"),
-    )
+    return materialize(names.withColumn("bands", bands), "outlet-names")
 
 
-def _candidate_blocks(names: DataFrame, max_plain_bucket: int) -> DataFrame:
-    """``(block, name_id)`` such that the names worth comparing share a block.
+def candidate_pairs(names: DataFrame, max_plain_bucket: int = MAX_PLAIN_BUCKET) -> DataFrame:
+    """The distinct pairs ``(a_id, b_id)`` of :func:`described_names` that are worth comparing.
 
-    A chain's brand can pull all its outlets into one bucket. There a name is filed only under the fifth of its
-    trigrams that are rarest in the bucket: two sets that overlap by four fifths must meet in those (the prefix
-    filter of Chaudhuri et al., 2006), while the trigrams that the whole bucket shares pair nothing.
+    A chain's brand can pull all its outlets into one bucket. There each name lists its trigrams, rarest in the bucket
+    first, and the bucket is divided by the first trigram that two names have in common, then by the second and third.
+    Sets that overlap by four fifths skip at most a fifth of their lists on the way (the prefix filter of Chaudhuri
+    et al., 2006), so no similar pair is parted, while the trigrams that the whole bucket shares pair nothing.
     """
-    members = names.select(F.explode("bands").alias("bucket"), "name_id")
-    sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
-    members = materialize(join_on(members, sizes, ["bucket"]), "name-buckets")
+    members = names.select(F.explode("bands").alias("block"), "name_id", F.size("trigrams").alias("size"))
+    sizes = members.groupBy("block").count().where(F.col("count") > 1)
+    members = materialize(join_on(members, sizes, ["block"]), "name-buckets")
     is_plain = F.col("count") <= max_plain_bucket
-
-    crowded = members.where(~is_plain).join(names, "name_id")
-    filed = crowded.selectExpr("bucket", "name_id", "size(trigrams) AS size", "explode(trigrams) AS trigram")
-    uses = filed.groupBy("bucket", "trigram").agg(F.count("*").alias("uses"))
-    rarer = F.row_number().over(Window.partitionBy("bucket", "name_id").orderBy("uses", "trigram")) - 1
-    spare = 1 - MIN_SIMILARITY
-    divided = (
-        join_on(filed, uses, ["bucket", "trigram"])
-        .withColumn("rarer", rarer)
-        .where((F.col("rarer") * spare.denominator <= F.col("size") * spare.numerator) & (F.col("uses") > 1))
-        .select(F.xxhash64("bucket", "trigram"), "name_id")
+    blocks = members.where(is_plain).selectExpr("block", "name_id", "size", "size AS most_shared")
+
+    crowded = _rarest_trigrams(members.where(~is_plain).join(names, "name_id"))
+    for _ in range(DIVISIONS):
+        parts = materialize(_divided(crowded), "name-blocks")
+        # A block of names that are all alike would only multiply, so it is divided only if that is less than its pairs.
+        worthwhile = F.expr(f"count(*) > {max_plain_bucket} AND 2 * sum(spare + 1) < count(*) * count(*)")
+        sizes = parts.groupBy("block").agg(F.count("*").alias("count"), worthwhile.alias("divide"))
+        parts = join_on(parts, sizes.where("count > 1"), ["block"])
+        blocks, crowded = blocks.union(parts.where("NOT divide").select(*blocks.columns)), parts.where("divide")
+    blocks = materialize(blocks.union(crowded.select(*blocks.columns)), "name-blocks")
+    a, b = (blocks.toDF("block", f"{side}_id", f"{side}_size", f"{side}_most") for side in "ab")
+    possible = _is_similar(F.least("a_most", "b_most"), F.col("a_size") + F.col("b_size"))
+    return a.join(b, "block").where((F.col("a_id") < F.col("b_id")) & possible).select("a_id", "b_id").distinct()
+
+
+def _is_similar(shared: Column, both_sizes: Column) -> Column:
+    return shared * MIN_SIMILARITY.denominator >= (both_sizes - shared) * MIN_SIMILARITY.numerator
+
+
+def _rarest_trigrams(members: DataFrame) -> DataFrame:
+    """For each block and name: how many trigrams it can ``spare``, and the ``rest`` that divisions may reach."""
+    filed = members.select("block", "name_id", F.explode("trigrams").alias("trigram"))
+    uses = filed.groupBy("block", "trigram").agg(F.count("*").alias("uses"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "trigram")))["trigram"]
+    listed = join_on(filed, uses, ["block", "trigram"]).groupBy("block", "name_id").agg(rarest_first.alias("rest"))
+    share = 1 - MIN_SIMILARITY
+    spare = F.expr(f"int(size(rest) * {share.numerator} div {share.denominator})")
+    listed = listed.withColumns({"size": F.size("rest"), "most_shared": F.size("rest"), "spare": spare})
+    # Names that run out of trigrams go on together on empty ones.
+    padded = F.concat("rest", F.array_repeat(F.lit(""), DIVISIONS))
+    return listed.withColumn("rest", F.slice(padded, 1, F.col("spare") + DIVISIONS))
+
+
+def _divided(members: DataFrame) -> DataFrame:
+    """File each name under every trigram that may be the next one it has in common with a similar name."""
+    return members.selectExpr("*", "posexplode(slice(rest, 1, spare + 1)) AS (skipped, trigram)").selectExpr(
+        "xxhash64(block, trigram) AS block",
+        "name_id",
+        "size",
+        "most_shared - skipped AS most_shared",
+        "slice(rest, skipped + 2, size(rest)) AS rest",
+        "spare - skipped AS spare",
     )
-    return members.where(is_plain).select("bucket", "name_id").union(divided)
 
 
 def _minhash_bands(trigram_hashes: pa.Array) -> pa.Array:

@@ -34,14 +34,13 @@ def account_links(hierarchy: DataFrame) -> DataFrame:
 def account_ancestry(hierarchy: DataFrame) -> DataFrame:
     """The top of each account's distributor chain, its depth, and whether it ends in a root, a gap or a ring."""
     accounts = materialize(account_links(hierarchy).drop("manager"), "accounts")
-    ending = F.when(F.isnull("parent_code"), "root").otherwise("unknown_parent").alias("ending")
-    tops = accounts.where(F.isnull("next")).select(F.col("node").alias("end"), ending)
-    return accounts.join(chain_ends(accounts).join(tops, "end"), "node", "left").select(
+    ending = F.when(F.isnull("parent_code"), "root").otherwise("unknown_parent")
+    return accounts.join(chain_ends(accounts, ending), "node", "left").select(
         F.col("node").alias("code"),
         "parent_code",
         F.col("end").alias("top_code"),
         F.col("hops").cast("int").alias("depth"),
-        F.coalesce("ending", F.lit("ring")).alias("ending"),
+        F.coalesce("about", F.lit("ring")).alias("ending"),
     )
 
 
@@ -49,8 +48,8 @@ def inherited_managers(hierarchy: DataFrame) -> DataFrame:
     """For each account without a complete manager, that of its nearest distributor who has one, if there is any."""
     accounts = materialize(account_links(hierarchy), "accounts")
     unmapped = F.isnull("manager")
-    ends = chain_ends(accounts.withColumn("next", F.when(unmapped, F.col("next"))))
-    found = ends.join(accounts.where(~unmapped).select(F.col("node").alias("end"), "manager.*"), "end")
+    ends = chain_ends(accounts.withColumn("next", F.when(unmapped, F.col("next"))), F.col("manager"))
+    found = ends.where(F.isnotnull("about")).select("node", "end", "hops", "about.*")
     return (
         accounts.where(unmapped)
         .join(found, "node", "left")

@@ -7,7 +7,7 @@ from gatetally.config import DEFAULT_CONFIG, ReportConfig
 from gatetally.functions.money import sum_money, total_amount
 from gatetally.operators.activity import all_entries, channel_entries, sum_activity
 from gatetally.operators.channels import order_channel, payment_channel
-from gatetally.operators.joins import join_on, repeat_rows
+from gatetally.operators.joins import join_on, repeat_rows_widely
 from gatetally.operators.ordered import exact_quantiles, sum_before, with_running
 from gatetally.storage.scratch import materialize
 
@@ -37,9 +37,8 @@ def amount_outliers(
     paid = join_on(payment_channel(payments, config), requests, ["order_id"]).where(F.col("amount") > fence)
     ordered = join_on(order_channel(orders, config), suspects, ["code"]).where(F.col("amount") > fence)
     columns = [F.col("row_no").alias("source_row_no"), "code", "amount", "q1", "q3"]
-    return ordered.select(F.lit(config.order_gateway).alias("channel"), *columns).unionByName(
-        repeat_rows(paid, "count").select(F.lit(config.payment_gateway).alias("channel"), *columns)
-    )
+    paid = repeat_rows_widely(paid.select(F.lit(config.payment_gateway).alias("channel"), *columns, "count"), "count")
+    return ordered.select(F.lit(config.order_gateway).alias("channel"), *columns).unionByName(paid)
 
 
 def audit_sample(payments: DataFrame, config: ReportConfig = DEFAULT_CONFIG, points: int = 200) -> DataFrame:

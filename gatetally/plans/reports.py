@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
 from gatetally.incremental.backfill import backfill
 from gatetally.operators import deduplication
-from gatetally.operators.report import report_date, undated_report
+from gatetally.operators.report import find_report_date, undated_report
 from gatetally.report_job import run_report
 from gatetally.sinks import reports
 from gatetally.sinks.tables import replace_table
 from gatetally.sources.feeds import HIERARCHY, ORDERS, PAYMENTS
-from gatetally.sources.sheets import conform_rows, invalid_sheets
+from gatetally.sources.sheets import conform_feeds, invalid_sheets
 from gatetally.sources.tables import Tables
 from gatetally.storage.scratch import job_folder, materialize
 
@@ -42,7 +42,7 @@ def configured_report(
 def publish_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the report as CSV under its date, and return what the published files hold."""
     tables = Tables(spark, data_dir)
-    day = report_date(tables.orders).first().report_date
+    day = find_report_date(tables.orders).report_date
     folder = job_folder(spark, output_dir, "published")
     return reports.publish_report(undated_report(*tables.report_inputs), folder, day)
 
@@ -54,8 +54,9 @@ def pooled_exports_report(spark: SparkSession, data_dir: str, output_dir: str |
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir, "pooled-report")
     replace_table(invalid_sheets(tables.sheets), f"{folder}/quarantine")
-    pooled = [conform_rows(tables.sheets, tables.sheet_rows, feed) for feed in (ORDERS, PAYMENTS, HIERARCHY)]
-    return replace_table(undated_report(*pooled, STRICT_KEYS), f"{folder}/report")
+    pooled = conform_feeds(tables.sheets, tables.sheet_rows)
+    report = undated_report(pooled[ORDERS], pooled[PAYMENTS], pooled[HIERARCHY], STRICT_KEYS)
+    return replace_table(report, f"{folder}/report")
 
 
 def deduplicated_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

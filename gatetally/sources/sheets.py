@@ -11,6 +11,7 @@ from gatetally.functions import coerce_amount, coerce_timestamp, has_status
 from gatetally.functions.money import TOTAL_TYPE
 from gatetally.operators.joins import join_on
 from gatetally.sources.feeds import FEEDS, HIERARCHY, ORDERS, PAYMENTS, amount_column, missing_fields
+from gatetally.storage.scratch import materialize
 
 
 def field_positions(feed: str) -> Column:
@@ -19,12 +20,12 @@ def field_positions(feed: str) -> Column:
     return F.expr(f"struct({positions}) AS positions")
 
 
-def field_values(feed: str, config: ReportConfig = DEFAULT_CONFIG) -> list[Column]:
+def field_values(feed: str, config: ReportConfig = DEFAULT_CONFIG, positions: str = "positions") -> list[Column]:
     """The fields of ``feed`` as text, picked from ``cells`` by ``positions``; null where a row is too short."""
-    values = {field.name: F.expr(f"try_element_at(cells, positions.{field.name})") for field in FEEDS[feed]}
+    values = {field.name: F.expr(f"try_element_at(cells, {positions}.{field.name})") for field in FEEDS[feed]}
     if feed == PAYMENTS:
         # An export without a gateway column comes from the payment gateway itself. A blank cell stays blank.
-        has_no_column = F.isnull("positions.pg_type")
+        has_no_column = F.isnull(f"{positions}.pg_type")
         values["pg_type"] = F.when(has_no_column, config.payment_gateway).otherwise(values["pg_type"])
     return [value.alias(name) for name, value in values.items()]
 
@@ -46,6 +47,17 @@ def conform_rows(sheets: DataFrame, rows: DataFrame, feed: str, config: ReportCo
     return rows.join(layouts, "sheet_id").select("sheet_id", "row_no", *field_values(feed, config))
 
 
+def conform_feeds(sheets: DataFrame, rows: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """:func:`conform_rows` for all feeds from one scan, stored so that later steps read only the fields they need."""
+    valid = sheets.where(F.col("feed").isin(*FEEDS) & (F.size(missing_fields()) == 0))
+    layouts = valid.select("sheet_id", "feed", *[field_positions(feed).alias(f"{feed}_at") for feed in FEEDS])
+    fields = [
+        F.when(F.col("feed") == feed, F.struct(*field_values(feed, config, f"{feed}_at"))).alias(feed) for feed in FEEDS
+    ]
+    stored = materialize(rows.join(layouts, "sheet_id").select("feed", "sheet_id", "row_no", *fields), "sheet-fields")
+    return {feed: stored.where(F.col("feed") == feed).select("sheet_id", "row_no", f"{feed}.*") for feed in FEEDS}
+
+
 def order_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     """The orders of all valid sheets, with typed amounts and times."""
     typed = {"amount": coerce_amount("amount"), "added_at": coerce_timestamp("added_at")}

@@ -6,7 +6,7 @@ import string
 
 import pytest
 
-from gatetally.operators.names import name_variants, similar_names
+from gatetally.operators.names import candidate_pairs, described_names, name_variants, similar_names
 from gatetally.plans import audits, audits_sql, outlets
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql, tuples
 from tests.support.tables import frame, order, payment, write_tables
@@ -52,6 +52,12 @@ def test_similar_names_within_a_chain(spark, max_plain_bucket):
     assert_finds_similar_pairs(similar_names(orders_of(spark, names * 2), max_plain_bucket), names)
 
 
+def test_candidates_among_the_outlets_of_a_chain_grow_about_linearly(spark):
+    names = [f"Super Mart Outlet {number:07}" for number in random.Random(9).sample(range(10**7), 20_000)]
+    fewer, more = (candidate_pairs(described_names(orders_of(spark, names[:size]))).count() for size in (5000, 20_000))
+    assert more < 6 * fewer and more < 10 * len(names)
+
+
 def test_similar_names_in_the_sample(spark, samples):
     names = run_sql(samples / "sf0.01", "SELECT DISTINCT retailer FROM gateway_orders")["retailer"].to_pylist()
     assert_finds_similar_pairs(outlets.similar_retailer_names(spark, str(samples / "sf0.01")), names)

@@ -4,12 +4,15 @@ import itertools
 import math
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gatetally.cli import jobs
 from gatetally.operators import joins
+from gatetally.operators.graphs import chain_ends
 from gatetally.operators.joins import join_on, salted_left_join
+from gatetally.operators.managers import ticket_quantiles
 from gatetally.operators.ordered import (
     SLICE,
     count_before,
@@ -20,6 +23,7 @@ from gatetally.operators.ordered import (
     with_running,
 )
 from gatetally.operators.report import undated_report
+from gatetally.operators.screening import amount_outliers
 from gatetally.plans import outlets
 from tests.support.compare import assert_matches_sql, assert_rows, tuples
 from tests.support.session import final_plan, settings
@@ -27,6 +31,7 @@ from tests.support.stated import STATED
 from tests.support.tables import account, frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NOT_ADAPTIVE = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -76,15 +81,37 @@ def test_adaptive_execution_splits_a_join_with_an_aggregate(spark):
         assert "skew=true" in final_plan(joined.agg(F.sum("count"), F.sum("id")))
 
 
-def test_report_does_not_spell_out_a_key_that_is_crowded_on_both_sides(spark):
-    size = 100_000
+def crowded_on_both_sides(spark, size: int):
     common = {"amount": F.lit("1"), "request_no": F.lit("R"), "order_id": F.lit("R"), "code": F.lit("C1")}
     rows = spark.range(size).toDF("row_no").withColumns({**common, "retailer": (F.col("row_no") % 7).cast("string")})
-    orders = rows.withColumns({"status": F.lit("captured"), "pg_type": F.lit("PG-2")})
-    payments = rows.withColumns({"status": F.lit("accepted"), "pg_type": F.lit("PG-5")})
-    report = undated_report(orders, payments, frame(spark, "account_hierarchy", [account("C1")] * 1000))
-    detail = report.where("row_kind = 'detail'").select("pg2_amount", "pg5_amount", "total_outlets")
+    orders = rows.withColumns({"status": F.lit("captured"), "pg_type": F.lit("PG-2")}).drop("order_id")
+    return orders, rows.withColumns({"status": F.lit("accepted"), "pg_type": F.lit("PG-5")}).drop("code")
+
+
+def test_sums_and_quantiles_do_not_spell_out_a_key_that_is_crowded_on_both_sides(spark):
+    size = 100_000
+    inputs = *crowded_on_both_sides(spark, size), frame(spark, "account_hierarchy", [account("C1")] * 1000)
+    detail = undated_report(*inputs).where("row_kind = 'detail'").select("pg2_amount", "pg5_amount", "total_outlets")
     assert_rows(detail, [(size * 1000, size * size * 1000, 7)])
+    quantiles = ticket_quantiles(*inputs).select("channel", "entries", "p99")
+    assert_rows(quantiles, [("PG-2", size * 1000, 1), ("PG-5", size * size * 1000, 1)])
+
+
+def test_copies_of_an_outlier_are_made_in_many_tasks(spark):
+    orders, payments = crowded_on_both_sides(spark, 200_000)
+    payments = payments.withColumn("amount", F.expr("if(row_no = 0, '900', amount)"))
+    with settings(spark, NOT_ADAPTIVE):
+        flagged = amount_outliers(orders, payments)
+        per_task = [count for _, count in flagged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200_000 and max(per_task) < 100_000
+
+
+def test_network_under_one_distributor_is_walked_in_many_tasks(spark):
+    links = spark.range(200_000).selectExpr("id AS node", "if(id = 0, NULL, least(id - 1, 1)) AS next")
+    with settings(spark, NOT_ADAPTIVE):
+        ends = chain_ends(links, F.lit("top")).where("hops = 2")
+    per_file = [pq.read_metadata(path.removeprefix("file://")).num_rows for path in ends.inputFiles()]
+    assert ends.count() == 199_998 and max(per_file) < 100_000
 
 
 def test_top_outlets_are_limited_before_the_shuffle(spark, messy_dir):
