@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatetally.operators import audits, deduplication, orphans, screening, sketches, spelling
+from gatetally.operators import audits, clearing, deduplication, orphans, screening, sketches, spelling
+from gatetally.operators.summaries import zero_fill
+from gatetally.sinks.tables import replace_table
 from gatetally.sources.tables import Tables
+from gatetally.storage.scratch import job_folder
 
 
 def unmatched_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +65,16 @@ def orphan_payment_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans.orphan_candidates(tables.payments, tables.orders)
 
 
+def clear_unmatched_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pair payments that found no order with unpaid requests; store the pairs and what stays open on both sides."""
+    tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir, "clearing")
+    loose, unpaid, pairs = clearing.clear_payments(tables.payments, tables.orders)
+    pairs = replace_table(pairs, f"{folder}/pairs")
+    replace_table(loose.join(pairs, "row_no", "left_anti"), f"{folder}/open_payments")
+    replace_table(unpaid.join(pairs, "request_no", "left_anti"), f"{folder}/open_requests")
+    return zero_fill(loose.drop("received_at"), ["amount"]).join(pairs, "row_no", "left")
+
+
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and payments that are far larger than is usual for their account."""
     return screening.amount_outliers(*Tables(spark, data_dir).transactions)
