@@ -1,3 +1,4 @@
+import re
 from contextlib import contextmanager
 from unittest import mock
 
@@ -35,6 +36,27 @@ def stopped_at_commit(number, after_marker=False):
         yield
 
 
+@contextmanager
+def plans_run(spark):
+    """Gather, as text, the physical plans of the queries that a block runs."""
+    status, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = status.executionsList(max(status.executionsCount() - 200, 0), 200)
+        return [recent.apply(index) for index in range(recent.size())]
+
+    last_before = max((each.executionId() for each in executions()), default=-1)
+    yield plans
+    plans += [each.physicalPlanDescription() for each in executions() if each.executionId() > last_before]
+
+
+def scans_of(plans, table: str) -> list[str]:
+    """The description of each scan of the files whose path holds ``table``."""
+    nodes = (node for plan in plans for node in plan.split("\n\n"))
+    return [node for node in nodes if re.search(rf"^Location: .*{table}", node, re.MULTILINE)]
+
+
 def final_plan(rows) -> str:
     """Run a DataFrame and return the plan that adaptive execution ended up with."""
     rows.collect()
