@@ -18,9 +18,9 @@ from gatetally.llm.page_tree import ADVERT_LABELS, RUN, Node, parse_page
 # Elements, and words in a class, id or role, that mark the furniture of a page.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_LABELS = ADVERT_LABELS | frozenset(
-    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer "
-    "header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies reply share "
-    "sidebar social subscribe widget".split()
+    "alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "copyright dialog foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination "
+    "popup recommended related replies reply respond share sidebar signup social subscribe toolbar widget".split()
 )
 # Words that mark a header as the article's own.
 CONTENT_LABELS = frozenset("article entry post story".split())
@@ -108,8 +108,8 @@ def _companions(nodes: list[Node], best: Node) -> set[Node]:
     headlines = [node for node in nodes[: nodes.index(best)] if node.tag == "h1" and node in beside and not node.links]
     if any(node.tag == "h1" for node in inside):
         headlines = []
-    sections = [node for node in nodes if node.parent is best.parent and node.tag == best.tag == "section"]
-    return {*headlines[-1:], *(node for node in sections if node.labels == best.labels)}
+    alike = [node for node in nodes if (node.parent, node.tag, node.labels) == (best.parent, best.tag, best.labels)]
+    return {*headlines[-1:], *(alike if best.labels or best.tag == "section" else ())}
 
 
 def _without_furniture(nodes: list[Node]) -> list[Node]:
@@ -120,9 +120,13 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
             if node.tag == tag or node in holders:
                 holders.update((node, node.parent))
     in_article = _subtrees(nodes, lambda node: node.tag in ("article", "main"))
+    in_story = _subtrees(nodes, lambda node: node.tag == "article" and node in holds_headline)
 
     def is_furniture(node: Node) -> bool:
         marks = (node.labels & FURNITURE_LABELS) | ({node.tag} & FURNITURE_TAGS)
+        # By the HTML standard, an article within the one that has the headline is a comment on it.
+        if node.tag == "article" and node.parent in in_story and node not in holds_headline:
+            return True
         if not marks or node in holds_main:
             return False
         if marks == {"header"} and node in holds_headline and (node in in_article or node.labels & CONTENT_LABELS):

@@ -30,6 +30,9 @@ LAYOUTS = {
     f"<section><p>{PROSE[3]}</section></div><div>{LINKS}</div>",
     "two columns": f"<div><h1>Headline</h1><p>{PROSE[0]}<p>{PROSE[1]}</div><div>{LINKS}</div>"
     f"<div><div><p>{PROSE[2]}<p>{PROSE[3]}</div></div><div>Copyright</div>",
+    "parts of one class": f'<div class="part"><h1>Headline</h1><p>{PROSE[0]}<p>{PROSE[1]}<p>{PROSE[2]}</div>'
+    f'<div class="x7">Buy now</div><div class="part"><p>{PROSE[3]}</div>',
+    "nested comments": f"<article>{STORY}<section><article>{CHATTER}</article></section></article>",
     "wrapped": f'<form><div class="with-sidebar"><div>{STORY}</div><div class="sidebar">About us</div></div></form>',
     "line breaks": f"<div>{LINKS}</div><div>Headline<br>{'<br><br>'.join(PROSE)}</div><div>Copyright</div>",
     "deep": "<div>" * 5000 + STORY,
