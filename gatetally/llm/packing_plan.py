@@ -22,8 +22,8 @@ TOLERANCES = np.geomspace(0.02, 0.0002, 24)
 UPDATES_PER_PRICING = 40
 # Configurations that supply less than this share of each of their lengths leave the pool.
 NEGLIGIBLE_SHARE = 0.002
-# The fractions from which an amount is rounded up; each is tried.
-ROUND_UP_FROM = (1.0, 0.75, 0.5)
+# The fractions from which an amount is rounded up. Each is tried, and the first with the fewest sequences wins.
+ROUND_UP_FROM = (0.02, 0.5, 0.75, 1.0)
 _MAX_EXPONENT = 50
 _ROOMS_PER_STEP = 128
 

@@ -1,9 +1,13 @@
 """Small corpora for the tests. All texts are made up."""
 
+import os
 import random
 import re
 
 import pyarrow as pa
+from tokenizers import Tokenizer
+
+from gatetally.llm.packing import DEFAULT_TOKENIZER
 
 # Names that the operators use for their own intermediate and result columns.
 CLASHING_NAMES = ("doc", "key", "line", "block", "score", "rank", "count", "n_words", "removed", "odd.name")
@@ -28,5 +32,9 @@ def words(rng: random.Random, count: int, vocabulary: int = 10**6) -> list[str]:
     return [f"w{rng.randrange(vocabulary)}" for _ in range(count)]
 
 
+def plain_tokenizer(name: str = DEFAULT_TOKENIZER) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
 def ascii_lower(text: str | None) -> str:
     return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")

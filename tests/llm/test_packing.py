@@ -1,10 +1,8 @@
 """Tokenizing, planning and packing: exact round trips, and plans near the lower bound."""
 
 import math
-import os
 import random
 from collections import Counter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +15,15 @@ from gatetally.llm import tokenization
 from gatetally.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, pack_pieces, token_pieces
 from gatetally.llm.packing_plan import best_configurations, best_fit, plan_sequences
 from gatetally.llm.tokenization import Encoder
-from tests.llm.support import documents, table, with_clashing_columns, words
+from tests.llm.support import documents, plain_tokenizer, table, with_clashing_columns, words
 from tests.support.compare import assert_rows, tuples
 
 FRAGMENTS = [*" \n\t\r\x1c\xa0 .,'<|>-7aZsé語😀", "  ", "'ll", "word", "дом", "<|endoftext|>"]
 
 
 def load(name: str = DEFAULT_TOKENIZER) -> tuple[Encoder, Tokenizer]:
-    definition = Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
-    return Encoder(definition), Tokenizer.from_str(definition)
+    tokenizer = plain_tokenizer(name)
+    return Encoder(tokenizer.to_str()), tokenizer
 
 
 @pytest.fixture(scope="module")

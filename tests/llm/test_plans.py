@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from gatetally.llm import plans, plans_sql
-from tests.llm.test_packing import load
+from tests.llm.support import plain_tokenizer
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql, tuples
 
 
@@ -51,7 +51,7 @@ def test_page_texts_are_the_articles(spark, samples):
 
 
 def test_packed_pieces_have_the_checksums_of_their_tokens(spark, samples):
-    tokenizer = load()[1]
+    tokenizer = plain_tokenizer()
     texts = tuples(run_sql(samples / "sf0.001", "SELECT doc_id, text FROM documents"))
     encodings = {doc_id: tokenizer.encode(text, add_special_tokens=False) for doc_id, text in texts}
     ids = {doc_id: np.array([*encoding.ids, 0], "<u4") for doc_id, encoding in encodings.items()}
