@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gatetally.llm.columns import as_spans, covered_positions, document_key, fingerprint
 from gatetally.llm.suffix_array import suffix_array
-from gatetally.operators.joins import join_on
+from gatetally.operators.joins import MAX_BROADCAST_ROWS, join_on
 from gatetally.operators.ordered import max_before, with_running
 from gatetally.storage.scratch import materialize, scratch_scope
 
@@ -46,7 +46,9 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Dat
         runs = _shortest_runs(firsts, min_chars).join(suffix_array(firsts), ["sequence", "position"])
         repeats = copies.unionByName(_later_occurrences(runs)).groupBy("key")
         removals = keep(repeats.agg(covered_positions("line", "depth").alias("removed")), "removed-lines")
-    return _without_lines(docs, removals)
+    # Lists of line numbers compress so well that their stored size says little, so they are counted.
+    is_small = (removals.agg(F.sum(F.size("removed"))).first()[0] or 0) <= MAX_BROADCAST_ROWS
+    return _without_lines(docs, removals.hint("broadcast" if is_small else "merge"))
 
 
 def _recurring_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
