@@ -5,6 +5,8 @@ of A are cut into blocks of bounded size, with similar documents together. A til
 computed only for rows that the bounds derived from set sizes leave, and returns links per row instead of pairs.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from gatetally.session import task_count
 from gatetally.storage.scratch import materialize, scratch_scope
 
 ROWS_PER_BLOCK = 1024
+_MIN_ROWS_PER_BLOCK = 64
 # A longer document takes the room of several rows in its block.
 _SHINGLES_PER_ROW = 512
 
@@ -69,12 +72,13 @@ def _placed_patterns(candidates: DataFrame, min_percent: int, rows_per_block: in
     patterns = candidates.groupBy("pattern", "anchor", "n_shingles", linked_within).agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
-    room = F.greatest(F.col("n_shingles"), F.lit(_SHINGLES_PER_ROW))
-    n_blocks = F.ceil(F.sum(room) / (rows_per_block * _SHINGLES_PER_ROW)).alias("n_blocks")
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
-    return join_on(patterns, patterns.groupBy("anchor").agg(n_blocks), ["anchor"]).select(
-        "pattern", "doc_id", "copies", "linked_within", block.alias("block")
-    )
+    room = F.sum(F.greatest(F.col("n_shingles"), F.lit(_SHINGLES_PER_ROW))) / _SHINGLES_PER_ROW
+    anchors = patterns.groupBy("anchor").agg(room.alias("room"))
+    # Large blocks copy the fewest rows, but the product must still fall into enough tiles to occupy every task.
+    pairs_per_task = (anchors.agg(F.sum(F.col("room") ** 2 / 2)).first()[0] or 0) / task_count(candidates.sparkSession)
+    block_rows = min(max(math.isqrt(int(pairs_per_task / 2)), _MIN_ROWS_PER_BLOCK), rows_per_block)
+    block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("room") / block_rows))).alias("block")
+    return join_on(patterns, anchors, ["anchor"]).select("pattern", "doc_id", "copies", "linked_within", block)
 
 
 def _meetings(matrix: DataFrame, min_percent: int) -> DataFrame:
