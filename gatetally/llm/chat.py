@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.functions.columns import ColumnOrName, as_column
+from gatetally.llm.columns import computed_once, utf8
 
 PART_FIELDS = {
     "type": "string",
@@ -151,9 +152,7 @@ def read_spans(formatted: ColumnOrName, spans: ColumnOrName) -> Column:
         start, length = (span["start"] + 1).cast("int"), span["length"].cast("int")
         return unescape(F.substring(encoded, start, length).cast("string"))
 
-    # Passing the bytes through a one-element array encodes the text once, not once per span.
-    once = F.array(as_column(formatted).cast("binary"))
-    return F.flatten(F.transform(once, lambda encoded: F.transform(spans, lambda span: cut(encoded, span))))
+    return computed_once(utf8(formatted), lambda encoded: F.transform(spans, lambda span: cut(encoded, span)))
 
 
 def _piece(kind: str, content: Column, uri: Column | None = None, tokens: Column | int = 0) -> Column:

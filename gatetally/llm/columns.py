@@ -1,5 +1,7 @@
 """Column expressions that several corpus operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def fingerprint(value: ColumnOrName) -> Column:
     return F.struct(F.xxhash64(value).alias("high"), F.xxhash64(F.lit(1), value).alias("low"))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, although ``use`` reads it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def covered_positions(start: ColumnOrName, length: ColumnOrName) -> Column:
     """Aggregate: the sorted positions that lie in any of the group's spans."""
     positions = F.sequence(start, as_column(start) + as_column(length) - 1)

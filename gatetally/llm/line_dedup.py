@@ -5,10 +5,10 @@ All occurrences of a run of ``depth`` lines are neighbours in the suffix array:
 prefixes are ``depth`` or more. The earliest of each interval stays. The others overlap to form the maximal repeats.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatetally.llm.columns import as_spans, covered_positions, document_key, fingerprint
+from gatetally.llm.columns import as_spans, computed_once, covered_positions, document_key, fingerprint
 from gatetally.llm.suffix_array import suffix_array
 from gatetally.operators.joins import MAX_BROADCAST_ROWS, join_on
 from gatetally.operators.ordered import max_before, with_running
@@ -102,12 +102,16 @@ def _later_occurrences(runs: DataFrame) -> DataFrame:
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
     marked = docs.select(F.struct("*").alias("doc"), document_key().alias("key")).join(removals, "key", "left")
-    marked = marked.withColumn("lines", F.when(F.isnotnull("removed"), F.split("doc.text", _LINE_START)))
-    kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), line -> lines[line])")
+
+    def kept(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+
+    shortened = computed_once(F.split("doc.text", _LINE_START), kept)
     removed = F.coalesce("removed", F.array())
     doc = (
         F.col("doc")
-        .withField("text", F.when(F.isnull("removed"), F.col("doc.text")).otherwise(F.array_join(kept, "\n")))
+        .withField("text", F.when(F.isnull("removed"), F.col("doc.text")).otherwise(shortened))
         .withField("n_removed_lines", F.size(removed).cast("long"))
         .withField("removed_runs", as_spans(removed))
     )
