@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from gatetally.llm.arrays import lists, owners, pack, tally, text_slices, unpack
+from gatetally.llm.arrays import lists, offsets_of, owners, pack, tally, text_slices, unpack
 from gatetally.llm.char_ngrams import NgramHasher
 from gatetally.llm.columns import utf8
 from gatetally.operators.joins import broadcast_if_small
@@ -106,19 +106,28 @@ def _by_bucket(features: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def _log_count_ratios(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The buckets whose n-grams tell the classes apart, and their smoothed naive Bayes log-count ratios."""
-    schema = "part long, features binary, clean binary, toxic binary"
-    counts = rows.mapInArrow(_count_texts, schema).groupBy("part").applyInArrow(_add_counts, schema).toArrow()
-    features, clean, toxic = (unpack(column, np.int64)[0] for column in counts.sort_by("part").columns[1:])
-    if not (clean.any() and toxic.any()):
-        return features[:0], np.zeros(0)
-    share = toxic.sum() / (toxic.sum() + clean.sum())
-    ratios = np.log1p(toxic / share) - np.log1p(clean / (1 - share))
-    statistic = 2 * sum(
-        seen * np.log(np.maximum(seen, 1) / (expected * (clean + toxic)))
-        for seen, expected in ((toxic, share), (clean, 1 - share))
-    )
-    telling = (np.abs(ratios) >= MIN_LOG_RATIO) & (statistic >= MIN_G_STATISTIC)
-    return features[telling], ratios[telling]
+    schema = "part long, features binary, clean binary, n_clean long, toxic binary, n_toxic long"
+    counts = rows.mapInArrow(_count_texts, schema).groupBy("part").applyInArrow(_add_counts, schema)
+    toxic_share = F.try_divide(F.sum("n_toxic"), F.sum("n_clean") + F.sum("n_toxic"))
+    counts, measured = materialize_measured(counts, "ngram-counts", share=toxic_share)
+    if measured["share"] in (None, 0, 1):
+        return np.zeros(0, np.int64), np.zeros(0)
+    telling = counts.mapInArrow(partial(_telling, share=measured["share"]), "feature long, ratio double").toArrow()
+    features, ratios = telling.sort_by("feature").columns
+    return features.to_numpy(), ratios.to_numpy()
+
+
+def _telling(batches: Iterable[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
+    """The buckets whose share of toxic texts clearly differs from the ``share`` over all buckets."""
+    for batch in batches:
+        features, clean, toxic = (unpack(batch[name], np.int64)[0] for name in ("features", "clean", "toxic"))
+        ratios = np.log1p(toxic / share) - np.log1p(clean / (1 - share))
+        statistic = 2 * sum(
+            seen * np.log(np.maximum(seen, 1) / (expected * (clean + toxic)))
+            for seen, expected in ((toxic, share), (clean, 1 - share))
+        )
+        telling = (np.abs(ratios) >= MIN_LOG_RATIO) & (statistic >= MIN_G_STATISTIC)
+        yield pa.record_batch([features[telling], ratios[telling]], ["feature", "ratio"])
 
 
 def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,8 +151,10 @@ def _add_counts(rows: pa.Table) -> pa.Table:
 def _count_rows(features: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> pa.RecordBatch:
     """Counts of ascending buckets as one row per range of buckets, so that many tasks can add them up."""
     parts, sizes = tally(features >> _RANGE_BITS)
-    columns = [pack(values.astype(np.int64), sizes) for values in (features, clean, toxic)]
-    return pa.record_batch([parts, *columns], ["part", "features", "clean", "toxic"])
+    columns = {"part": parts, "features": pack(features, sizes)}
+    for name, counts in {"clean": clean.astype(np.int64), "toxic": toxic.astype(np.int64)}.items():
+        columns |= {name: pack(counts, sizes), f"n_{name}": np.add.reduceat(counts, offsets_of(sizes)[:-1])}
+    return pa.record_batch(columns)
 
 
 def _scaled(batches: Iterable[pa.RecordBatch], features: np.ndarray, ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
