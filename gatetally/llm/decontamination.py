@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from gatetally.llm.arrays import tally, text_slices
 from gatetally.llm.bloom import BloomFilter
 from gatetally.llm.columns import as_spans, covered_positions, document_key, utf8
+from gatetally.llm.transfer import in_small_batches
 from gatetally.llm.words import BETWEEN_PUNCTUATION, Words
 from gatetally.operators.joins import broadcast_if_small, join_on
 from gatetally.storage.scratch import materialize, materialize_measured, scratch_scope
@@ -47,7 +48,7 @@ def find_contamination(
     """
     if min(window_words, shingle_words) < 1:
         raise ValueError("window_words and shingle_words must be positive")
-    texts = docs.select(document_key().alias("key"), utf8("text").alias("text"))
+    texts = in_small_batches(docs).select(document_key().alias("key"), utf8("text").alias("text"))
     with scratch_scope(docs.sparkSession) as keep:
         windows, measured = materialize_measured(
             _windows(benchmark, window_words, shingle_words),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gatetally.llm.columns import utf8
 from gatetally.llm.page_tree import ADVERT_LABELS, RUN, Node, parse_page
+from gatetally.llm.transfer import in_small_batches
 
 # Elements, and words in a class, id or role, that mark the furniture of a page.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -42,7 +43,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(html: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py().decode(errors="replace")) for page in html], pa.string())
 
-    return pages.withColumn("text", extract(utf8("html")))
+    return in_small_batches(pages).withColumn("text", extract(utf8("html")))
 
 
 def main_text(html: str) -> str:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gatetally.llm.arrays import offsets_of, text_slices
 from gatetally.llm.char_ngrams import NgramHasher
 from gatetally.llm.columns import utf8
+from gatetally.llm.transfer import in_small_batches
 from gatetally.session import task_count
 from gatetally.storage.scratch import materialize, scratch_scope
 
@@ -135,7 +136,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             languages, scores = model.predict(_vectors(hasher, batch))
             yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["lang_pred", "score"])
 
-    found = docs.select(F.struct("*").alias("doc"), identify(_lettered_text()).alias("found"))
+    found = in_small_batches(docs).select(F.struct("*").alias("doc"), identify(_lettered_text()).alias("found"))
     doc = F.col("doc").withField("lang_pred", F.col("found.lang_pred")).withField("score", F.col("found.score"))
     return found.select(doc.alias("doc")).select("doc.*")
 

@@ -14,13 +14,14 @@ from gatetally.llm.arrays import offsets_of, owners, pack, ranges, text_slices
 from gatetally.llm.columns import utf8
 from gatetally.llm.packing_plan import Configuration, plan_sequences
 from gatetally.llm.tokenization import Encoder
+from gatetally.llm.transfer import in_small_batches
 from gatetally.operators.ordered import count_before, with_running
 from gatetally.storage.scratch import materialize, scratch_scope
 
 SEQUENCE_LENGTH = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Larger slices have fewer distinct words for their size.
-_SLICE_BYTES = 2 * 2**20
+_SLICE_BYTES = 3 * 2**20
 _SLOT_COLUMNS = ("length", "first_rank", "n_pieces", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -53,7 +54,7 @@ def token_pieces(
             columns = [batch["doc_id"].take(doc), piece.astype(np.int32), ends - lengths, lengths, ids]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from gatetally.llm.transfer import in_small_batches
+
 _BATCH_ROWS = 1024
 _BATCH_BYTES = 8 * 2**20
 
@@ -27,7 +29,7 @@ def map_rows(
         if pending:
             yield pa.record_batch(list(zip(*pending)), schema=schema)
 
-    return rows.mapInArrow(run, from_arrow_schema(schema))
+    return in_small_batches(rows).mapInArrow(run, from_arrow_schema(schema))
 
 
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

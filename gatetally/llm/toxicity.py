@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from gatetally.llm.arrays import lists, offsets_of, owners, pack, tally, text_slices, unpack
 from gatetally.llm.char_ngrams import NgramHasher
 from gatetally.llm.columns import utf8
+from gatetally.llm.transfer import in_small_batches
 from gatetally.operators.joins import broadcast_if_small
 from gatetally.storage.scratch import materialize, materialize_measured, scratch_scope
 
@@ -58,6 +59,7 @@ def train_toxicity(examples: DataFrame, penalty: float = 1.0, max_iterations: in
     tells the classes apart, as with one class or no rows, every text gets the smoothed share of toxic rows.
     ``penalty`` weighs the elastic net against the summed loss of all rows.
     """
+    examples = in_small_batches(examples)
     rows = examples.select(utf8("text").alias("text"), F.col("toxic").try_cast("double").alias("label"))
     with scratch_scope(examples.sparkSession):
         # Written first, so that the shuffle of a join with labels is freed before the next one begins.
@@ -89,7 +91,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             log_odds = model.intercept + np.bincount(owners(found.lengths), weights[found.features], len(batch))
             yield pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
-    return docs.withColumn("score", score(utf8("text")))
+    return in_small_batches(docs).withColumn("score", score(utf8("text")))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
