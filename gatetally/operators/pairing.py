@@ -55,19 +55,30 @@ def pair_closest(
 
 
 def _sliced(items: DataFrame, instants_per_slice: int, shift: int) -> DataFrame:
-    """The items of keys that have both sides, by ``group`` and ``slice``; ``at_edge`` marks a slice's cut ends."""
-    sides = items.groupBy("key").agg(F.min(F.when(F.col("is_left"), F.col("id"))).alias("group"), F.bool_and("is_left"))
-    two_sided = sides.toDF("key", "group", "all_left").where("group IS NOT NULL AND NOT all_left")
-    items = join_on(items, two_sided, ["key"]).select("group", "time", "is_left", "id")
-    instants = with_running(items.select("group", "time").distinct(), ["group"], ["time"], rank=count_before())
-    place = f"(rank + {shift}) % {instants_per_slice}"
-    instants = instants.selectExpr(
+    """The items of keys that have both sides, by ``group`` and ``slice``.
+
+    ``at_edge`` marks a slice's cut ends, and ``gap_before`` and ``gap_after`` reach the nearest item of the other side.
+    """
+    first_left = F.min(F.when(F.col("is_left"), F.col("id")))
+    sides = items.groupBy("key").agg(first_left.alias("group"), F.bool_and("is_left").alias("all_left"))
+    items = join_on(items, sides.where("group IS NOT NULL AND NOT all_left"), ["key"])
+    instants = items.groupBy("group", "time").agg(
+        F.expr("max(if(is_left, time, NULL)) AS left"), F.expr("max(if(is_left, NULL, time)) AS right")
+    )
+    later = {"left_after": min_before("left"), "right_after": min_before("right")}
+    earlier = {"left_before": max_before("left"), "right_before": max_before("right"), "rank": count_before()}
+    instants = with_running(instants, ["group"], [F.desc("time")], **later)
+    instants = with_running(instants, ["group"], ["time"], **earlier)
+    return join_on(items, instants, ["group", "time"]).selectExpr(
         "group",
-        "time",
         f"(rank + {shift}) div {instants_per_slice} AS slice",
-        f"rank > 0 AND {place} IN (0, {instants_per_slice - 1}) AS at_edge",
+        f"rank > 0 AND (rank + {shift}) % {instants_per_slice} IN (0, {instants_per_slice - 1}) AS at_edge",
+        "time",
+        "is_left",
+        "id",
+        "time - if(is_left, right_before, left_before) AS gap_before",
+        "if(is_left, right_after, left_after) - time AS gap_after",
     )
-    return join_on(items, instants, ["group", "time"])
 
 
 @dataclass(eq=False)
@@ -78,6 +89,8 @@ class _Instant:
     lefts: deque = field(default_factory=deque)
     rights: deque = field(default_factory=deque)
     undecided: bool = False
+    gap_before: float = math.inf
+    gap_after: float = math.inf
     before: "_Instant | None" = None
     after: "_Instant | None" = None
 
@@ -87,12 +100,15 @@ def _pair_slice(rows: pa.Table, max_gap: float) -> pa.Table:
     outcomes, instants = [], []
     ordered = rows.sort_by([("time", "ascending"), ("id", "ascending")]).to_pylist()
     for time, members in groupby(ordered, itemgetter("time")):
-        instant = _Instant(time)
+        instant, by_side = _Instant(time), {}
         for member in members:
             (instant.lefts if member["is_left"] else instant.rights).append(member["id"])
-            instant.undecided = member["at_edge"]
+            by_side[member["is_left"]] = member
         while instant.lefts and instant.rights:
             outcomes.append((instant.lefts.popleft(), instant.rights.popleft()))
+        side = by_side[bool(instant.lefts)]
+        instant.undecided = side["at_edge"]
+        instant.gap_before, instant.gap_after = side["gap_before"] or math.inf, side["gap_after"] or math.inf
         if instant.lefts or instant.rights or instant.undecided:
             instants.append(instant)
     outcomes += _pair_neighbours(instants, max_gap)
@@ -110,8 +126,8 @@ def _pair_neighbours(instants: list[_Instant], max_gap: float) -> Iterator[tuple
 
     def offer(*starts: _Instant | None) -> None:
         for start in starts:
-            if start and start.after and start.after.time - start.time <= max_gap:
-                heapq.heappush(offers, (_priority(start), start.time))
+            if start and start.after and (priority := _priority(start)) and priority[0] <= max_gap:
+                heapq.heappush(offers, (priority, start.time))
 
     offer(*instants)
     while offers:
@@ -122,7 +138,7 @@ def _pair_neighbours(instants: list[_Instant], max_gap: float) -> Iterator[tuple
         if earlier.undecided != later.undecided:
             earlier.undecided = later.undecided = True
             offer(earlier.before, later)
-        elif not earlier.undecided and math.isfinite(priority[1]):
+        else:
             yield (earlier.lefts or later.lefts).popleft(), (earlier.rights or later.rights).popleft()
             previous = earlier.before
             for instant in (earlier, later):
@@ -131,11 +147,19 @@ def _pair_neighbours(instants: list[_Instant], max_gap: float) -> Iterator[tuple
             offer(previous, earlier, later)
 
 
-def _priority(earlier: _Instant) -> tuple:
-    """The gap to the next instant and the ids of their best pair. Without one, it ranks after all pairs of that gap."""
+def _priority(earlier: _Instant) -> tuple | None:
+    """When, at the soonest, an instant and the next one matter to each other: a gap and the ids of their best pair.
+
+    Without a pair between them, one that is decided can only find a partner beyond the undecided one.
+    """
     later = earlier.after
     lefts, rights = earlier.lefts or later.lefts, earlier.rights or later.rights
-    return (later.time - earlier.time, *((lefts[0], rights[0]) if lefts and rights else (math.inf, math.inf)))
+    if earlier.undecided and later.undecided:
+        return None
+    if lefts and rights:
+        return later.time - earlier.time, lefts[0], rights[0]
+    gap = later.gap_before if earlier.undecided else earlier.gap_after if later.undecided else math.inf
+    return (gap,) if gap < math.inf else None
 
 
 def _unlink(instant: _Instant) -> None:

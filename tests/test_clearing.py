@@ -29,6 +29,8 @@ def test_pairs_do_not_depend_on_the_slices(spark, max_gap, instants_per_slice):
     items = [(key, rng.randrange(span), rng.random() < share) for key, (span, share) in [*shapes.items()] * 120]
     rng.shuffle(items)
     items += [("chain", time, time % 2 == 0) for time in range(41)]
+    # The closest pairs lie at the far end of a run of one side that fills several slices.
+    items += [("long run", time, True) for time in range(100)] + [("long run", time, False) for time in (102, 900)]
     items = [(*item, number) for number, item in enumerate(items)]
     rows = spark.createDataFrame(items, "key string, time long, is_left boolean, id long")
     assert_rows(pair_closest(rows, max_gap, instants_per_slice), accept_in_order(items, max_gap))
