@@ -3,18 +3,21 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
 the columns that they were given. ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``. Stages
 hand over through Parquet in the shared checkpoint folder, so a lost executor costs only tasks of the current stage.
-No stage drops a row for having a null or empty text or no id, and no rows give no rows.
+No stage drops a row for having a null or empty text or no id, and no rows give no rows. The stages that work in
+Python first have the executors release the heap that earlier stages left idle.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatetally.llm import decontamination, jaccard, line_dedup, plans, toxicity
+from gatetally.llm.transfer import release_idle_heap
 from gatetally.storage.scratch import materialize, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, trained on the folder's labelled documents, rejects."""
+    release_idle_heap(spark)
     return toxicity.drop_toxic(docs, plans.toxicity_model(spark, sf_dir))
 
 
@@ -31,16 +34,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and one of the rows that share an id."""
+    release_idle_heap(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more repeats the benchmark."""
+    release_idle_heap(spark)
     return decontamination.drop_contaminated(docs, plans.read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and return where each of their pieces lies in the training sequences."""
+    release_idle_heap(spark)
     return plans.packing_manifest(docs)
 
 

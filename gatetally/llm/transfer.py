@@ -1,6 +1,7 @@
-"""Keeping the batches of text small that Spark hands to Python."""
+"""Leaving room for Python beside an executor's heap."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2 * 2**20
@@ -16,3 +17,13 @@ def in_small_batches(texts: DataFrame) -> DataFrame:
     if settings.get(_BATCH_SETTING, None) is None:
         settings.set(_BATCH_SETTING, _BATCH_BYTES)
     return texts
+
+
+def release_idle_heap(spark: SparkSession) -> None:
+    """Ask the executors, by one short task per core, to give the heap that they no longer use back to the system.
+
+    A heap that one large shuffle made grow stays resident, although the next step may need that memory in Python.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    collect_garbage = F.java_method(F.lit("java.lang.System"), F.lit("gc"))
+    spark.range(cores, numPartitions=cores).select(collect_garbage).write.format("noop").mode("append").save()
