@@ -1,12 +1,13 @@
 """Which rows of a growing table a job has applied, so that a rerun takes exactly the others."""
 
-from datetime import date, timedelta
+from datetime import date
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.functions.times import day_literal, day_of
+from gatetally.functions.times import day_of
+from gatetally.incremental.periods import arrived_between
 from gatetally.storage.store import Commit, Store, Table
 
 
@@ -31,8 +32,7 @@ class AppliedRows:
         changed = sorted(day for day, *tally in _per_day(rows).collect() if known.get(day) != tally)
         deliveries = {}
         for month, (*days,) in groupby(changed, _month):
-            start, end = (day_literal(day).cast("timestamp_ntz") for day in (days[0], days[-1] + timedelta(days=1)))
-            in_period = (F.col("received_at") >= start) & (F.col("received_at") < end)
+            in_period = arrived_between(days[0], days[-1])
             unseen = rows.where(in_period)
             if any(days[0] <= day <= days[-1] for day in known):
                 unseen = unseen.join(self._store.read(self._rows).where(in_period), "row_no", "left_anti")

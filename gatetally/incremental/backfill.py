@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
-from gatetally.functions.times import day_literal, day_of
-from gatetally.incremental.periods import arrival_periods
+from gatetally.functions.times import day_of
+from gatetally.incremental.periods import arrival_periods, arrived_between
 from gatetally.operators.activity import manager_activity
 from gatetally.operators.report import report_rows
 from gatetally.sinks.tables import read_table, replace_dates, stored_dates
@@ -24,11 +24,22 @@ DAYS_PER_STEP = 120
 
 
 def daily_reports(
-    orders: DataFrame, payments: DataFrame, hierarchy: DataFrame, config: ReportConfig = DEFAULT_CONFIG
+    orders: DataFrame,
+    payments: DataFrame,
+    hierarchy: DataFrame,
+    config: ReportConfig = DEFAULT_CONFIG,
+    days: Collection[date] | None = None,
 ) -> DataFrame:
-    """One report per ``report_day``, the day on which an order or payment itself arrived."""
-    own = {REPORT_DAY: day_of("received_at")}
-    return report_rows(manager_activity(orders, payments, hierarchy, config, by=["retailer"], own=own), [REPORT_DAY])
+    """One report per ``report_day``, the day on which an order or payment itself arrived; all, or those in ``days``.
+
+    Payments still find the orders of any day.
+    """
+    day, wanted = day_of("received_at"), F.lit(days is None)
+    if days:
+        wanted = arrived_between(min(days), max(days)) & day.isin(*map(str, days))
+    own = {REPORT_DAY: day, "wanted": wanted}
+    activity = manager_activity(orders, payments, hierarchy, config, by=["retailer"], own=own)
+    return report_rows(activity.where("wanted"), [REPORT_DAY])
 
 
 def backfill(
@@ -47,16 +58,14 @@ def backfill(
     """
     spark = orders.sparkSession
     path = f"{folder}/daily_reports"
-    reports = daily_reports(orders, payments, hierarchy, config)
+    schema = daily_reports(orders, payments, hierarchy, config).schema
 
     def rebuild(chosen: Collection[date]) -> None:
-        # Unlike the list, the range reaches the scans, as one on ``received_at``. The order lookup stays whole.
-        day, bounds = F.col(REPORT_DAY), [day_literal(edge(chosen, default=None)) for edge in (min, max)]
-        replace_dates(reports.where(day.between(*bounds) & day.isin(*map(str, chosen))), path, REPORT_DAY, chosen)
+        replace_dates(daily_reports(orders, payments, hierarchy, config, chosen), path, REPORT_DAY, chosen)
 
     if days is not None:
         rebuild(days)
-        return read_table(spark, path, reports.schema)
+        return read_table(spark, path, schema)
 
     progress = Store(spark, f"{folder}/progress")
     history = {*arrival_periods(day_of, orders, payments), *stored_dates(spark, path, REPORT_DAY)}
@@ -70,4 +79,4 @@ def backfill(
     # The run is complete, so the next one starts from the beginning.
     with progress.commit("complete") as commit:
         commit.replace(FINISHED_DAYS, progress.read(FINISHED_DAYS).where(F.lit(False)))
-    return read_table(spark, path, reports.schema)
+    return read_table(spark, path, schema)

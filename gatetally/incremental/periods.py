@@ -1,13 +1,22 @@
 """The calendar periods by which history is worked off."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gatetally.functions.times import day_literal
 
 
 def arrival_periods(start_of: Callable[[str], Column], *tables: DataFrame) -> list[date]:
     """The first day of every period in which a row of the tables arrived, in order. Bounded by the calendar."""
     starts = reduce(DataFrame.union, [table.select(start_of("received_at")) for table in tables])
     return sorted(start for (start,) in starts.distinct().collect())
+
+
+def arrived_between(first: date, last: date) -> Column:
+    """Whether a row arrived on these days or between them. Unlike a test of its day, this reaches a Parquet scan."""
+    start, end = (day_literal(day).cast("timestamp_ntz") for day in (first, last + timedelta(days=1)))
+    return (F.col("received_at") >= start) & (F.col("received_at") < end)
