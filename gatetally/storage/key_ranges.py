@@ -14,7 +14,7 @@ def near_keys(store: Store, delivery: DataFrame, key: str) -> Column:
     """A filter for the store's tables that keeps every row whose text ``key`` occurs in the delivery, null included.
 
     Keys with a common prefix form a range, and the prefix is as long as the number of ranges allows. Parquet skips
-    what lies outside. Request numbers rise with time, so a delivery reads old files only for its stragglers.
+    what lies outside. Where keys rise with time, a delivery thus reads old files only for its stragglers.
     """
     if not store.applied:
         return F.lit(True)
