@@ -3,13 +3,14 @@
 import json
 import string
 from collections.abc import Sequence
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from gatetally.llm.arrays import offsets_of, pack, ranges
+from gatetally.llm.arrays import lists, offsets_of, pack, ranges
 
 # The memory of encoded words starts afresh once it holds this much.
 _MAX_REMEMBERED_WORDS = 2**20
@@ -52,7 +53,7 @@ class Encoder:
         joined, text_offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of([len(text) for text in texts])
         cuts = self._cuts(joined, text_offsets)
         words: pa.DictionaryArray = pack(joined, np.diff(cuts)).dictionary_encode()
-        numbers = self._numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        numbers = self._numbers(words.dictionary)[words.indices.to_numpy()]
         starts = self._offsets[numbers]
         counts = self._offsets[numbers + 1] - starts
         return self._ids[ranges(starts, counts)], np.diff(offsets_of(counts)[np.searchsorted(cuts, text_offsets)])
@@ -69,29 +70,30 @@ class Encoder:
         return np.flatnonzero(cut)
 
     def _forget(self) -> None:
-        self._known: dict[bytes, int] = {}
+        self._known = pa.array([], pa.binary())
         self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
-    def _numbers(self, words: list[bytes]) -> np.ndarray:
+    def _numbers(self, words: pa.Array) -> np.ndarray:
         """The place of each of some distinct words in the memory, which learns the new ones."""
         if len(self._known) > _MAX_REMEMBERED_WORDS or len(self._ids) > _MAX_REMEMBERED_IDS:
             self._forget()
-        numbers = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
+        numbers = np.array(pc.index_in(words, self._known).fill_null(-1))
         unknown = np.flatnonzero(numbers < 0)
         numbers[unknown] = len(self._known) + np.arange(len(unknown))
-        self._learn([words[at] for at in unknown.tolist()])
+        self._learn(words.take(unknown))
         return numbers
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: pa.Array) -> None:
         """Calls cost more than words, so words that may follow any other are encoded in strings of many."""
-        joined, offsets = b"".join(words), offsets_of([len(word) for word in words])
+        offsets = offsets_of(pc.binary_length(words).to_numpy())
+        joined = pc.binary_join(lists(words, [len(words)]), b"")[0].as_py()
         text, starts = np.frombuffer(joined + b" ", np.uint8), offsets[:-1]
         follows = (text[starts] == ord(" ")) & self._starts_word[text[starts + 1]] & (np.diff(offsets) > 1)
         follows[::_WORDS_PER_STRING] = False
         bounds = offsets[np.append(~follows, True)].tolist()
         ids, _ = self._encode_whole([joined[start:end].decode() for start, end in zip(bounds, bounds[1:])])
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
-        self._known.update(zip(words, range(len(self._known), len(self._known) + len(words))))
+        self._known = pa.concat_arrays([self._known, words])
         self._offsets = np.concatenate((self._offsets, len(self._ids) + ends))
         self._ids = np.concatenate((self._ids, ids))
 
