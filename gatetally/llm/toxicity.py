@@ -1,8 +1,9 @@
 """A toxicity classifier: logistic regression on character n-grams, scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning, "Baselines and Bigrams" (2012). A feature is the presence of an n-gram times
-the log of how much commoner it is in toxic texts, so that the penalty on the weights favours telling n-grams. Presence
-rather than frequency lets a few insults count as much in a long text as in a short one.
+The method is that of Wang and Manning, "Baselines and Bigrams" (2012). A feature is the strength of an n-gram in a text
+times the log of how much commoner it is in toxic texts, so that the penalty on the weights favours telling n-grams.
+Strength rises by one with each doubling of the count, which tells repeated abuse from a chance hit in a long text. It
+is not divided by the length, and only n-grams of toxic texts are features, so harmless padding hides no insult.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from gatetally.llm.arrays import lists, offsets_of, owners, pack, tally, text_slices, unpack
-from gatetally.llm.char_ngrams import NgramHasher
+from gatetally.llm.char_ngrams import NgramCounts, NgramHasher
 from gatetally.llm.columns import utf8
 from gatetally.llm.transfer import in_small_batches
 from gatetally.operators.joins import broadcast_if_small
@@ -29,17 +30,17 @@ from gatetally.storage.scratch import materialize, materialize_measured, scratch
 NGRAM_SIZES = (3, 4, 5, 6)
 # The hash buckets bound the size of the model, whatever the corpus.
 FEATURE_BITS = 22
-# An n-gram's ratio counts as zero unless it is this large and its G-test this significant (p < 0.001).
-MIN_LOG_RATIO = 1.0
-MIN_G_STATISTIC = 10.83
+# An n-gram's ratio counts as zero unless it is this large and its G-test this significant (p < 0.0001).
+MIN_LOG_RATIO = 0.5
+MIN_G_STATISTIC = 15.14
 THRESHOLD = 0.5
-_L1_SHARE = 0.1
+_L1_SHARE = 0.02
 _RANGE_BITS = 14
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds that each n-gram bucket in ``features`` adds to the ``intercept`` if a text has it."""
+    """The log odds that each n-gram bucket in ``features`` adds to the ``intercept`` per unit of strength."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -52,7 +53,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(broadcast_if_small(known), "doc_id").drop("doc_id")
 
 
-def train_toxicity(examples: DataFrame, penalty: float = 1.0, max_iterations: int = 40) -> ToxicityModel:
+def train_toxicity(examples: DataFrame, penalty: float = 4.0, max_iterations: int = 40) -> ToxicityModel:
     """Fit the classifier on all rows with a ``text`` and a ``toxic`` label of 0 or 1.
 
     Rows with another label or none are ignored, a null text is empty, and copies of a row count once. If no n-gram
@@ -88,7 +89,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         wanted = weights != 0
         for batch in text_slices(pa.record_batch([column], ["text"]) for column in columns):
             found = hasher.count(batch["text"].to_pylist(), wanted)
-            log_odds = model.intercept + np.bincount(owners(found.lengths), weights[found.features], len(batch))
+            evidence = weights[found.features] * _strengths(found)
+            log_odds = model.intercept + np.bincount(owners(found.lengths), evidence, len(batch))
             yield pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
     return in_small_batches(docs).withColumn("score", score(utf8("text")))
@@ -100,6 +102,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col("score") < threshold).select("doc.*")
 
 
+def _strengths(found: NgramCounts) -> np.ndarray:
+    """The number of binary digits of each count: 1 for one occurrence, 2 for two or three, and so on."""
+    return np.frexp(found.counts)[1]
+
+
 def _by_bucket(features: np.ndarray, values: np.ndarray) -> np.ndarray:
     table = np.zeros(2**FEATURE_BITS, values.dtype)
     table[features] = values
@@ -107,7 +114,7 @@ def _by_bucket(features: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _log_count_ratios(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose n-grams tell the classes apart, and their smoothed naive Bayes log-count ratios."""
+    """The buckets whose n-grams speak for a toxic text, and their smoothed naive Bayes log-count ratios."""
     schema = "part long, features binary, clean binary, n_clean long, toxic binary, n_toxic long"
     counts = rows.mapInArrow(_count_texts, schema).groupBy("part").applyInArrow(_add_counts, schema)
     toxic_share = F.try_divide(F.sum("n_toxic"), F.sum("n_clean") + F.sum("n_toxic"))
@@ -120,7 +127,7 @@ def _log_count_ratios(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _telling(batches: Iterable[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
-    """The buckets whose share of toxic texts clearly differs from the ``share`` over all buckets."""
+    """The buckets in which toxic texts clearly have more than their ``share`` of all buckets."""
     for batch in batches:
         features, clean, toxic = (unpack(batch[name], np.int64)[0] for name in ("features", "clean", "toxic"))
         ratios = np.log1p(toxic / share) - np.log1p(clean / (1 - share))
@@ -128,17 +135,17 @@ def _telling(batches: Iterable[pa.RecordBatch], share: float) -> Iterator[pa.Rec
             seen * np.log(np.maximum(seen, 1) / (expected * (clean + toxic)))
             for seen, expected in ((toxic, share), (clean, 1 - share))
         )
-        telling = (np.abs(ratios) >= MIN_LOG_RATIO) & (statistic >= MIN_G_STATISTIC)
+        telling = (ratios >= MIN_LOG_RATIO) & (statistic >= MIN_G_STATISTIC)
         yield pa.record_batch([features[telling], ratios[telling]], ["feature", "ratio"])
 
 
 def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many clean and toxic texts of a task each bucket occurs."""
+    """Each bucket's summed strength in the clean and in the toxic texts of a task."""
     hasher, counts = NgramHasher(NGRAM_SIZES, FEATURE_BITS), np.zeros(2 << FEATURE_BITS, np.int32)
     for batch in text_slices(batches):
         found = hasher.count(batch["text"].to_pylist())
         labels = np.repeat(batch["label"].to_numpy().astype(np.int64), found.lengths)
-        np.add.at(counts, 2 * found.features + labels, np.int32(1))
+        np.add.at(counts, 2 * found.features + labels, _strengths(found))
     clean, toxic = counts[0::2], counts[1::2]
     seen = np.flatnonzero(clean | toxic)
     yield _count_rows(seen, clean[seen], toxic[seen])
@@ -160,13 +167,14 @@ def _count_rows(features: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> p
 
 
 def _scaled(batches: Iterable[pa.RecordBatch], features: np.ndarray, ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each text as a sparse Spark ML vector that holds the ratios of its telling n-grams."""
+    """Each text as a sparse Spark ML vector that holds the scaled strengths of its telling n-grams."""
     hasher, places = NgramHasher(NGRAM_SIZES, FEATURE_BITS), _by_bucket(features, np.arange(len(features), dtype="i4"))
     wanted, vector_type = _by_bucket(features, ratios != 0), to_arrow_type(VectorUDT())
     for batch in text_slices(batches):
         found = hasher.count(batch["text"].to_pylist(), wanted)
         indices = places[found.features]
         kinds, sizes = np.zeros(len(batch), np.int8), np.full(len(batch), len(features), np.int32)
-        parts = [kinds, sizes, lists(indices, found.lengths), lists(ratios[indices], found.lengths)]
+        values = ratios[indices] * _strengths(found)
+        parts = [kinds, sizes, lists(indices, found.lengths), lists(values, found.lengths)]
         vectors = pa.StructArray.from_arrays(parts, vector_type.names).cast(vector_type)
         yield pa.record_batch([batch["label"], vectors], ["label", "features"])

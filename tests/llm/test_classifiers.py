@@ -97,6 +97,18 @@ def test_a_few_insults_make_a_text_of_any_length_toxic(spark):
     assert drop_toxic(documents(spark, []), model).isEmpty()
 
 
+def test_repeated_abuse_is_told_from_one_mention(spark):
+    rng = random.Random(16)
+
+    def texts(count: int) -> list[tuple[str, int]]:
+        mentions = [(8, 1), (1, 0), (0, 0), (0, 0), (0, 0)] * count
+        return [(prose(rng, "it", 40) + " snarg" * times, toxic) for times, toxic in mentions]
+
+    model = train_toxicity(table(spark, texts(60), text=pa.string(), toxic=pa.int32()))
+    kept = drop_toxic(table(spark, texts(10), text=pa.string(), toxic=pa.int32()), model)
+    assert_rows(kept.select("toxic"), [(0,)] * 40)
+
+
 @pytest.mark.parametrize(("examples", "score"), [([], 1 / 3), ([("a", 1), ("b", 1)], 2.5 / 3.5)])
 def test_without_two_classes_every_text_gets_the_same_score(spark, examples, score):
     model = train_toxicity(table(spark, examples, text=pa.string(), toxic=pa.int32()))

@@ -38,7 +38,7 @@ def test_toxicity_of_held_out_documents(spark, samples):
     assert all(row.held_out == (fold(row.doc_id, 5) == 0) and row.predicted == (row.score >= 0.5) for row in found)
     held_out = [(labels.get(row.doc_id), row.predicted) for row in found if row.held_out]
     false_alarms, recall = (np.mean([said for label, said in held_out if label == wanted]) for wanted in (0, 1))
-    assert recall > 0.75 and false_alarms < 0.02
+    assert recall > 0.9 and false_alarms < 0.005
 
 
 def test_page_texts_are_the_articles(spark, samples):
