@@ -13,7 +13,7 @@ from gatetally.functions.times import day_literal
 from gatetally.operators.activity import manager_activity
 from gatetally.operators.attribution import mapped_rows
 from gatetally.operators.report import find_report_date, undated_report
-from gatetally.sinks.tables import replace_table
+from gatetally.sinks.tables import swap_table
 from gatetally.sinks.workbooks import write_report_workbooks
 from gatetally.sources.feeds import MissingColumnsError
 from gatetally.sources.inputs import read_report_inputs
@@ -71,8 +71,8 @@ def run_report(
     """Reconcile three inputs and replace the table ``<output_dir>/report``, also when no manager qualifies.
 
     Each input is a Parquet table, a CSV file or an XLSX workbook. Any failure is logged and returned as a failed
-    run. The previous report is replaced last, by a copy of the finished one, so it outlasts a failure of any other
-    step. With ``workbook``, the formatted XLSX report is written into ``output_dir`` as well.
+    run. The new report is swapped in last, when it is completely written, so the previous one outlasts a failure of
+    reading or writing. With ``workbook``, the formatted XLSX report is written into ``output_dir`` as well.
     """
     try:
         with scratch_scope(spark):
@@ -103,4 +103,4 @@ def _store_report(
         warnings.append(f"The report is empty: {cause}")
     for warning in warnings:
         logger.warning(warning)
-    return ReportRun(replace_table(report, f"{output_dir}/report"), day, tuple(warnings))
+    return ReportRun(swap_table(report, f"{output_dir}/report"), day, tuple(warnings))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatetally.functions import report_title
 from gatetally.functions.times import day_literal
 from gatetally.operators.report import DISPLAY_HEADERS, project_report
-from gatetally.sinks.tables import replace_table
+from gatetally.sinks.tables import swap_table
 
 
 def write_report(report: DataFrame, path: str, report_date: date, file_format: str = "parquet") -> DataFrame:
@@ -16,7 +16,7 @@ def write_report(report: DataFrame, path: str, report_date: date, file_format: s
 
     The date is given apart from the rows, so that an empty report still clears that date's old ones.
     """
-    stored = replace_table(report.drop("report_date"), f"{path}/report_date={report_date}", file_format=file_format)
+    stored = swap_table(report.drop("report_date"), f"{path}/report_date={report_date}", file_format)
     return stored.withColumn("report_date", day_literal(report_date))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatetally.storage import files
-from gatetally.storage.scratch import materialize_measured
+from gatetally.storage.scratch import materialize_measured, staging_folder
 
 # CSV that gives back every text unchanged: outer spaces, commas, quotes and line breaks.
 _CSV_OPTIONS = {
@@ -49,6 +49,29 @@ def replace_table(rows: DataFrame, path: str, by_date: str | None = None, file_f
     return read_table(rows.sparkSession, path, rows.schema, file_format)
 
 
+def swap_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """:func:`replace_table` for a summary that fits into one file, such that a failed write leaves the old rows.
+
+    The new file is written aside and takes the old one's name only when it is complete.
+
+    Raises:
+        FileExistsError: if the folder holds a table of several files, which cannot be swapped in one step.
+    """
+    spark = rows.sparkSession
+    previous = _data_files(spark, path)
+    if len(previous) > 1:
+        raise FileExistsError(f"{path} holds a table of several files")
+    with staging_folder(spark, path) as staging:
+        rows.coalesce(1).write.format(file_format).options(**_options(file_format)).save(staging)
+        (written,) = _data_files(spark, staging)
+        files.move_over(spark, f"{staging}/{written}", f"{path}/{previous[0] if previous else written}")
+    return read_table(spark, path, rows.schema, file_format)
+
+
+def _data_files(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in files.child_names(spark, path) if name.startswith("part-")]
+
+
 def replace_dates(
     rows: DataFrame, path: str, by_date: str, dates: Iterable[date] = (), file_format: str = "parquet"
 ) -> None:

@@ -33,6 +33,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def move_over(spark: SparkSession, source: str, target: str) -> None:
+    """Give the file ``source`` the name ``target``, in place of any file of that name. HDFS does this in one step."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    filesystem, location = locate(spark, source)
+    hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf()).rename(
+        location, hadoop.Path(target), options
+    )
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
     filesystem, location = locate(spark, path)

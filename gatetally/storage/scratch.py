@@ -36,6 +36,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/gatetally/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, table: str) -> Iterator[str]:
+    """A new folder inside ``table``, and so on its file system, that readers pass over. It lasts for the block."""
+    own_folder = f"{table}/_staging-{uuid.uuid4().hex}"
+    try:
+        yield own_folder
+    finally:
+        _discard(spark, own_folder)
+
+
+def _discard(spark: SparkSession, own_folder: str) -> None:
+    filesystem, location = files.locate(spark, own_folder)
+    filesystem.delete(location, True)
+
+
 def job_folder(spark: SparkSession, output_dir: str | None, label: str) -> str:
     """Where a job writes: ``output_dir`` if the caller names one, else a new folder."""
     return output_dir.rstrip("/") if output_dir else new_folder(spark, label)
@@ -87,5 +102,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], Da
     finally:
         _written_in_scope.reset(token)
         for own_table in written:
-            filesystem, location = files.locate(spark, own_table)
-            filesystem.delete(location, True)
+            _discard(spark, own_table)

@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gatetally import ReportConfig, cli
+from gatetally import ReportConfig, cli, report_job
 from gatetally.operators.report import find_report_date, undated_report
 from gatetally.plans import reports
 from gatetally.report_job import run_report
 from gatetally.sinks.reports import publish_report
+from gatetally.sinks.tables import swap_table
 from gatetally.sources.feeds import FEEDS, MissingColumnsError, conform_columns
 from gatetally.sources.inputs import UnreadableInputError, read_input
 from gatetally.sources.tables import Tables
@@ -112,6 +113,30 @@ def test_damaged_rows_give_a_failed_run_and_keep_the_previous_report(spark, tmp_
     assert_rows(spark.read.parquet(f"{output}/report"), before)
 
 
+def test_failure_while_writing_keeps_the_previous_report(spark, tmp_path, monkeypatch):
+    inputs = table_paths(tmp_path, gateway_orders=[order("O1")], account_hierarchy=[account("C1")])
+    output = tmp_path / "out"
+    before = tuples(run_report(spark, *inputs, str(output)).report)
+    files_before = sorted(output.rglob("*"))
+
+    def failing(rows, path):
+        return swap_table(rows.withColumn("head", F.raise_error("no space left").cast("string")), path)
+
+    monkeypatch.setattr(report_job, "swap_table", failing)
+    run = run_report(spark, *inputs, str(output))
+    assert run.cause == "error" and "no space left" in run.message
+    assert_rows(spark.read.parquet(str(output / "report")), before)
+    assert sorted(output.rglob("*")) == files_before
+
+
+def test_table_of_several_files_is_not_swapped(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(4, numPartitions=2).write.parquet(path)
+    with pytest.raises(FileExistsError):
+        swap_table(spark.range(1), path)
+    assert spark.read.parquet(path).count() == 4
+
+
 def test_further_time_formats_date_the_report(spark, tmp_path):
     orders = [order("O1", added_at="05-Mar-2024", row_no=10**6), order("O2", added_at="2024-01-01", row_no=10**12)]
     inputs, output = table_paths(tmp_path, gateway_orders=orders, account_hierarchy=[account("C1")]), f"{tmp_path}/out"
