@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
 from gatetally.operators.channels import order_channel, payment_channel
-from gatetally.operators.joins import join_on, repeat_rows, salted_left_join
+from gatetally.operators.joins import join_on, look_up, repeat_rows, salted_left_join
 
 MANAGER = ("head", "asm")
 
@@ -48,20 +48,26 @@ def match_orders(
 def match_managers(
     rows: DataFrame, hierarchy: DataFrame, match_null_keys: bool = True, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Give each row every distinct ``head`` and ``asm`` listed for its ``code``.
+    """Give each row of some sums every distinct ``head`` and ``asm`` listed for its ``code``.
 
     ``listings`` tells how many hierarchy rows say so, and is null for a code that the hierarchy lacks. The
     hierarchy grows with the number of accounts, so Spark decides from its size whether to broadcast it.
     """
+    return join_on(rows, _listings(hierarchy, match_null_keys, scope), [*scope, "code"], "left")
+
+
+def _listings(hierarchy: DataFrame, match_null_keys: bool, scope: Sequence[str] = ()) -> DataFrame:
     if not match_null_keys:
         hierarchy = hierarchy.where(F.isnotnull("code"))
-    listed = hierarchy.groupBy(*scope, "code", *MANAGER).agg(F.count("*").alias("listings"))
-    return join_on(rows, listed, [*scope, "code"], "left")
+    return hierarchy.groupBy(*scope, "code", *MANAGER).agg(F.count("*").alias("listings"))
 
 
 def attribute(rows: DataFrame, hierarchy: DataFrame, match_null_keys: bool = True) -> DataFrame:
-    """One row per input row and hierarchy row with its ``code``, adding ``head``, ``asm`` and ``account_found``."""
-    matched = match_managers(rows, hierarchy, match_null_keys)
+    """One row per input row and hierarchy row with its ``code``, adding ``head``, ``asm`` and ``account_found``.
+
+    The rows are single transactions, of which one account may hold any share.
+    """
+    matched = look_up(rows, _listings(hierarchy, match_null_keys), ["code"])
     return repeat_rows(matched.withColumn("account_found", F.isnotnull("listings")), "listings")
 
 

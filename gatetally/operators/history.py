@@ -8,7 +8,7 @@ from gatetally.functions.money import sum_money
 from gatetally.operators.activity import channel_activity, channel_entries, credit_managers, sum_activity
 from gatetally.operators.attribution import MANAGER
 from gatetally.operators.deduplication import latest_rows
-from gatetally.operators.joins import join_on
+from gatetally.operators.joins import join_on, look_up
 from gatetally.operators.ordered import max_before, min_before, with_running
 from gatetally.operators.summaries import summarize_outlets
 
@@ -83,7 +83,7 @@ def _sum_outside_changes(entries: DataFrame, updates: DataFrame) -> DataFrame:
     extremes = F.min("received_at").alias("first_change"), F.max("received_at").alias("last_change")
     spans = corrections(updates).groupBy("code").agg(*extremes)
     time = F.expr("CASE WHEN received_at >= first_change THEN least(received_at, last_change) END AS received_at")
-    return sum_activity(join_on(entries, spans, ["code"], "left"), "code", "retailer", time)
+    return sum_activity(look_up(entries, spans, ["code"]), "code", "retailer", time)
 
 
 def reassigned_money(

@@ -15,6 +15,9 @@ MAX_PIECES = 4096
 MAX_CROWDED_KEYS = 4096
 # About 100 MB as a hash table of short rows.
 MAX_BROADCAST_ROWS = 1_000_000
+# For rows with texts of any length: their bytes, and this much besides for each row.
+MAX_BROADCAST_BYTES = 32 * 2**20
+_ROW_OVERHEAD_BYTES = 64
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,6 +36,19 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A null-safe left join with a ``table`` that has few rows per key, for ``rows`` that may crowd on any key.
+
+    The table is measured. A small one is broadcast and a large one is met in a salted join, so the work is even
+    whatever the session's settings. The rows of a crowded key are dealt by all their columns, so they should differ.
+    """
+    row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + _ROW_OVERHEAD_BYTES
+    if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        return join_on(rows, F.broadcast(table), keys, "left")
+    rows, table = rows.withColumn("_row", F.xxhash64("*")), table.withColumn("_entry", F.xxhash64("*"))
+    return salted_left_join(rows, table, keys, "_found", "_entry", "_row").drop("_row", "_entry", "_found")
+
+
 def salted_left_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], marker: str, right_id: str, left_id: str | None = None
 ) -> DataFrame:

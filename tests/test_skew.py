@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gatetally.cli import jobs
 from gatetally.operators import joins
+from gatetally.operators.attribution import attribute_orders
 from gatetally.operators.graphs import chain_ends
 from gatetally.operators.joins import join_on, salted_left_join
 from gatetally.operators.managers import ticket_quantiles
@@ -97,6 +98,22 @@ def test_sums_and_quantiles_do_not_spell_out_a_key_that_is_crowded_on_both_sides
     assert_rows(quantiles, [("PG-2", size * 1000, 1), ("PG-5", size * size * 1000, 1)])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_orders_of_one_account_are_attributed_in_many_tasks(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    orders, _ = crowded_on_both_sides(spark, 200_000)
+    with settings(spark, NOT_ADAPTIVE):
+        attributed = attribute_orders(orders.repartition(8), frame(spark, "account_hierarchy", [account("C1")]))
+        per_task = [count for _, count in attributed.groupBy(F.spark_partition_id()).agg(F.count("head")).collect()]
+    assert sum(per_task) == 200_000 and max(per_task) < 100_000
+
+
+@pytest.mark.parametrize("name", ["attributed_ledger", "flag_unmatched_payments", "as_of_attribution"])
+def test_jobs_when_the_mapping_is_too_large_to_broadcast(spark, messy_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert_matches_sql(jobs()[name](spark, messy_dir), messy_dir, STATED[name])
+
+
 def test_copies_of_an_outlier_are_made_in_many_tasks(spark):
     orders, payments = crowded_on_both_sides(spark, 200_000)
     payments = payments.withColumn("amount", F.expr("if(row_no = 0, '900', amount)"))
