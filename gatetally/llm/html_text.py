@@ -6,14 +6,16 @@ cannot tell an article from a long reader comment, so what a page itself marks a
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.llm.columns import utf8
-from gatetally.llm.page_tree import ADVERT_LABELS, RUN, Node, parse_page
+from gatetally.llm.page_tree import ADVERT_LABELS, HEADINGS, RUN, Node, parse_page
 from gatetally.llm.transfer import in_small_batches
 
 # Elements, and words in a class, id or role, that mark the furniture of a page.
@@ -25,12 +27,16 @@ FURNITURE_LABELS = ADVERT_LABELS | frozenset(
 )
 # Words that mark a header as the article's own.
 CONTENT_LABELS = frozenset("article entry post story".split())
+# Elements that are a passage of a text, and never the frame around one.
+PASSAGE_TAGS = HEADINGS | frozenset("blockquote dd dl figure li ol p pre ul".split())
 
-# The density sum of a node that the page calls its article counts this many times.
+# The density sum of a declared article, or of a headline with paragraphs beside it, counts this many times.
 _ARTICLE_WEIGHT = 3
 # A further subtree needs this share of the best density sum, so that a stray dense line is not taken for content.
 _SIDE_SHARE = 0.5
 _MENU_LINK_SHARE = 0.8
+# A line with a link and no more characters than this may be a comment's author, date or reply button.
+_BYLINE_CHARS = 60
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -48,7 +54,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The blocks of the article in page order, one per line, with references decoded and white space collapsed."""
-    nodes = _without_furniture(parse_page(html))
+    nodes = _without_threads(_without_furniture(parse_page(html)))
     chosen = _select(nodes, *measure_densities(nodes))
     inside = _subtrees(nodes, chosen.__contains__)
     menus = _subtrees(nodes, lambda node: node in inside and _is_menu(node))
@@ -83,7 +89,9 @@ def _composite_density(node: Node, page_link_share: float) -> float:
 
 def _select(nodes: list[Node], density: dict[Node, float], density_sum: dict[Node, float]) -> set[Node]:
     """The subtree with the largest density sum, and the best of each branch as dense as its path to the body."""
-    worth = {node: density_sum[node] * (_ARTICLE_WEIGHT if node.tag == "article" else 1) for node in nodes}
+    headed = {node.parent for node in nodes if _is_headline(node)} & {node.parent for node in nodes if node.tag == "p"}
+    favoured = {node for node in nodes[1:] if node.tag == "article" or node in headed}
+    worth = {node: density_sum[node] * (_ARTICLE_WEIGHT if node in favoured else 1) for node in nodes}
     best_within = {node: node for node in nodes}
     for node in reversed(nodes[1:]):
         if worth[best_within[node]] > worth[best_within[node.parent]]:
@@ -94,32 +102,91 @@ def _select(nodes: list[Node], density: dict[Node, float], density_sum: dict[Nod
 
     # Sections of one article belong together, and nothing beyond a declared article or main part belongs to it.
     scope = next((node for node in path if node.tag in ("article", "main")), nodes[0])
-    chosen, dense = {scope if scope.tag == "article" else best}, {scope}
+    if scope.tag == "article":
+        return {scope} | _headline_beside(nodes, scope)
+    chosen, dense = {best}, {scope}
     for node in nodes:
         if node.parent in dense and density[node] >= threshold:
             dense.add(node)
-            if worth[best_within[node]] >= _SIDE_SHARE * worth[best]:
-                chosen.add(best_within[node])
-    return chosen | _companions(nodes, best)
+            side = best_within[node]
+            if side.tags - side.links > 1 and density_sum[side] >= _SIDE_SHARE * density_sum[best]:
+                chosen.add(side)
+    return chosen | _companions(nodes, path) | _under_headline(nodes, path[: path.index(scope) + 1])
 
 
-def _companions(nodes: list[Node], best: Node) -> set[Node]:
-    """What is too short to be dense but belongs to the best subtree: its headline, and sections like it beside it."""
-    beside, inside = _subtrees(nodes, lambda node: node.parent is best.parent), _subtrees(nodes, {best}.__contains__)
-    headlines = [node for node in nodes[: nodes.index(best)] if node.tag == "h1" and node in beside and not node.links]
-    if any(node.tag == "h1" for node in inside):
-        headlines = []
-    alike = [node for node in nodes if (node.parent, node.tag, node.labels) == (best.parent, best.tag, best.labels)]
-    return {*headlines[-1:], *(alike if best.labels or best.tag == "section" else ())}
+def _companions(nodes: list[Node], path: list[Node]) -> set[Node]:
+    """What stands beside the best subtree and is of its kind: further passages, or sections with its labels."""
+    best = path[0]
+    if best.tag in PASSAGE_TAGS:
+        frame = next(node for node in path if node.tag not in PASSAGE_TAGS)
+        kinds = PASSAGE_TAGS | {"table", RUN}
+        return {node for node in nodes if node.parent is frame and node.tag in kinds}
+    if best.labels or best.tag == "section":
+        return {node for node in nodes if (node.parent, node.tag, node.labels) == (best.parent, best.tag, best.labels)}
+    return set()
+
+
+def _headline_before(nodes: list[Node], body: Node) -> Node | None:
+    """The last headline before a subtree that has none of its own."""
+    if body in _holders(nodes, lambda node: node.tag == "h1"):
+        return None
+    return next((node for node in reversed(nodes[: nodes.index(body)]) if _is_headline(node)), None)
+
+
+def _headline_beside(nodes: list[Node], body: Node) -> set[Node]:
+    headline = _headline_before(nodes, body)
+    return {headline} if body.parent in _up_from(headline) else set()
+
+
+def _under_headline(nodes: list[Node], path: list[Node]) -> set[Node]:
+    """The rest of an article whose headline stands before the best subtree, within the top of its ``path``.
+
+    That is all from the headline on, to the end of the element that it opens or to the first branch with a menu.
+    A menu between the two suggests the title of the site, so then only a headline close by counts, and on its own.
+    """
+    best, start = path[0], nodes.index(path[0])
+    headline = _headline_before(nodes, best)
+    above = set(_up_from(headline))
+    frame = next((node for node in path if node in above), None)
+    if frame is None:
+        return set()
+    lead = nodes[nodes.index(headline) : start]
+    if any(_is_menu(node) for node in lead):
+        return _headline_beside(nodes, best)
+    found = {node for node in lead if node.text}
+    if frame.parent and not any(node.text for node in nodes[nodes.index(frame) : nodes.index(headline)]):
+        around, with_menu = set(path[1 : path.index(frame) + 1]), _holders(nodes, _is_menu)
+        branches = (node for node in nodes[start:] if node.parent in around and node is not best)
+        found.update(takewhile(lambda branch: branch not in with_menu, branches))
+    return found
+
+
+def _without_threads(nodes: list[Node]) -> list[Node]:
+    """Prune unmarked reader comments: like siblings that each have a linked byline and more text.
+
+    To be sure that they are not the article, they must follow an element with both a headline and paragraphs.
+    """
+    with_prose = {run.parent.parent for run in nodes if run.chars > _BYLINE_CHARS and run.parent.tag == "p"}
+    story = next((node.parent for node in reversed(nodes) if node.tag == "h1" and node.parent in with_prose), None)
+    if story is None:
+        return nodes
+    story = next((node for node in _up_from(story) if node.tag == "article"), story)
+    in_story = _subtrees(nodes, {story}.__contains__)
+    after = [node for node in nodes[nodes.index(story) :] if node not in in_story]
+    signed = _holders(after, lambda run: run.links and run.chars <= _BYLINE_CHARS and run.parent.tag not in HEADINGS)
+    posts = signed & _holders(after, lambda run: run.chars - run.link_chars > _BYLINE_CHARS)
+    kinds = Counter((post.parent, post.tag, post.labels) for post in posts if post.tag != "p")
+    threads = {parent for (parent, _, _), count in kinds.items() if count > 1}.difference(_up_from(story))
+    pruned = _subtrees(after, threads.__contains__)
+    return [node for node in nodes if node not in pruned]
 
 
 def _without_furniture(nodes: list[Node]) -> list[Node]:
-    chars, holds_main, holds_headline = dict.fromkeys(nodes, 0), set(), set()
+    chars = dict.fromkeys(nodes, 0)
     for node in reversed(nodes[1:]):
         chars[node.parent] += chars[node] + node.chars
-        for tag, holders in (("main", holds_main), ("h1", holds_headline)):
-            if node.tag == tag or node in holders:
-                holders.update((node, node.parent))
+    holds_main = _holders(nodes, lambda node: node.tag == "main")
+    holds_headline = _holders(nodes, lambda node: node.tag == "h1")
     in_article = _subtrees(nodes, lambda node: node.tag in ("article", "main"))
     in_story = _subtrees(nodes, lambda node: node.tag == "article" and node in holds_headline)
 
@@ -140,6 +207,10 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
     return [node for node in nodes if node not in furniture]
 
 
+def _is_headline(node: Node) -> bool:
+    return node.tag == "h1" and not node.links
+
+
 def _is_menu(node: Node) -> bool:
     """Whether a node is several links and little else."""
     return node.links > 1 and node.link_chars >= _MENU_LINK_SHARE * node.chars
@@ -154,6 +225,16 @@ def _subtrees(nodes: list[Node], is_root: Callable[[Node], bool]) -> set[Node]:
     return found
 
 
+def _holders(nodes: list[Node], is_held: Callable[[Node], bool]) -> set[Node]:
+    """The nodes that pass the test, with their ancestors among ``nodes``."""
+    found, parents = set(), set()
+    for node in reversed(nodes):
+        if node in parents or is_held(node):
+            found.add(node)
+            parents.add(node.parent)
+    return found
+
+
 def _up_from(node: Node | None) -> Iterator[Node]:
     while node:
         yield node

@@ -15,6 +15,8 @@ PARAGRAPHS = "".join(f"<p>{paragraph}</p>" for paragraph in PROSE)
 STORY = f"<h1>Headline</h1>{PARAGRAPHS}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Another page {number}</a>' for number in range(8)) + "</ul>"
 CHATTER = "<p>" + "I have very much to say about this. " * 90 + "</p>"
+OPENING, REST = f"<p>{PROSE[0]}</p>", "".join(f"<p>{paragraph}</p>" for paragraph in PROSE[1:])
+POST = f'<div><div><a href="/readers/1">A reader</a> yesterday</div>{CHATTER}</div>'
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article></main>"
@@ -36,6 +38,18 @@ LAYOUTS = {
     "wrapped": f'<form><div class="with-sidebar"><div>{STORY}</div><div class="sidebar">About us</div></div></form>',
     "line breaks": f"<div>{LINKS}</div><div>Headline<br>{'<br><br>'.join(PROSE)}</div><div>Copyright</div>",
     "deep": "<div>" * 5000 + STORY,
+    "long quotation": f"<div>{LINKS}</div><div><h2>Headline</h2>{OPENING}<blockquote>{REST}</blockquote></div>"
+    "<div>Copyright</div>",
+    "lead apart": f"<div>{LINKS}</div><div><h1>Headline</h1>{OPENING}<div>{REST}</div></div><div>Copyright</div>",
+    "headline far apart": f"<div><div><h1>Headline</h1></div><div><div>{PARAGRAPHS}</div>"
+    f"<div><h3>More</h3>{LINKS}</div></div><div>Copyright</div></div>",
+    "headline before article": f"<div><h1>Headline</h1><article>{PARAGRAPHS}</article><div>Copyright</div></div>",
+    "cut by an advert": f"<main><h1>Headline</h1><div>{OPENING}<p>{PROSE[1]}<p>{PROSE[2]}</div>"
+    f"<div class=ad>Buy</div><div><p>{PROSE[3]}</div></main><div>Copyright</div>",
+    "site title": f"<div><div><h1>Site</h1></div><div>{LINKS}</div><div><div><h2>Headline</h2>{PARAGRAPHS}</div></div>"
+    "<div>Copyright</div></div>",
+    "unmarked comments": f"<div><div>{STORY}</div><div><h3>Three opinions</h3>{POST * 3}</div></div>",
+    "unmarked notice": f"<div><p>{'We use cookies here. ' * 50}</p></div><div>{STORY}</div>",
 }
 
 
@@ -45,6 +59,12 @@ def test_article_is_found_whole_and_alone(layout):
     assert main_text(f"{head}<body>{LAYOUTS[layout]}<!-- note -->").split("\n") == ["Headline", *PROSE]
 
 
+def test_sections_with_source_links_under_a_site_title_are_no_comments():
+    sections = "".join(f'<section><p>{paragraph}<p><a href="/source">Source</a></section>' for paragraph in PROSE)
+    text = main_text(f"<div><h1>Site</h1><p>A motto</p></div><div>{LINKS}</div><div>{sections}</div>")
+    assert all(paragraph in text for paragraph in PROSE)
+
+
 def test_blocks_are_decoded_collapsed_and_all_kept():
     html = (
         "<article><p>  caf&eacute;\n &amp;lt; <b>t</b>ea&#33;<p><b>Open bold<br><p>A.<p>A.<ul><li>one<li>two</ul>"
