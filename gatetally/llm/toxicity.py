@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ FEATURE_BITS = 22
 MIN_LOG_RATIO = 0.5
 MIN_G_STATISTIC = 15.14
 THRESHOLD = 0.5
+# Chance hits add up without limit, so a longer text is judged by the worst of all its passages of this size.
+PASSAGE_BYTES = 32 * 2**10
 _L1_SHARE = 0.02
 _RANGE_BITS = 14
 
@@ -81,16 +84,21 @@ def train_toxicity(examples: DataFrame, penalty: float = 4.0, max_iterations: in
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add, or replace, ``score``: the probability that the whole ``text``, empty if null, is toxic. All rows stay."""
+    """Add, or replace, ``score``: the probability that ``text``, empty if null, is toxic anywhere. All rows stay.
+
+    Passages overlap by half and cover the whole text, however long it is.
+    """
 
     @F.arrow_udf("double")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher, weights = NgramHasher(NGRAM_SIZES, FEATURE_BITS), _by_bucket(model.features, model.weights)
         wanted = weights != 0
         for batch in text_slices(pa.record_batch([column], ["text"]) for column in columns):
-            found = hasher.count(batch["text"].to_pylist(), wanted)
-            evidence = weights[found.features] * _strengths(found)
-            log_odds = model.intercept + np.bincount(owners(found.lengths), evidence, len(batch))
+            passages = [_passages(text) for text in batch["text"].to_pylist()]
+            found = hasher.count(list(chain.from_iterable(passages)), wanted)
+            terms = weights[found.features] * _strengths(found)
+            evidence = np.bincount(owners(found.lengths), terms, len(found.lengths))
+            log_odds = model.intercept + np.maximum.reduceat(evidence, offsets_of(list(map(len, passages)))[:-1])
             yield pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
     return in_small_batches(docs).withColumn("score", score(utf8("text")))
@@ -102,6 +110,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col("score") < threshold).select("doc.*")
 
 
+def _passages(text: bytes) -> list[bytes]:
+    step = PASSAGE_BYTES // 2
+    return [text[start : start + PASSAGE_BYTES] for start in range(0, max(len(text) - step, 1), step)]
+
+
 def _strengths(found: NgramCounts) -> np.ndarray:
     """The number of binary digits of each count: 1 for one occurrence, 2 for two or three, and so on."""
     return np.frexp(found.counts)[1]

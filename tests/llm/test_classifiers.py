@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gatetally.llm import language_id
+from gatetally.llm import language_id, toxicity
 from gatetally.llm.char_ngrams import NgramHasher
 from gatetally.llm.language_id import identify_languages, train_language_model
 from gatetally.llm.toxicity import drop_toxic, labelled_texts, score_toxicity, train_toxicity
@@ -109,6 +109,17 @@ def test_repeated_abuse_is_told_from_one_mention(spark):
     assert_rows(kept.select("toxic"), [(0,)] * 40)
 
 
+def test_chance_hits_do_not_add_up_but_abuse_is_found_at_any_place(spark):
+    features = NgramHasher((5,), toxicity.FEATURE_BITS).count([b"snarg"]).features
+    # Four mentions within a passage are toxic, and up to three are not.
+    model = toxicity.ToxicityModel(features, np.full(len(features), 1 / len(features)), -2.5)
+    size, abuse = toxicity.PASSAGE_BYTES, " snarg" * 4 + " "
+    scattered = (" snarg " + "a" * size) * 40
+    places = [0, size // 2 - 10, size - 10, size, 3 * size - 10, 3 * size]
+    texts = [scattered, *("a" * place + abuse + "a" * (3 * size - place) for place in places)]
+    assert_rows(drop_toxic(documents(spark, texts), model).select("doc_id"), [(0,)])
+
+
 @pytest.mark.parametrize(("examples", "score"), [([], 1 / 3), ([("a", 1), ("b", 1)], 2.5 / 3.5)])
 def test_without_two_classes_every_text_gets_the_same_score(spark, examples, score):
     model = train_toxicity(table(spark, examples, text=pa.string(), toxic=pa.int32()))
