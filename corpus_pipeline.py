@@ -22,9 +22,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines and update ``n_chars``. A document that had nothing else goes with them."""
+    """Delete later copies of runs and boilerplate and update ``n_chars``. A document with nothing else goes too."""
     other_columns = F.struct("*").withField("text", F.lit("")).alias("doc")
-    cleaned = line_dedup.remove_repeated_runs(docs.select("doc_id", "text", other_columns))
+    texts = docs.select("doc_id", "text", other_columns)
+    cleaned = line_dedup.remove_repeated_runs(texts, min_copies=line_dedup.BOILERPLATE_COPIES)
     changed = F.col("n_removed_lines") > 0
     doc = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

@@ -3,6 +3,7 @@
 A line that occurs once is in no repeat, so only stretches of recurring lines are indexed, and equal stretches once.
 All occurrences of a run of ``depth`` lines are neighbours in the suffix array: an interval whose longest common
 prefixes are ``depth`` or more. The earliest of each interval stays. The others overlap to form the maximal repeats.
+Boilerplate needs no index: every line of a frequent run is frequent itself, so the counts of the lines find it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,11 +17,13 @@ from gatetally.storage.scratch import materialize, scratch_scope
 
 # Any passage of fifty words is at least this long.
 MIN_RUN_CHARS = 100
+# A short line may recur a few times by chance. One that occurs this often is boilerplate.
+BOILERPLATE_COPIES = 10
 # A line break before a line that is not blank, so that blank lines go with the line before them.
 _LINE_START = r"\n(?=[^\S\n]*+\S)"
 
 
-def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_copies: int | None = None) -> DataFrame:
     """Delete every line that lies in a run of lines, ``min_chars`` or longer, which also starts at an earlier place.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one, so the first occurrence of
@@ -28,6 +31,7 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Dat
     not compared; they stay or go with the line before them, and those at the very start stay and count as one line.
     Null texts stay null, and a text that loses all its lines becomes empty. Rows without an id come first, rows that
     share one are ordered by a hash of their texts, and rows equal in both are one document and get the same result.
+    With ``min_copies``, a line that occurs at least that often loses all its later copies too, however short it is.
 
     Returns:
         Every input row with all its columns and the shortened ``text``. ``n_removed_lines`` and ``removed_runs`` (spans
@@ -36,7 +40,9 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Dat
     if min_chars < 1:
         raise ValueError("min_chars must be positive")
     with scratch_scope(docs.sparkSession) as keep:
-        stretches = materialize(_recurring_stretches(docs, min_chars), "line-stretches")
+        lines = materialize(_line_ids(docs), "line-ids")
+        recurring = materialize(lines.groupBy("symbol").count().where("count > 1"), "line-counts")
+        stretches = materialize(_recurring_stretches(lines, recurring, min_chars), "line-stretches")
         firsts = stretches.groupBy("symbols", "chars").agg(F.min(F.struct("key", "line")).alias("first"))
         firsts = firsts.select(F.monotonically_increasing_id().alias("sequence"), "first.*", "symbols", "chars")
         firsts = materialize(firsts, "distinct-stretches")
@@ -44,23 +50,38 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Dat
         copies = stretches.select("key", "line", F.size("symbols").alias("depth"))
         copies = copies.join(firsts, ["key", "line"], "left_anti")
         runs = _shortest_runs(firsts, min_chars).join(suffix_array(firsts), ["sequence", "position"])
-        repeats = copies.unionByName(_later_occurrences(runs)).groupBy("key")
-        removals = keep(repeats.agg(covered_positions("line", "depth").alias("removed")), "removed-lines")
+        repeats = copies.unionByName(_later_occurrences(runs))
+        if min_copies is not None:
+            repeats = repeats.unionByName(_later_boilerplate(lines, recurring, min_copies))
+        removed = covered_positions("line", "depth").alias("removed")
+        removals = keep(repeats.groupBy("key").agg(removed), "removed-lines")
     # Lists of line numbers compress so well that their stored size says little, so they are counted.
     is_small = (removals.agg(F.sum(F.size("removed"))).first()[0] or 0) <= MAX_BROADCAST_ROWS
     return _without_lines(docs, removals.hint("broadcast" if is_small else "merge"))
 
 
-def _recurring_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The maximal stretches of lines that occur more than once: ``key``, first ``line``, line ids and lengths."""
+def _line_ids(docs: DataFrame) -> DataFrame:
+    """Each line that is not blank: its document's ``key``, its ``line`` number, its id and its length."""
     lines = docs.select(document_key().alias("key"), "text")
     lines = lines.select("key", F.posexplode(F.split("text", _LINE_START)).alias("line", "content"))
     lines = lines.withColumn("content", F.substring_index("content", "\n", 1))
-    lines = lines.where((F.col("line") > 0) | F.col("content").rlike(r"\S")).select(
+    return lines.where((F.col("line") > 0) | F.col("content").rlike(r"\S")).select(
         "key", "line", fingerprint("content").alias("symbol"), (F.length("content") + 1).alias("chars")
     )
-    lines = materialize(lines, "line-ids")
-    recurring = lines.groupBy("symbol").count().where("count > 1").drop("count")
+
+
+def _later_boilerplate(lines: DataFrame, recurring: DataFrame, min_copies: int) -> DataFrame:
+    """All but the earliest copy of each line that occurs ``min_copies`` times or more, as runs of one line."""
+    frequent = join_on(lines, recurring.where(F.col("count") >= min_copies), ["symbol"], "left_semi")
+    # Equal rows are one document, so the copies are counted again by their places.
+    places = frequent.select("symbol", F.struct("key", "line").alias("place")).distinct()
+    earliest = places.groupBy("symbol").agg(F.min("place").alias("earliest"), F.count("*").alias("copies"))
+    later = join_on(places, earliest.where(F.col("copies") >= min_copies), ["symbol"]).where("place != earliest")
+    return later.select("place.*", F.lit(1).alias("depth"))
+
+
+def _recurring_stretches(lines: DataFrame, recurring: DataFrame, min_chars: int) -> DataFrame:
+    """The maximal stretches of lines that occur more than once: ``key``, first ``line``, line ids and lengths."""
     kept = join_on(lines, recurring, ["symbol"], "left_semi")
 
     # Along consecutive lines, the line number and the rank among the recurring lines rise together.

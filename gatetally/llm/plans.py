@@ -56,8 +56,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of lines that came before, and where they were."""
-    return line_dedup.remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Each document's text without the runs of lines and the boilerplate that came before, and where they were."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_runs(docs, min_copies=line_dedup.BOILERPLATE_COPIES)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ import random
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import drop_repeated_lines
 from gatetally.llm.line_dedup import remove_repeated_runs
+from gatetally.llm.plans import deduplicated_lines
 from gatetally.llm.suffix_array import suffix_array
 from tests.llm.support import documents, table, with_clashing_columns
 from tests.support.compare import assert_rows, tuples
@@ -80,5 +82,16 @@ def test_odd_rows_and_blank_lines(spark):
     )
 
 
+def test_short_boilerplate_keeps_only_its_first_copy(spark, tmp_path):
+    frequent = [(number, f"Menu\nown {number}\nShare\nPrint") for number in range(10)]
+    rare = [(number, f"Yes.\nown {number}") for number in range(10, 19)]
+    rare += [rare[-1]] * 3
+    docs = documents(spark, frequent[::-1] + rare)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [frequent[0], *[(number, f"own {number}") for number in range(1, 10)], *rare]
+    assert_rows(deduplicated_lines(spark, str(tmp_path)).select("doc_id", "text"), expected)
+    assert_rows(drop_repeated_lines(spark, docs, str(tmp_path)), expected)
+
+
 def test_empty_table(spark):
     assert remove_repeated_runs(documents(spark, [])).isEmpty()
