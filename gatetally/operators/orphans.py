@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gatetally.config import DEFAULT_CONFIG, ReportConfig
 from gatetally.operators.activity import sum_payments
+from gatetally.operators.joins import join_on
 from gatetally.storage.scratch import materialize
 
 # Ids are masked two characters at a time. Very long ones get wider masks, so their work stays linear in length.
@@ -22,19 +23,36 @@ def orphan_candidates(payments: DataFrame, orders: DataFrame, config: ReportConf
 
     One edit touches one short stretch of a request number and leaves the text on both sides of it intact. So the
     two meet in an equi-join on the text outside a mask, and ids that merely share a prefix are never paired.
+
+    Every join is a merge join. Spark sizes the ids by their compressed files and overlooks that each becomes dozens
+    of masks, so it would otherwise broadcast far more than fits in memory.
     """
-    requests = orders.select("request_no").where(F.isnotnull("request_no")).distinct()
+    requests = orders.select("request_no").where(F.isnotnull("request_no"))
     paid = sum_payments(payments, config, "order_id").toDF("order_id", "payment_count", "amount")
-    orphans = paid.join(requests, F.col("order_id") == F.col("request_no"), "left_anti")
+    orphans = paid.join(requests.distinct().hint("merge"), F.col("order_id") == F.col("request_no"), "left_anti")
     orphans = materialize(orphans.withColumn("typed", clean_id("order_id")), "orphan-ids").where(F.col("typed") != "")
 
     sought = orphans.withColumn("length", F.explode(F.sequence(F.length("typed") - 1, F.length("typed") + 1)))
     offered = requests.withColumn("meant", clean_id("request_no")).withColumn("length", F.length("meant"))
-    pairs = _with_masks(sought, "typed").join(_with_masks(offered, "meant"), "mask")
+    offered = _sharing_a_half(offered, sought)
+    pairs = _with_masks(sought, "typed").join(_with_masks(offered, "meant").hint("merge"), "mask")
     measured = pairs.withColumn("distance", F.levenshtein("typed", "meant", 1)).where(F.col("distance") >= 0)
     return measured.select("order_id", "request_no", "distance", "payment_count", "amount").distinct()
 
 
+def _sharing_a_half(offered: DataFrame, sought: DataFrame) -> DataFrame:
+    """The distinct request numbers worth masking: one edit leaves either their first or their second half intact."""
+
+    def halves(text: str) -> Column:
+        length, middle = F.col("length"), F.ceil(F.col("length") / 2).cast("int")
+        ends = (F.left(text, middle), F.right(text, length - middle))
+        return F.explode(F.array(*[F.xxhash64(length, F.lit(side), end) for side, end in enumerate(ends)]))
+
+    typed = sought.select(halves("typed").alias("half")).distinct()
+    kept = join_on(offered.withColumn("half", halves("meant")), typed.hint("merge"), ["half"], "left_semi")
+    return kept.drop("half").distinct()
+
+
 def _with_masks(ids: DataFrame, text: str) -> DataFrame:
     """One row per masked stretch of a request number of ``length``, keyed by the two ends of ``text`` around it."""
     length = F.col("length")

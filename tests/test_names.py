@@ -9,6 +9,7 @@ import pytest
 from gatetally.operators.names import candidate_pairs, described_names, name_variants, similar_names
 from gatetally.plans import audits, audits_sql, outlets
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql, tuples
+from tests.support.session import plans_run
 from tests.support.tables import frame, order, payment, write_tables
 
 
@@ -76,3 +77,15 @@ def test_every_id_within_one_edit_is_found(spark, tmp_path):
     )
     found = audits.orphan_payment_candidates(spark, data_dir)
     assert_matches_sql(found, data_dir, audits_sql.ORPHAN_PAYMENT_CANDIDATES_SQL)
+
+
+def test_ids_and_their_masks_are_never_broadcast(spark, tmp_path):
+    orders = [order(request_no) for request_no in ("RQ1234567", "RQ1234567", "RQ1239999", "RQ7654321")]
+    payments = [payment(order_id) for order_id in ("rq-1234567", "XQ1234567", "RQ123456", "RQ7654321")]
+    data_dir = write_tables(tmp_path, gateway_orders=orders, payments=payments)
+    with plans_run(spark) as plans:
+        assert_rows(
+            audits.orphan_payment_candidates(spark, data_dir).select("order_id", "request_no", "distance"),
+            [("rq-1234567", "RQ1234567", 0), ("XQ1234567", "RQ1234567", 1), ("RQ123456", "RQ1234567", 1)],
+        )
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
