incremental_ledger_merge: match payments to orders once

Symptom: Each delivery read and shuffled all stored requests three times: once to pair payments and twice to find first orders.
Evidence: On 0.08 GB in three deliveries, the writes of the lines and early lines made 496 of the job's 577 MB of shuffle.
Fix: Join payments to requests once, keep the matches in a scratch table for the delivery, and take pairs, early payments and reversals from it. The live report posts through the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 986 -> 836 s, shuffle 4.81 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 7.43 -> 5.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 755 -> 252 MB; at 6 GB of input CPU 3896 -> 3056 s, shuffle 35.41 -> 22.66 GB, spill 0.00 -> 0.00 GB, read 44.46 -> 31.16 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 604 -> 545 MB; with hot keys, at 1 GB of input CPU 1053 -> 997 s, shuffle 4.80 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 5.18 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 755 -> 252 MB.

@@ -18,6 +18,7 @@ from gatetally.operators.joins import join_on
 from gatetally.operators.summaries import zero_fill
 from gatetally.sources.feeds import ORDERS, PAYMENTS
 from gatetally.storage.key_ranges import near_keys
+from gatetally.storage.scratch import materialize, scratch_scope
 from gatetally.storage.store import Commit, Store, Table
 
 MEASURES_SCHEMA = "pg2_entries bigint, pg2_amount decimal(38,4), pg5_entries bigint, pg5_amount decimal(38,4)"
@@ -58,7 +59,7 @@ class Ledger:
         new_orders, new_payments = self._orders.pending(orders), self._payments.pending(payments)
         for month in sorted(new_orders | new_payments):
             delivery = new_orders.get(month, orders.limit(0)), new_payments.get(month, payments.limit(0))
-            with self.store.commit(f"rows of {month:%Y-%m}") as commit:
+            with scratch_scope(self.store.spark), self.store.commit(f"rows of {month:%Y-%m}") as commit:
                 commit.add(CHANGES, activity.sum_activity(self.post(commit, *delivery), "month", *MANAGER))
                 for applied, rows in zip((self._orders, self._payments), delivery):
                     applied.record(commit, rows)
@@ -74,21 +75,22 @@ class Ledger:
 
         near = near_keys(self.store, new_requests.unionByName(new_paid, allowMissingColumns=True), "request_no")
         old_requests, old_paid = self.store.read(REQUESTS).where(near), self.store.read(PAID).where(near)
-        pairs = join_on(new_paid, old_requests.unionByName(new_requests), ["request_no"])
-        pairs = pairs.unionByName(join_on(old_paid, new_requests, ["request_no"]))
-        pairs = pairs.withColumn("month", F.greatest("month", "order_month"))
+        old_early = self.store.read(EARLY_LINES).where(near)
+        matches = materialize(_matches(old_requests, new_requests, old_paid, new_paid, old_early), "matches")
+        pairs = matches.where(F.isnotnull("pg5_entries")).withColumn("month", F.greatest("month", "order_month"))
         entries = activity.sum_orders(orders, config, *_ACCOUNT, month).unionByName(
             activity.multiply(pairs, "copies", activity.PAYMENT_MEASURES), allowMissingColumns=True
         )
 
-        first_orders = _first_order_months(old_requests, new_requests)
+        first_orders = _first_order_months(matches)
         early = join_on(new_paid, first_orders, ["request_no"], "left").where("first_now IS NULL OR month < first_now")
         nobody = F.lit(None).cast("string")
         early = early.withColumns({"code": nobody, "retailer": nobody, "pg2_entries": F.lit(0), "pg2_amount": F.lit(0)})
         new_early = commit.add(EARLY_LINES, self._credit(early))
 
-        old_early = self.store.read(EARLY_LINES).where(near)
-        unplaced = new_early.unionByName(_reversals(old_early, new_early, first_orders))
+        # A new early payment precedes all of its orders, so this keeps every order of an early line, old or new.
+        awaited = matches.where("pg5_entries IS NULL OR month < order_month")
+        unplaced = new_early.unionByName(_reversals(old_early, new_early, _first_order_months(awaited)))
         placed = self._credit(zero_fill(entries, activity.MEASURES))
         return commit.add(LINES, unplaced.unionByName(placed.select(*unplaced.columns)))
 
@@ -96,16 +98,33 @@ class Ledger:
         return activity.credit_managers(entries, self._hierarchy, self._config)
 
 
-def _first_order_months(old_requests: DataFrame, new_requests: DataFrame) -> DataFrame:
-    """The month of each request's first order, as known before this delivery (if at all) and now."""
-    both = old_requests.withColumn("before", F.col("order_month")).unionByName(new_requests, allowMissingColumns=True)
-    firsts = F.min("before").alias("first_before"), F.min("order_month").alias("first_now")
-    return both.groupBy("request_no").agg(*firsts)
+def _old_and_new(old: DataFrame, new: DataFrame, flag: str) -> DataFrame:
+    return old.withColumn(flag, F.lit(False)).unionByName(new.withColumn(flag, F.lit(True)))
+
+
+def _matches(
+    old_requests: DataFrame, new_requests: DataFrame, old_paid: DataFrame, new_paid: DataFrame, old_early: DataFrame
+) -> DataFrame:
+    """All that a delivery needs to know of the requests, from one pass over them.
+
+    A row pairs a payment with an order, of which at least one is new. Rows with null ``pg5_entries`` carry no payment,
+    but list all orders of the old early lines.
+    """
+    wanted = new_paid.unionByName(old_early.select("request_no").distinct(), allowMissingColumns=True)
+    paid = _old_and_new(old_paid, wanted, "needs_all_orders")
+    requests = _old_and_new(old_requests, new_requests, "is_new_order")
+    return join_on(paid, requests, ["request_no"]).where("needs_all_orders OR is_new_order").drop("needs_all_orders")
+
+
+def _first_order_months(matches: DataFrame) -> DataFrame:
+    """The month of each matched request's first order, as known before this delivery (if at all) and now."""
+    first_before = F.expr("min(order_month) FILTER (WHERE NOT is_new_order) AS first_before")
+    return matches.groupBy("request_no").agg(first_before, F.min("order_month").alias("first_now"))
 
 
 def _reversals(old_early: DataFrame, new_early: DataFrame, first_orders: DataFrame) -> DataFrame:
     """Reverse early lines from the month of their first order. If that month has moved, undo the former reversal."""
-    early = old_early.withColumn("is_new", F.lit(False)).unionByName(new_early.withColumn("is_new", F.lit(True)))
+    early = _old_and_new(old_early, new_early, "is_new")
     moved = join_on(early, first_orders, ["request_no"]).where("is_new OR NOT first_before <=> first_now")
     signed = moved.selectExpr("*", "stack(2, -1, first_now, 1, if(is_new, NULL, first_before)) AS (sign, ordered)")
     dated = signed.where(F.isnotnull("ordered")).withColumn("month", F.greatest("month", "ordered"))

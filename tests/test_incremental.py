@@ -1,6 +1,7 @@
 """Jobs that keep state give the same result in pieces, twice, and after a stop."""
 
 from datetime import date, datetime
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,31 @@ def test_order_from_an_earlier_month_restates_the_months_since(spark, tmp_path):
     assert_rows(ledger.lines().select("head", "pg5_entries"), [("North", 2)])
 
 
+def test_delivery_reads_the_stored_requests_once(spark, tmp_path):
+    ledger = Ledger(Store(spark, str(tmp_path)), frame(spark, "account_hierarchy", [account("C1")]))
+    for month in (1, 2):
+        arrival = {"row_no": month, "received_at": datetime(2024, month, 9)}
+        orders, paid = [order(f"O{month}", **arrival)], [payment(f"O{3 - month}", **arrival)]
+        with plans_run(spark) as plans:
+            ledger.merge(frame(spark, "gateway_orders", orders), frame(spark, "payments", paid))
+    assert len(scans_of(plans, "/requests/0000000000")) == 1
+    assert_rows(ledger.lines().select("request_no", "head", "pg5_entries"), [("O1", "North", 1), ("O2", "North", 1)])
+
+
+def test_early_payments_with_odd_ids_are_reversed_once_however_many_orders_follow(spark, tmp_path):
+    ids, row_numbers = [None, "", "O1", "O1"], count(1)
+
+    def rows_of(make, month):
+        return [make(key, row_no=next(row_numbers), received_at=datetime(2024, month, 9)) for key in ids]
+
+    hierarchy = [account("C1"), account(None, "South", "S1"), account(None, "South", "S2")]
+    data_dir = deliver(tmp_path / "in", account_hierarchy=hierarchy, payments=rows_of(payment, 2))
+    for month in (3, 1, 4):
+        deliver(tmp_path / "in", gateway_orders=rows_of(order, month))
+        totals = ledgers.incremental_ledger_merge(spark, data_dir, str(tmp_path / "out"))
+    assert_matches_sql(totals, data_dir, ledgers_sql.INCREMENTAL_LEDGER_MERGE_SQL)
+
+
 @pytest.mark.parametrize(
     "job", [ledgers.incremental_ledger_merge, ledgers.order_state_upsert, reports.daily_report_backfill]
 )
