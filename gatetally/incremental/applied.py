order_state_upsert: split the pending rows by month in one pass

Symptom: Every step of every monthly delivery read the whole orders table, so reading grew with rows times months.
Evidence: The filter on the arrival time skipped no rows in the Parquet scan: 11 scans each read all 1,602,975 orders for three deliveries.
Fix: Write the unapplied rows once to a scratch table with a folder per month, unsorted and without unused texts, and let each delivery read its own folder. The table is discarded after the merge. The ledger takes its deliveries the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 620 -> 590 s, shuffle 3.97 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 3.33 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 235 -> 252 MB; at 6 GB of input CPU 2338 -> 2307 s, shuffle 24.09 -> 18.06 GB, spill 0.00 -> 0.00 GB, read 30.03 -> 19.99 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 1 GB of input CPU 589 -> 590 s, shuffle 3.93 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.31 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 252 MB.

@@ -1,13 +1,14 @@
 """Which rows of a growing table a job has applied, so that a rerun takes exactly the others."""
 
-from datetime import date
+from datetime import date, timedelta
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.functions.times import day_of
+from gatetally.functions.times import day_literal, day_of, month_of
 from gatetally.incremental.periods import arrived_between
+from gatetally.storage.scratch import materialize_split
 from gatetally.storage.store import Commit, Store, Table
 
 
@@ -27,19 +28,31 @@ class AppliedRows:
         return set(map(_month, self._stored_tallies()))
 
     def pending(self, rows: DataFrame) -> dict[date, DataFrame]:
-        """The rows that are not applied yet, by the first day of their month of arrival, in order."""
+        """The rows that are not applied yet, by the first day of their month of arrival, in order.
+
+        A filter on the arrival time still reads the whole source. The rows are therefore split by month once, into a
+        scratch table, and each step of a delivery reads only its own.
+        """
         known = self._stored_tallies()
-        changed = sorted(day for day, *tally in _per_day(rows).collect() if known.get(day) != tally)
-        deliveries = {}
+        offered = {day: tally for day, *tally in _per_day(rows).collect()}
+        changed = sorted(day for day, tally in offered.items() if known.get(day) != tally)
+        months, new_days, revisited_days = [], [], []
         for month, (*days,) in groupby(changed, _month):
-            in_period = arrived_between(days[0], days[-1])
-            unseen = rows.where(in_period)
-            if any(days[0] <= day <= days[-1] for day in known):
-                unseen = unseen.join(self._store.read(self._rows).where(in_period), "row_no", "left_anti")
-                if unseen.isEmpty():
-                    continue
-            deliveries[month] = unseen
-        return deliveries
+            months.append(month)
+            period = [days[0] + timedelta(days=offset) for offset in range((days[-1] - days[0]).days + 1)]
+            (revisited_days if known.keys() & period else new_days).extend(period)
+        if not months:
+            return {}
+        if len(months) == 1 and offered.keys() <= set(new_days):
+            # The source is one new delivery as it stands, so a copy would save nothing.
+            return {months[0]: _arrived_on(rows, new_days).drop("month")}
+
+        applied = _arrived_on(self._store.read(self._rows), revisited_days)
+        stragglers = _arrived_on(rows, revisited_days).join(applied, ["row_no", "month"], "left_anti")
+        unseen = materialize_split(_arrived_on(rows, new_days).unionByName(stragglers), "pending", by="month")
+        deliveries = {month: unseen.where(F.col("month") == day_literal(month)).drop("month") for month in months}
+        new_months = set(map(_month, new_days))
+        return {month: found for month, found in deliveries.items() if month in new_months or not found.isEmpty()}
 
     def record(self, commit: Commit, rows: DataFrame) -> None:
         """Note the rows as applied, as part of the commit that applies them."""
@@ -50,6 +63,14 @@ class AppliedRows:
         return {day: tally for day, *tally in tallies.collect()}
 
 
+def _arrived_on(rows: DataFrame, days: list[date]) -> DataFrame:
+    """The rows of some days, each with its ``month``."""
+    wanted = F.lit(False)
+    if days:
+        wanted = arrived_between(min(days), max(days)) & day_of("received_at").isin(*map(day_literal, days))
+    return rows.where(wanted).withColumn("month", month_of("received_at"))
+
+
 def _per_day(rows: DataFrame) -> DataFrame:
     return rows.groupBy(day_of("received_at").alias("day")).agg(
         F.count("*").alias("row_count"), F.bit_xor(F.xxhash64("row_no")).alias("checksum")

@@ -56,13 +56,16 @@ class Ledger:
 
     def merge(self, orders: DataFrame, payments: DataFrame) -> None:
         """Post the rows that were not merged before, as one delivery per month of arrival."""
-        new_orders, new_payments = self._orders.pending(orders), self._payments.pending(payments)
-        for month in sorted(new_orders | new_payments):
-            delivery = new_orders.get(month, orders.limit(0)), new_payments.get(month, payments.limit(0))
-            with scratch_scope(self.store.spark), self.store.commit(f"rows of {month:%Y-%m}") as commit:
-                commit.add(CHANGES, activity.sum_activity(self.post(commit, *delivery), "month", *MANAGER))
-                for applied, rows in zip((self._orders, self._payments), delivery):
-                    applied.record(commit, rows)
+        # The pending rows are copied, so the columns that no line needs are left out.
+        orders, payments = orders.drop("added_at", "source_file"), payments.drop("source_file")
+        with scratch_scope(self.store.spark):
+            new_orders, new_payments = self._orders.pending(orders), self._payments.pending(payments)
+            for month in sorted(new_orders | new_payments):
+                delivery = new_orders.get(month, orders.limit(0)), new_payments.get(month, payments.limit(0))
+                with scratch_scope(self.store.spark), self.store.commit(f"rows of {month:%Y-%m}") as commit:
+                    commit.add(CHANGES, activity.sum_activity(self.post(commit, *delivery), "month", *MANAGER))
+                    for applied, rows in zip((self._orders, self._payments), delivery):
+                        applied.record(commit, rows)
 
     def post(self, commit: Commit, orders: DataFrame, payments: DataFrame) -> DataFrame:
         """Write a delivery's lines as part of ``commit``, and return them."""

@@ -7,6 +7,7 @@ from gatetally.functions import coerce_amount
 from gatetally.incremental.applied import AppliedRows
 from gatetally.sources.feeds import ORDERS
 from gatetally.storage.key_ranges import near_keys
+from gatetally.storage.scratch import scratch_scope
 from gatetally.storage.store import Store, Table
 
 CURRENT = Table(
@@ -23,6 +24,7 @@ QUARANTINE = Table(
 
 # As a struct, the later of two orders is the greater.
 _ORDER = ("received_at", "row_no", "code", "retailer", "status", "pg_type", "amount")
+_ONLY_IN_QUARANTINE = ("added_at", "source_file")
 
 
 class OrderState:
@@ -42,8 +44,11 @@ class OrderState:
 
     def merge(self, orders: DataFrame) -> None:
         """Upsert the rows that were not merged before, with one commit per month of arrival."""
-        for month, delivery in self._applied.pending(orders).items():
-            self._upsert(f"rows of {month:%Y-%m}", delivery)
+        # The pending rows are copied, so the texts that no table keeps are left out.
+        orders = orders.withColumns({name: F.when(F.isnull("request_no"), F.col(name)) for name in _ONLY_IN_QUARANTINE})
+        with scratch_scope(self._store.spark):
+            for month, delivery in self._applied.pending(orders).items():
+                self._upsert(f"rows of {month:%Y-%m}", delivery)
 
     def _upsert(self, label: str, orders: DataFrame) -> None:
         order = F.struct(*_ORDER)

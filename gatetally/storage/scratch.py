@@ -12,6 +12,9 @@ from gatetally.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Each open file has its own buffers. A task that has rows for more folders sorts the rest, as Spark does by default.
+_MAX_OPEN_FILES = 8
 
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 
@@ -69,6 +72,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_split(rows: DataFrame, label: str, by: str) -> DataFrame:
+    """:func:`materialize` with a folder for each of the few values of ``by``, so that a filter on it skips the rest."""
+    spark = rows.sparkSession
+    path = new_folder(spark, label)
+    with _releasing_shuffles(spark), _writing_unsorted(spark):
+        # Dictionaries cost time, and memory for each open file, but make a table of ids and amounts little smaller.
+        rows.write.option("parquet.enable.dictionary", False).partitionBy(by).parquet(path)
+    _written_in_scope.get([]).append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Have a task write to several folders side by side, rather than hold all its rows to sort them by folder."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, int(before) or _MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files when the query ends, rather than at some later garbage collection."""

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from itertools import count
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from gatetally.storage.store import Store
 from tests.support.compare import assert_matches_sql, assert_rows, tuples
 from tests.support.messy import messy_tables
 from tests.support.session import plans_run, scans_of, stopped_at_commit
-from tests.support.tables import account, deliver, frame, order, payment, write_tables
+from tests.support.tables import NOON, account, deliver, frame, order, payment, write_tables
 from tests.support.workbooks import PAYMENT_HEADERS
 
 
@@ -112,6 +113,30 @@ def test_period_of_a_delivery_reaches_the_scan(spark, tmp_path, job):
     assert scans and all("GreaterThanOrEqual(received_at" in scan and "LessThan(received_at" in scan for scan in scans)
 
 
+@pytest.mark.parametrize("job", [ledgers.incremental_ledger_merge, ledgers.order_state_upsert])
+def test_source_is_tallied_once_and_read_once_for_all_months(spark, tmp_path, job):
+    orders = [order("O1", received_at=datetime(2024, month, 9)) for month in (1, 2)]
+    data_dir, scratch = write_tables(tmp_path / "in", gateway_orders=orders), tmp_path / "scratch"
+    with mock.patch("gatetally.storage.scratch.shared_folder", return_value=str(scratch)), plans_run(spark) as plans:
+        job(spark, data_dir, str(tmp_path / "out"))
+    assert len(scans_of(plans, "gateway_orders")) == 2
+    assert Store(spark, str(tmp_path / "out")).applied == ["rows of 2024-01", "rows of 2024-02"]
+    assert not list(scratch.rglob("*.parquet"))
+
+
+def test_deliveries_keep_blank_and_repeated_rows_and_skip_months_with_nothing_new(spark, tmp_path):
+    january, february = datetime(2024, 1, 31, 23, 59, 59, 999999), datetime(2024, 2, 1)
+    first = [order(key, row_no=number, received_at=january) for number, key in enumerate(("", None, "O1"))]
+    second = [order(key, None, None, None, row_no=2, received_at=february) for key in ("O1", "O1", None)]
+    state = OrderState(spark, str(tmp_path))
+    for orders in ([], first, first[:1] + second, first[:1]):
+        state.merge(frame(spark, "gateway_orders", orders))
+    assert Store(spark, str(tmp_path)).applied == ["rows of 2024-01", "rows of 2024-02"]
+    current = state.current().select("request_no", "code", "amount", "received_at", "versions")
+    assert_rows(current, [("", "C1", 10, january, 1), ("O1", None, 0, february, 3)])
+    assert_rows(state.quarantine().select("added_at", "source_file"), [(str(NOON), "export.xlsx")] * 2)
+
+
 def test_rerun_replaces_the_whole_attributed_ledger(spark, tmp_path):
     for name, days in {"first": (1, 2), "second": (2,)}.items():
         data_dir = write_tables(tmp_path / name, gateway_orders=[on_day(day, "1") for day in days])
