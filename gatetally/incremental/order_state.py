order_state_upsert: read only the stored counts for on-time deliveries

Symptom: Each delivery read and shuffled every column of the stored orders, only to find that its own orders were later.
Evidence: On 0.06 GB the upserts of three months of similar size shuffled 39, 80 and 134 MB.
Fix: When a month is later than all merged ones, its orders win without a comparison, so only the key, first arrival and version count of the stored rows are read. Late deliveries are still compared in full.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 620 -> 590 s, shuffle 3.97 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 3.33 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 235 -> 252 MB; at 6 GB of input CPU 2338 -> 2307 s, shuffle 24.09 -> 18.06 GB, spill 0.00 -> 0.00 GB, read 30.03 -> 19.99 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 1 GB of input CPU 589 -> 590 s, shuffle 3.93 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.31 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 252 MB.

@@ -46,11 +46,12 @@ class OrderState:
         """Upsert the rows that were not merged before, with one commit per month of arrival."""
         # The pending rows are copied, so the texts that no table keeps are left out.
         orders = orders.withColumns({name: F.when(F.isnull("request_no"), F.col(name)) for name in _ONLY_IN_QUARANTINE})
+        merged_months = self._applied.months()
         with scratch_scope(self._store.spark):
             for month, delivery in self._applied.pending(orders).items():
-                self._upsert(f"rows of {month:%Y-%m}", delivery)
+                self._upsert(f"rows of {month:%Y-%m}", delivery, on_time=all(month > each for each in merged_months))
 
-    def _upsert(self, label: str, orders: DataFrame) -> None:
+    def _upsert(self, label: str, orders: DataFrame, on_time: bool) -> None:
         order = F.struct(*_ORDER)
         arrived = (
             orders.where(F.isnotnull("request_no"))
@@ -59,10 +60,12 @@ class OrderState:
             .agg(F.max(order).alias("new"), F.min("received_at").alias("new_since"), F.count("*").alias("new_versions"))
         )
         stored = self.current().where(near_keys(self._store, orders, "request_no"))
+        # Orders that come on time are later than every stored one, so the stored orders' own columns are not read.
+        latest = F.col("new") if on_time else F.greatest("new", order)
         # Both sides are already partitioned by request, so the join adds no shuffle.
         merged = arrived.join(stored, "request_no", "left").select(
             "request_no",
-            F.greatest("new", order).alias("latest"),
+            latest.alias("latest"),
             F.least("new_since", "first_received_at").alias("first_received_at"),
             F.expr("new_versions + coalesce(versions, 0) AS versions"),
         )

@@ -156,6 +156,22 @@ def test_order_exports_merge_in_any_grouping(spark, messy_dir, tmp_path):
     assert_rows(state.quarantine(), orders.where("request_no IS NULL").drop("request_no"))
 
 
+def test_only_a_late_delivery_reads_the_stored_orders_in_full(spark, tmp_path):
+    state = OrderState(spark, str(tmp_path))
+
+    def scans_after(month, day, retailer):
+        arrived = order("O1", retailer=retailer, row_no=day, received_at=datetime(2024, month, day))
+        with plans_run(spark) as plans:
+            state.merge(frame(spark, "gateway_orders", [arrived]))
+        return scans_of(plans, "/current_orders/")
+
+    scans_after(2, 1, "First")
+    on_time, late = scans_after(3, 9, None), scans_after(3, 2, "Late")
+    assert on_time and not any("retailer" in scan for scan in on_time)
+    assert any("retailer" in scan for scan in late)
+    assert_rows(state.current().select("retailer", "first_received_at", "versions"), [(None, datetime(2024, 2, 1), 3)])
+
+
 def test_older_corrections_never_undo_newer_ones(spark, messy_dir, tmp_path):
     tables = Tables(spark, messy_dir)
     for piece in ("month(received_at) = 3", "month(received_at) < 3", "month(received_at) = 1"):
