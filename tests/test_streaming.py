@@ -48,6 +48,17 @@ def test_final_table_is_the_batch_result(spark, tmp_path, job):
     assert_matches_sql(rows, data_dir, getattr(streams_sql, f"{job.__name__.upper()}_SQL"))
 
 
+def test_live_report_reads_its_requests_in_one_query_and_counts_blank_and_repeated_ids(spark, tmp_path):
+    orders = [order("O1"), order("O1"), order(None, retailer=None), order("", amount=None)]
+    paid = [payment(key, "1") for key in ("O1", None, "", "unknown")]
+    data_dir = deliver(tmp_path / "in", gateway_orders=orders, payments=paid, account_hierarchy=[account("C1")])
+    with plans_run(spark) as plans:
+        report = streams.stream_reconciliation_report(spark, data_dir, str(tmp_path / "out"))
+    total = report.where("row_kind = 'grand_total'")
+    assert_rows(total.select("pg2_amount", "pg5_amount", "total_outlets"), [(30, 5, 1)])
+    assert len([plan for plan in plans if scans_of([plan], "/requests/0000000000")]) == 1
+
+
 def test_each_payment_is_passed_on_once(spark, tmp_path):
     passed, data_dir = run_in_shuffled_deliveries(spark, streams.stream_payment_dedup, tmp_path)
     columns = ", ".join(passed.columns)
